@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from storetrace.functions.text import blank_to_empty
 from storetrace.operators.ordering import greatest_url
+from storetrace.stores import BY_NAME
 from storetrace.stores import store as store_spec
 
 REGISTRY_COLUMNS = ["bundle_id", "developer_url", "source_store"]
@@ -34,8 +35,8 @@ def harmonize_urls(result: DataFrame, store: str) -> DataFrame:
     The URL column is the first of the store's candidate columns that exists
     in the result's schema -- a column choice, not a first-non-empty choice.
     """
-    spec = store_spec(store)
-    url_col = next((c for c in spec.url_columns if c in result.columns), None)
+    candidates = store_spec(store).url_columns if store in BY_NAME else ("appstore_developer_url",)
+    url_col = next((c for c in candidates if c in result.columns), None)
     url = blank_to_empty(url_col) if url_col else F.lit("")
     return result.select("bundle_id", url.alias("developer_url"),
                          F.lit(store).alias("source_store"))
