@@ -21,14 +21,16 @@ from storetrace.stores import CATALOG_STORES, FETCHED_STORES
 
 
 def store_results(spark: SparkSession, tables_dir: str, routes: DataFrame,
-                  resolved: DataFrame | None = None) -> dict[str, DataFrame]:
+                  resolved: DataFrame | None = None,
+                  catalogs: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Result table of each of the ten enriched stores for the given routes."""
     if resolved is None:
         resolved = attempts.resolve_with_fields(read_table(spark, tables_dir, "fetch_log"))
+    if catalogs is None:
+        catalogs = {n: read_table(spark, tables_dir, f"{n}_catalog") for n in CATALOG_STORES}
     out = {s: enrich.enrich(resolved, routes, s) for s in FETCHED_STORES}
     for name in CATALOG_STORES:
-        catalog = read_table(spark, tables_dir, f"{name}_catalog")
-        out[name] = lookups.LOOKUPS[name](routes_to(routes, name), catalog)
+        out[name] = lookups.LOOKUPS[name](routes_to(routes, name), catalogs[name])
     return out
 
 
