@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storetrace.functions.text import normalize_numeric_key as numeric_key
 from storetrace.operators import lookups, ordering, registry
-from storetrace.plans.common import routed_ids, routes_to
+from storetrace.plans.common import ROUTES_CTE, routed_ids, routes_to, sql_strip
 from storetrace.session import run_dir
 from storetrace.sources import sinks
 from storetrace.sources.catalogs import stacked_catalog
@@ -96,7 +97,114 @@ def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the LG catalog as CSV with a header and return the file read back as text."""
+    """Export the LG catalog as CSV with a header and return the file read back as text.
+
+    CSV cannot tell a null from an empty value, so both read back as ''.
+    """
     path = f"{run_dir(spark, 'lg-catalog-csv')}/lg_catalog.csv"
     sinks.export_csv(read_table(spark, tables_dir, "lg_catalog"), path)
-    return sinks.read_csv_text(spark, path).select("row_ord", "appId", "appName", "Developer_URL")
+    back = sinks.read_csv_text(spark, path)
+    return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c)
+                         for c in ("row_ord", "appId", "appName", "Developer_URL")])
+
+
+# Reference SQL (DuckDB) of what each catalog job returns.
+
+# A catalog text value as output: null and the 'N/A' marker become ''.
+def _na(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {c} = 'N/A' THEN '' ELSE {c} END"
+
+
+ROKU_LOOKUP_CTE = ROUTES_CTE + f""",
+roku_hits AS (
+  SELECT r.bundle_id, k.* FROM (SELECT DISTINCT bundle_id FROM routes WHERE store = 'roku') r
+  JOIN (SELECT *, regexp_replace({sql_strip('appstore_bundle_id')}, '\\.0$', '') AS _key
+        FROM roku_catalog) k ON k._key = r.bundle_id
+  QUALIFY row_number() OVER (PARTITION BY r.bundle_id ORDER BY k.file_rank, k.row_ord) = 1),
+roku_rows AS (
+  SELECT bundle_id, {_na('appstore_developer_url')} AS appstore_developer_url,
+         {_na('url')} AS store_url, {_na('appName')} AS appName, {_na('source_file')} AS source_file
+  FROM roku_hits)"""
+
+LG_LOOKUP_CTE = f""",
+lg_hits AS (
+  SELECT r.bundle_id, k.* FROM (SELECT DISTINCT bundle_id FROM routes WHERE store = 'lg') r
+  JOIN lg_catalog k ON {sql_strip('k.appId')} = r.bundle_id
+  QUALIFY row_number() OVER (PARTITION BY r.bundle_id ORDER BY k.file_rank, k.row_ord) = 1),
+lg_rows AS (
+  SELECT bundle_id, coalesce(Developer_URL, '') AS developer_url, coalesce(Developer_URL, '') AS link,
+    coalesce(appName, '') AS appName, coalesce(catName, '') AS catName,
+    coalesce(catCode, '') AS catCode, coalesce(dplyDate, '') AS dplyDate,
+    coalesce(downCount, '') AS downCount, coalesce(appPath, '') AS appPath, coalesce(age, '') AS age,
+    coalesce(sellrUsrName, '') AS sellrUsrName, coalesce(avgSscr, '') AS avgSscr,
+    coalesce(sellrUsrNo, '') AS sellrUsrNo, coalesce(preFlag, '') AS preFlag,
+    coalesce(source_file, '') AS source_file
+  FROM lg_hits)"""
+
+VIZIO_LOOKUP_CTE = """,
+vizio_ids AS (SELECT DISTINCT bundle_id FROM routes WHERE store = 'vizio'),
+vizio_by_app AS (
+  SELECT i.bundle_id, k.* FROM vizio_ids i JOIN vizio_catalog k ON k.data_app_id = i.bundle_id
+  QUALIFY row_number() OVER (PARTITION BY i.bundle_id ORDER BY k.file_rank, k.row_ord) = 1),
+vizio_by_bundle AS (
+  SELECT i.bundle_id, k.* FROM vizio_ids i JOIN vizio_catalog k ON k.data_bundle_id = i.bundle_id
+  WHERE i.bundle_id NOT IN (SELECT bundle_id FROM vizio_by_app)
+  QUALIFY row_number() OVER (PARTITION BY i.bundle_id ORDER BY k.file_rank, k.row_ord) = 1),
+vizio_rows AS (
+  SELECT bundle_id, coalesce(data_developer_url, '') AS data_developer_url,
+    coalesce(data_developer_url, '') AS link, coalesce(data_app_name, '') AS data_app_name,
+    coalesce(source_file, '') AS source_file
+  FROM (SELECT * FROM vizio_by_app UNION ALL SELECT * FROM vizio_by_bundle))"""
+
+TV_LOOKUPS_CTE = ROKU_LOOKUP_CTE + LG_LOOKUP_CTE + VIZIO_LOOKUP_CTE + """,
+tv_rows AS (
+  SELECT bundle_id, appstore_developer_url AS developer_url, 'roku' AS source_store FROM roku_rows
+  UNION ALL SELECT bundle_id, developer_url, 'lg' FROM lg_rows
+  UNION ALL SELECT bundle_id, data_developer_url, 'vizio' FROM vizio_rows),
+tv_registry AS (
+  SELECT bundle_id, coalesce(developer_url, '') AS developer_url, source_store FROM tv_rows
+  QUALIFY row_number() OVER (PARTITION BY bundle_id
+                             ORDER BY coalesce(developer_url, '') DESC, source_store) = 1)"""
+
+LOOKUP_ROKU_SQL = f"WITH {ROKU_LOOKUP_CTE} SELECT * FROM roku_rows"
+LOOKUP_LG_SQL = f"WITH {ROUTES_CTE}{LG_LOOKUP_CTE} SELECT * FROM lg_rows"
+LOOKUP_VIZIO_SQL = f"WITH {ROUTES_CTE}{VIZIO_LOOKUP_CTE} SELECT * FROM vizio_rows"
+
+CATALOG_MISSES_SQL = f"""WITH {TV_LOOKUPS_CTE},
+checks(store, checked_columns, found, catalog_rows) AS (
+  SELECT 'roku', ['appstore_bundle_id'], (SELECT list(bundle_id) FROM roku_rows),
+         (SELECT count(*) FROM roku_catalog)
+  UNION ALL SELECT 'lg', ['appId'], (SELECT list(bundle_id) FROM lg_rows),
+         (SELECT count(*) FROM lg_catalog)
+  UNION ALL SELECT 'vizio', ['data-app-id', 'data-bundle-id'], (SELECT list(bundle_id) FROM vizio_rows),
+         (SELECT count(*) FROM vizio_catalog))
+SELECT DISTINCT r.store, r.bundle_id,
+  CASE WHEN c.catalog_rows = 0 THEN 'catalog missing' ELSE 'not found in catalog' END AS reason,
+  c.checked_columns
+FROM routes r JOIN checks c ON c.store = r.store
+WHERE NOT list_contains(coalesce(c.found, []), r.bundle_id)"""
+
+NORMALIZE_NUMERIC_KEY_SQL = f"""SELECT row_ord,
+  regexp_replace({sql_strip('appstore_bundle_id')}, '\\.0$', '') AS key FROM roku_catalog"""
+
+READ_CATALOG_SQL = "SELECT * FROM roku_catalog"
+
+DEDUPE_ORDERED_SQL = """SELECT row_ord, file_rank, source_file, appId, appName, Developer_URL
+FROM lg_catalog WHERE appId IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY appId ORDER BY file_rank, row_ord) = 1"""
+
+CONNECTED_TV_REGISTRY_SQL = f"WITH {TV_LOOKUPS_CTE} SELECT * FROM tv_registry"
+
+OVERLAY_HISTORY_SQL = f"""WITH {TV_LOOKUPS_CTE}
+SELECT t.bundle_id,
+  CASE WHEN h.developer_url <> '' THEN h.developer_url ELSE t.developer_url END AS developer_url,
+  t.source_store
+FROM tv_rows t LEFT JOIN registry_history h ON h.bundle_id = t.bundle_id"""
+
+APPEND_NEW_KEYS_SQL = f"""WITH {TV_LOOKUPS_CTE}
+SELECT bundle_id, developer_url, source_store FROM registry_history
+UNION ALL
+SELECT * FROM tv_registry WHERE bundle_id NOT IN (SELECT bundle_id FROM registry_history)"""
+
+EXPORT_CSV_SQL = """SELECT CAST(row_ord AS VARCHAR) AS row_ord, coalesce(appId, '') AS appId,
+  coalesce(appName, '') AS appName, coalesce(Developer_URL, '') AS Developer_URL FROM lg_catalog"""

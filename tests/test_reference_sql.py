@@ -1,0 +1,56 @@
+"""Every job with a reference SQL statement returns exactly what the statement returns.
+
+Each job runs on Spark over the test tables; the statement runs in DuckDB over
+the same Parquet files. Both the scale-0.01 tables and the small ``odd`` copy
+(nulls, repeated rows and keys) are used.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same, data_dir, duck_for
+from storetrace.plans import catalogs, routing
+
+CASES = {
+    "read_ids": (routing.read_ids, routing.READ_IDS_SQL),
+    "clean_ids": (routing.clean_ids, routing.CLEAN_IDS_SQL),
+    "route_ids": (routing.route_ids, routing.ROUTE_IDS_SQL),
+    "unmatched_ids": (routing.unmatched_ids, routing.UNMATCHED_IDS_SQL),
+    "routing_summary": (routing.routing_summary, routing.ROUTING_SUMMARY_SQL),
+    "extract_id": (routing.extract_id, routing.EXTRACT_ID_SQL),
+    "route_with_cache": (routing.route_with_cache, routing.ROUTE_WITH_CACHE_SQL),
+    "current_routes": (routing.current_routes, routing.CURRENT_ROUTES_SQL),
+    "upsert_route_cache": (routing.upsert_route_cache, routing.UPSERT_ROUTE_CACHE_SQL),
+    "route_and_cache": (routing.route_and_cache, routing.ROUTE_WITH_CACHE_SQL),
+    "write_routes": (routing.write_routes, routing.ROUTE_WITH_CACHE_SQL),
+    "build_requests": (routing.build_requests, routing.BUILD_REQUESTS_SQL),
+    "lookup_roku": (catalogs.lookup_roku, catalogs.LOOKUP_ROKU_SQL),
+    "lookup_lg": (catalogs.lookup_lg, catalogs.LOOKUP_LG_SQL),
+    "lookup_vizio": (catalogs.lookup_vizio, catalogs.LOOKUP_VIZIO_SQL),
+    "catalog_misses": (catalogs.catalog_misses, catalogs.CATALOG_MISSES_SQL),
+    "normalize_numeric_key": (catalogs.normalize_numeric_key, catalogs.NORMALIZE_NUMERIC_KEY_SQL),
+    "read_catalog": (catalogs.read_catalog, catalogs.READ_CATALOG_SQL),
+    "dedupe_ordered": (catalogs.dedupe_ordered, catalogs.DEDUPE_ORDERED_SQL),
+    "connected_tv_registry": (catalogs.connected_tv_registry, catalogs.CONNECTED_TV_REGISTRY_SQL),
+    "greatest_url": (catalogs.greatest_url, catalogs.CONNECTED_TV_REGISTRY_SQL),
+    "overlay_history": (catalogs.overlay_history, catalogs.OVERLAY_HISTORY_SQL),
+    "append_new_keys": (catalogs.append_new_keys, catalogs.APPEND_NEW_KEYS_SQL),
+    "write_snapshot": (catalogs.write_snapshot, catalogs.CONNECTED_TV_REGISTRY_SQL),
+    "export_csv": (catalogs.export_csv, catalogs.EXPORT_CSV_SQL),
+}
+
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request):
+    path = data_dir(request.param)
+    return path, duck_for(path)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, folder, name):
+    path, con = folder
+    job, sql = CASES[name]
+    assert_same(job(spark, path), con, sql)
