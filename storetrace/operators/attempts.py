@@ -3,7 +3,9 @@
 The outside fetcher records every attempt in ``fetch_log``. Per request
 (store, bundle_id, kind) the outcome is the earliest successful attempt within
 the store's retry limit, else ``failed`` once the limit is used up, else
-``pending``. Fields are extracted from each successful attempt's body on the
+``pending``. An ok request carries its winning attempt's status as text (null
+when the capture has none, which galaxy lookups allow); the others carry
+``N/A``. Fields are extracted from each successful attempt's body on the
 map side, so the only shuffle carries small rows; every aggregate is
 insensitive to re-loaded copies of an attempt (same ``fetch_id``).
 """
@@ -74,7 +76,8 @@ def resolve_with_fields(fetch_log: DataFrame, with_fields: bool = True) -> DataF
     return agg.select(
         *KEYS, outcome.alias("outcome"),
         F.col("win.attempt").alias("attempt"),
-        F.coalesce(F.col("win.status_code").cast("string"), F.lit("N/A")).alias("status_code"),
+        F.when(F.col("win").isNotNull(), F.col("win.status_code").cast("string"))
+        .otherwise(F.lit("N/A")).alias("status_code"),
         F.col("win.fetch_id").alias("fetch_id"),
         "attempts",
         F.col("win.url").alias("ok_url"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storetrace.operators import attempts, enrich, extract, lookups, requests
 from storetrace.operators.schema import conform_schema as conform
-from storetrace.plans.common import routed_ids
+from storetrace.plans.common import ROUTES_CTE, routed_ids
 from storetrace.session import run_dir
 from storetrace.sources import sinks
 from storetrace.sources.tables import read_table
@@ -168,3 +168,106 @@ def append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         sinks.append_batches(spark, staged.where(F.col("_week") == F.lit(week)).drop("_week"),
                              target)
     return spark.read.schema(staged.drop("_week").schema).parquet(target)
+
+
+# Reference SQL (DuckDB) of what the enrichment jobs return.
+
+def _is_object(body: str) -> str:
+    return f"coalesce(CASE WHEN json_valid({body}) THEN json_type({body}) = 'OBJECT' END, false)"
+
+
+def _seller_valid(body: str) -> str:
+    return (f"({_is_object(body)} AND coalesce(CASE WHEN json_valid({body}) "
+            f"THEN json_type({body}, '$.SellerInfo') <> 'NULL' END, true))")
+
+
+def _json_text(body: str, path: str) -> str:
+    return f"CASE WHEN json_valid({body}) THEN json_extract_string({body}, '{path}') END"
+
+
+def _found(body: str) -> str:
+    return (f"coalesce(CASE WHEN json_valid({body}) THEN json_array_length({body}, '$.results') END,"
+            " 0) > 0")
+
+
+# One row per fetch (re-loaded copies collapsed), the success test per store,
+# and one resolved outcome per (store, bundle_id, kind).
+RESOLVED_CTE = f"""log AS (SELECT DISTINCT * FROM fetch_log),
+tried AS (
+  SELECT *, CASE WHEN store = 'apple' THEN 1 ELSE 3 END AS lim,
+    coalesce(attempt <= (CASE WHEN store = 'apple' THEN 1 ELSE 3 END) AND error IS NULL AND
+      CASE WHEN store = 'galaxy' THEN {_seller_valid('body')}
+           WHEN store = 'android' THEN status_code = 200 AND length(body) > 0
+           ELSE status_code = 200 END, false) AS ok
+  FROM log),
+wins AS (
+  SELECT * FROM tried WHERE ok
+  QUALIFY row_number() OVER (PARTITION BY store, bundle_id, kind ORDER BY attempt, fetch_id) = 1),
+lasts AS (
+  SELECT store, bundle_id, kind, url AS last_url, error AS last_error FROM tried
+  QUALIFY row_number() OVER (PARTITION BY store, bundle_id, kind
+                             ORDER BY attempt DESC, fetched_at DESC, fetch_id DESC) = 1),
+stats AS (
+  SELECT store, bundle_id, kind, max(lim) AS lim, max(attempt) AS max_attempt,
+         count(DISTINCT attempt) AS attempts
+  FROM tried GROUP BY store, bundle_id, kind),
+resolved AS (
+  SELECT s.store, s.bundle_id, s.kind,
+    CASE WHEN w.fetch_id IS NOT NULL THEN 'ok' WHEN s.max_attempt >= s.lim THEN 'failed'
+         ELSE 'pending' END AS outcome,
+    w.attempt,
+    CASE WHEN w.fetch_id IS NOT NULL THEN CAST(w.status_code AS VARCHAR) ELSE 'N/A' END AS status_code,
+    w.fetch_id, CAST(s.attempts AS INTEGER) AS attempts, w.url AS ok_url, w.body AS ok_body,
+    l.last_url, l.last_error, s.max_attempt
+  FROM stats s LEFT JOIN wins w USING (store, bundle_id, kind)
+  LEFT JOIN lasts l USING (store, bundle_id, kind))"""
+
+RESOLVE_ATTEMPTS_SQL = f"""WITH {RESOLVED_CTE}
+SELECT store, bundle_id, kind, outcome, attempt, status_code, fetch_id, attempts FROM resolved"""
+
+OUTCOME_COUNTS_SQL = f"""WITH {RESOLVED_CTE}
+SELECT store, kind, count(*) FILTER (WHERE outcome = 'ok') AS ok,
+  count(*) FILTER (WHERE outcome = 'failed') AS failed,
+  count(*) FILTER (WHERE outcome = 'pending') AS pending
+FROM resolved GROUP BY store, kind"""
+
+RETRY_REQUESTS_SQL = f"""WITH {RESOLVED_CTE}
+SELECT store, bundle_id, kind, last_url AS url, CAST(max_attempt + 1 AS INTEGER) AS next_attempt
+FROM resolved WHERE outcome = 'pending'"""
+
+EXTRACT_LOOKUP_JSON_SQL = f"""SELECT fetch_id, {_found('body')} AS found,
+  TRY_CAST({_json_text('body', '$.results[0].trackId')} AS BIGINT) AS trackId,
+  {_json_text('body', '$.results[0].bundleId')} AS bundleId,
+  {_json_text('body', '$.results[0].trackName')} AS trackName,
+  {_json_text('body', '$.results[0].artistName')} AS artistName,
+  TRY_CAST({_json_text('body', '$.results[0].averageUserRating')} AS DOUBLE) AS averageUserRating,
+  TRY_CAST({_json_text('body', '$.results[0].userRatingCount')} AS BIGINT) AS userRatingCount,
+  {_json_text('body', '$.results[0].sellerUrl')} AS sellerUrl
+FROM (SELECT DISTINCT fetch_id, body FROM fetch_log
+      WHERE store = 'apple' AND kind = 'lookup' AND status_code = 200 AND json_valid(body))"""
+
+
+def _seller_field(body: str, key: str) -> str:
+    return f"coalesce(CASE WHEN {_is_object(body)} THEN {_json_text(body, '$.SellerInfo.' + key)} END, '')"
+
+
+EXTRACT_SELLER_JSON_SQL = f"""SELECT fetch_id, {_seller_valid('body')} AS valid,
+  {_seller_field('body', 'sellerTradeName')} AS trade_name,
+  {_seller_field('body', 'sellerSite')} AS site,
+  {_seller_field('body', 'firstSellerAddress')} AS address,
+  {_seller_field('body', 'registrationNumber')} AS registration_number
+FROM (SELECT DISTINCT fetch_id, body FROM fetch_log WHERE store = 'galaxy')"""
+
+BUILD_APPLE_PAGE_REQUESTS_SQL = f"""WITH {RESOLVED_CTE}
+SELECT bundle_id, TRY_CAST({_json_text('ok_body', '$.results[0].trackId')} AS BIGINT) AS track_id,
+  'https://apps.catalog.example/app/id' || TRY_CAST({_json_text('ok_body', '$.results[0].trackId')} AS BIGINT) AS url
+FROM resolved WHERE store = 'apple' AND kind = 'lookup' AND outcome = 'ok' AND {_found('ok_body')}"""
+
+ENRICH_GALAXY_SQL = f"""WITH {ROUTES_CTE}, {RESOLVED_CTE}
+SELECT x.bundle_id, {_seller_field('x.ok_body', 'sellerTradeName')} AS trade_name,
+  {_seller_field('x.ok_body', 'sellerSite')} AS site,
+  {_seller_field('x.ok_body', 'firstSellerAddress')} AS address,
+  {_seller_field('x.ok_body', 'registrationNumber')} AS registration_number
+FROM resolved x
+WHERE x.store = 'galaxy' AND x.kind = 'lookup' AND x.outcome = 'ok'
+  AND x.bundle_id IN (SELECT bundle_id FROM routes WHERE store = 'galaxy')"""

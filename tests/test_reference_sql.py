@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, data_dir, duck_for
-from storetrace.plans import catalogs, routing
+from storetrace.plans import catalogs, enrichment, routing
 
 CASES = {
     "read_ids": (routing.read_ids, routing.READ_IDS_SQL),
@@ -38,6 +38,14 @@ CASES = {
     "append_new_keys": (catalogs.append_new_keys, catalogs.APPEND_NEW_KEYS_SQL),
     "write_snapshot": (catalogs.write_snapshot, catalogs.CONNECTED_TV_REGISTRY_SQL),
     "export_csv": (catalogs.export_csv, catalogs.EXPORT_CSV_SQL),
+    "resolve_attempts": (enrichment.resolve_attempts, enrichment.RESOLVE_ATTEMPTS_SQL),
+    "outcome_counts": (enrichment.outcome_counts, enrichment.OUTCOME_COUNTS_SQL),
+    "retry_requests": (enrichment.retry_requests, enrichment.RETRY_REQUESTS_SQL),
+    "extract_lookup_json": (enrichment.extract_lookup_json, enrichment.EXTRACT_LOOKUP_JSON_SQL),
+    "extract_seller_json": (enrichment.extract_seller_json, enrichment.EXTRACT_SELLER_JSON_SQL),
+    "build_apple_page_requests": (enrichment.build_apple_page_requests,
+                                  enrichment.BUILD_APPLE_PAGE_REQUESTS_SQL),
+    "enrich_galaxy": (enrichment.enrich_galaxy, enrichment.ENRICH_GALAXY_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
