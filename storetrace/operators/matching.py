@@ -78,13 +78,14 @@ def candidate_hits(hits: DataFrame, k: int = HITS_PER_QUERY,
                    blocked: Sequence[str] = BLOCKED_HOSTS) -> DataFrame:
     """Per name, each URL's first appearance in (query_ord, hit_rank) order, filtered and ranked.
 
-    ``position`` is the 1-based rank among the kept candidates of the name.
+    ``position`` is the 1-based rank among the kept candidates of the name
+    (equal ranks under one name, from two queries sharing a slot, go by URL).
     """
     first = (hits.where((F.col("hit_rank") <= k) & F.col("href").isNotNull())
              .groupBy("app_name", "href")
              .agg(F.min(F.struct("query_ord", "hit_rank")).alias("_o")))
     kept = first.where(_not_blocked(F.col("href"), blocked))
-    w = Window.partitionBy("app_name").orderBy("_o")
+    w = Window.partitionBy("app_name").orderBy("_o", "href")
     return kept.select("app_name", "href", url_domain("href").alias("domain"),
                        F.row_number().over(w).alias("position"))
 
@@ -126,7 +127,7 @@ def pick_first_allowed(hits: DataFrame, k: int = HITS_PER_QUERY,
     top = hits.where(F.col("hit_rank") <= k)
     allowed = _not_blocked(F.coalesce(F.col("href"), F.lit("")), blocked)
     return top.groupBy("app_name").agg(
-        F.min_by("href", F.when(allowed, F.struct("query_ord", "hit_rank"))).alias("href"))
+        F.min_by("href", F.when(allowed, F.struct("query_ord", "hit_rank", "href"))).alias("href"))
 
 
 def pick_by_containment(hits: DataFrame, k: int = HITS_PER_QUERY) -> DataFrame:
@@ -134,7 +135,7 @@ def pick_by_containment(hits: DataFrame, k: int = HITS_PER_QUERY) -> DataFrame:
     top = hits.where((F.col("hit_rank") <= k) & (F.length(F.col("href")) > 0))
     contains = F.instr(normalize_name(url_domain("href")), normalize_name("app_name")) > 0
     return top.groupBy("app_name").agg(
-        F.min_by("href", F.struct(~contains, F.col("query_ord"), F.col("hit_rank")))
+        F.min_by("href", F.struct(~contains, F.col("query_ord"), F.col("hit_rank"), F.col("href")))
         .alias("href"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storetrace.functions import text
 from storetrace.operators import matching
+from storetrace.plans.common import SQL_WS, sql_strip
 from storetrace.sources.tables import read_table
 
 
@@ -114,3 +115,113 @@ def backfill_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     filled = matching.backfill_urls(_catalog(spark, tables_dir), scored_picks(_hits(spark, tables_dir)))
     return filled.select("row_ord", "appName",
                          F.col("appstore_developer_url").alias("developer_url"))
+
+
+# Reference SQL (DuckDB) of what the matching jobs return.
+
+def _domain(href: str) -> str:
+    return f"split_part(regexp_replace({href}, '^https?://(www\\.)?', ''), '/', 1)"
+
+
+def _norm(text: str) -> str:
+    return f"regexp_replace(lower({text}), '[^a-z0-9]', '', 'g')"
+
+
+def _words(text: str) -> str:
+    return f"regexp_extract_all(lower({text}), '[a-z0-9]+')"
+
+
+_BLOCKED = ("coalesce(href, '') <> '' AND NOT contains(href, 'encyclo.example.org') "
+            "AND NOT contains(href, 'channels.tvstore.example')")
+
+URL_SLUG_SQL = f"""SELECT row_ord,
+  coalesce(regexp_extract(regexp_replace({sql_strip('url')}, '/+$', ''), '[^/]*$', 0), '') AS app_name
+FROM roku_catalog"""
+
+URL_DOMAIN_SQL = f"""SELECT href, {_domain('href')} AS domain
+FROM (SELECT DISTINCT href FROM search_hits WHERE href IS NOT NULL)"""
+
+NORMALIZE_NAME_SQL = f"""SELECT app_name, {_norm('app_name')} AS normalized
+FROM (SELECT DISTINCT app_name FROM search_hits)"""
+
+PENDING_NAMES_CTE = """pending AS (
+  SELECT DISTINCT appName AS app_name FROM roku_catalog
+  WHERE appstore_developer_url IS NULL AND length(appName) > 0)"""
+
+PENDING_NAMES_SQL = f"WITH {PENDING_NAMES_CTE} SELECT app_name FROM pending"
+
+URL_COVERAGE_SQL = f"""WITH {PENDING_NAMES_CTE}
+SELECT count(appstore_developer_url) AS with_url,
+  count(*) FILTER (WHERE appstore_developer_url IS NULL) AS without_url,
+  (SELECT count(*) FROM pending) AS pending
+FROM roku_catalog"""
+
+# Variations in order: the cleaned name, then (for several words) the long
+# words and the adjacent pairs; blanks and later repeats dropped.
+SEARCH_QUERIES_SQL = f"""WITH {PENDING_NAMES_CTE},
+parts AS (
+  SELECT app_name,
+    {sql_strip(f"regexp_replace(regexp_replace(app_name, '[^a-zA-Z0-9{SQL_WS[1:-1]}]', '', 'g'), '{SQL_WS}+', ' ', 'g')")} AS cleaned,
+    {_words('app_name')} AS w
+  FROM pending),
+variations AS (
+  SELECT app_name, list_concat([cleaned], CASE WHEN len(w) > 1 THEN list_concat(
+    list_filter(w, lambda x: length(x) > 3), [w[i] || ' ' || w[i + 1] for i in range(1, len(w))])
+    ELSE [] END) AS v
+  FROM parts),
+numbered AS (
+  SELECT app_name, unnest(v) AS q, unnest(range(len(v))) AS o FROM variations),
+firsts AS (
+  SELECT app_name, q, min(o) AS o FROM numbered WHERE length(q) > 0 GROUP BY app_name, q)
+SELECT app_name, CAST(row_number() OVER (PARTITION BY app_name ORDER BY o) - 1 AS INTEGER) AS query_ord,
+  q || '.com' AS query
+FROM firsts"""
+
+TOP_HITS_SQL = """SELECT DISTINCT app_name, query, query_ord, hit_rank, href FROM search_hits
+WHERE hit_rank <= 5"""
+
+DROP_BLOCKED_HITS_SQL = f"""SELECT DISTINCT app_name, query, query_ord, hit_rank, href FROM search_hits
+WHERE {_BLOCKED}"""
+
+CANDIDATES_CTE = f"""firsts AS (
+  SELECT app_name, href, query_ord, hit_rank FROM search_hits
+  WHERE hit_rank <= 5 AND href IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY app_name, href ORDER BY query_ord, hit_rank) = 1),
+candidates AS (
+  SELECT app_name, href, {_domain('href')} AS domain,
+    CAST(row_number() OVER (PARTITION BY app_name ORDER BY query_ord, hit_rank, href) AS INTEGER)
+      AS position
+  FROM firsts WHERE {_BLOCKED})"""
+
+CANDIDATE_HITS_SQL = f"WITH {CANDIDATES_CTE} SELECT app_name, href, domain, position FROM candidates"
+
+OVERLAP_FEATURES_SQL = f"""WITH {CANDIDATES_CTE},
+words AS (
+  SELECT app_name, href, domain, {_words('app_name')} AS nw, {_words('domain')} AS dw FROM candidates),
+common AS (
+  SELECT *, list_filter(list_distinct(nw), lambda x: list_contains(dw, x)) AS c FROM words)
+SELECT app_name, href, CAST(len(c) AS INTEGER) AS shared,
+  CASE WHEN len(list_filter(c, lambda x: length(x) > 3)) > 0 THEN 0.8::DOUBLE ELSE 0.0::DOUBLE END AS partial,
+  CASE WHEN len(nw) >= 2
+        AND contains({_norm('domain')}, array_to_string(list_transform(nw, lambda x: left(x, 1)), ''))
+       THEN 0.7::DOUBLE ELSE 0.0::DOUBLE END AS acronym
+FROM common"""
+
+PICK_FIRST_ALLOWED_SQL = """WITH names AS (SELECT DISTINCT app_name FROM search_hits WHERE hit_rank <= 5),
+firsts AS (
+  SELECT app_name, href FROM search_hits
+  WHERE hit_rank <= 5 AND coalesce(href, '') <> '' AND NOT contains(href, 'encyclo.example.org')
+  QUALIFY row_number() OVER (PARTITION BY app_name ORDER BY query_ord, hit_rank, href) = 1)
+SELECT n.app_name, f.href FROM names n LEFT JOIN firsts f USING (app_name)"""
+
+CONTAINMENT_PICKS_CTE = f"""picks AS (
+  SELECT app_name, href FROM search_hits
+  WHERE hit_rank <= 5 AND coalesce(href, '') <> ''
+  QUALIFY row_number() OVER (PARTITION BY app_name ORDER BY
+    contains({_norm(_domain('href'))}, {_norm('app_name')}) DESC, query_ord, hit_rank, href) = 1)"""
+
+PICK_BY_CONTAINMENT_SQL = f"WITH {CONTAINMENT_PICKS_CTE} SELECT app_name, href FROM picks"
+
+ATTACH_URLS_SQL = f"""WITH {CONTAINMENT_PICKS_CTE}
+SELECT c.row_ord, c.appName, p.href AS picked_url
+FROM roku_catalog c LEFT JOIN picks p ON p.app_name = c.appName"""

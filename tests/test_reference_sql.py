@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, data_dir, duck_for
-from storetrace.plans import catalogs, enrichment, routing
+from storetrace.plans import catalogs, enrichment, matching, routing
 
 CASES = {
     "read_ids": (routing.read_ids, routing.READ_IDS_SQL),
@@ -46,6 +46,19 @@ CASES = {
     "build_apple_page_requests": (enrichment.build_apple_page_requests,
                                   enrichment.BUILD_APPLE_PAGE_REQUESTS_SQL),
     "enrich_galaxy": (enrichment.enrich_galaxy, enrichment.ENRICH_GALAXY_SQL),
+    "url_slug": (matching.url_slug, matching.URL_SLUG_SQL),
+    "url_domain": (matching.url_domain, matching.URL_DOMAIN_SQL),
+    "normalize_name": (matching.normalize_name, matching.NORMALIZE_NAME_SQL),
+    "pending_names": (matching.pending_names, matching.PENDING_NAMES_SQL),
+    "url_coverage": (matching.url_coverage, matching.URL_COVERAGE_SQL),
+    "search_queries": (matching.search_queries, matching.SEARCH_QUERIES_SQL),
+    "top_hits": (matching.top_hits, matching.TOP_HITS_SQL),
+    "drop_blocked_hits": (matching.drop_blocked_hits, matching.DROP_BLOCKED_HITS_SQL),
+    "candidate_hits": (matching.candidate_hits, matching.CANDIDATE_HITS_SQL),
+    "overlap_features": (matching.overlap_features, matching.OVERLAP_FEATURES_SQL),
+    "pick_first_allowed": (matching.pick_first_allowed, matching.PICK_FIRST_ALLOWED_SQL),
+    "pick_by_containment": (matching.pick_by_containment, matching.PICK_BY_CONTAINMENT_SQL),
+    "attach_urls": (matching.attach_urls, matching.ATTACH_URLS_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
