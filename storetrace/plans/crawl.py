@@ -70,3 +70,37 @@ def build_lg_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat listing catalog with developer URLs chosen by name containment."""
     return catalog_build.build_lg_catalog(read_table(spark, tables_dir, "lg_pages"),
                                           read_table(spark, tables_dir, "search_hits"))
+
+
+# Reference SQL (DuckDB) of what the listing-crawl jobs return.
+
+# Per crawl in page order: pages kept before the first failed or empty page,
+# and (after page 1) while the apps seen stay under page 1's totalCount.
+KEPT_PAGES_CTE = """pages AS (SELECT DISTINCT crawl_id, page, status_code, body FROM lg_pages),
+summary AS (
+  SELECT crawl_id, page, status_code, body,
+    coalesce(CASE WHEN json_valid(body) THEN json_array_length(body, '$.appList') END, 0) AS apps,
+    CASE WHEN json_valid(body)
+         THEN TRY_CAST(json_extract_string(body, '$.totalCount') AS DOUBLE) END AS total
+  FROM pages),
+running AS (
+  SELECT *,
+    coalesce(sum(CASE WHEN status_code = 200 AND apps > 0 THEN 0 ELSE 1 END) OVER (
+      PARTITION BY crawl_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS bad_before,
+    coalesce(sum(apps) OVER (
+      PARTITION BY crawl_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS apps_before,
+    max(CASE WHEN page = 1 THEN coalesce(CAST(total AS BIGINT), 0) END) OVER (PARTITION BY crawl_id) AS total1
+  FROM summary),
+kept AS (
+  SELECT * FROM running
+  WHERE status_code = 200 AND apps > 0 AND bad_before = 0
+    AND (page = 1 OR apps_before < coalesce(total1, 0)))"""
+
+PAGE_CUTOFF_SQL = f"WITH {KEPT_PAGES_CTE} SELECT crawl_id, page, CAST(apps AS INTEGER) AS apps FROM kept"
+
+EXPLODE_CATALOG_PAGES_SQL = f"""WITH {KEPT_PAGES_CTE},
+lists AS (
+  SELECT crawl_id, page, CAST(json_extract(body, '$.appList') AS MAP(VARCHAR, VARCHAR)[]) AS apps
+  FROM kept)
+SELECT crawl_id, page, CAST(unnest(range(1, len(apps) + 1)) AS INTEGER) AS pos, unnest(apps) AS fields
+FROM lists"""

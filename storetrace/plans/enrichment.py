@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from storetrace.operators import attempts, enrich, extract, lookups, requests
 from storetrace.operators.schema import conform_schema as conform
-from storetrace.plans.common import ROUTES_CTE, routed_ids
+from storetrace.plans.catalogs import TV_LOOKUPS_CTE
+from storetrace.plans.common import routed_ids
 from storetrace.session import run_dir
 from storetrace.sources import sinks
 from storetrace.sources.tables import read_table
@@ -263,7 +264,7 @@ SELECT bundle_id, TRY_CAST({_json_text('ok_body', '$.results[0].trackId')} AS BI
   'https://apps.catalog.example/app/id' || TRY_CAST({_json_text('ok_body', '$.results[0].trackId')} AS BIGINT) AS url
 FROM resolved WHERE store = 'apple' AND kind = 'lookup' AND outcome = 'ok' AND {_found('ok_body')}"""
 
-ENRICH_GALAXY_SQL = f"""WITH {ROUTES_CTE}, {RESOLVED_CTE}
+ENRICH_GALAXY_SQL = f"""WITH {TV_LOOKUPS_CTE}, {RESOLVED_CTE}
 SELECT x.bundle_id, {_seller_field('x.ok_body', 'sellerTradeName')} AS trade_name,
   {_seller_field('x.ok_body', 'sellerSite')} AS site,
   {_seller_field('x.ok_body', 'firstSellerAddress')} AS address,
@@ -271,3 +272,30 @@ SELECT x.bundle_id, {_seller_field('x.ok_body', 'sellerTradeName')} AS trade_nam
 FROM resolved x
 WHERE x.store = 'galaxy' AND x.kind = 'lookup' AND x.outcome = 'ok'
   AND x.bundle_id IN (SELECT bundle_id FROM routes WHERE store = 'galaxy')"""
+
+# Failed fetches of routed IDs (apple lookups that found nothing too), then the
+# IDs each connected-TV catalog misses.
+STORE_FAILURES_SQL = f"""WITH {TV_LOOKUPS_CTE}, {RESOLVED_CTE},
+fetched AS (
+  SELECT x.*, x.store = 'apple' AND x.outcome = 'ok' AND NOT {_found('x.ok_body')} AS not_found
+  FROM resolved x
+  WHERE x.kind = CASE WHEN x.store IN ('apple', 'galaxy') THEN 'lookup' ELSE 'page' END
+    AND x.store IN ('android', 'amazon', 'microsoft', 'samsung', 'zeasn', 'galaxy', 'apple')
+    AND EXISTS (SELECT 1 FROM routes r WHERE r.bundle_id = x.bundle_id AND r.store = x.store)),
+checks(store, checked_columns, catalog_rows) AS (
+  SELECT 'roku', ['appstore_bundle_id'], (SELECT count(*) FROM roku_catalog)
+  UNION ALL SELECT 'lg', ['appId'], (SELECT count(*) FROM lg_catalog)
+  UNION ALL SELECT 'vizio', ['data-app-id', 'data-bundle-id'], (SELECT count(*) FROM vizio_catalog)),
+found AS (
+  SELECT bundle_id, 'roku' AS store FROM roku_rows
+  UNION ALL SELECT bundle_id, 'lg' FROM lg_rows UNION ALL SELECT bundle_id, 'vizio' FROM vizio_rows)
+SELECT store, bundle_id, CASE WHEN not_found THEN ok_url ELSE last_url END AS url,
+  'N/A' AS status_code, CASE WHEN not_found THEN 'not found' ELSE last_error END AS error,
+  CAST(NULL AS VARCHAR[]) AS checked_columns
+FROM fetched WHERE outcome = 'failed' OR not_found
+UNION ALL
+SELECT DISTINCT r.store, r.bundle_id, '' AS url, '' AS status_code,
+  CASE WHEN c.catalog_rows = 0 THEN 'catalog missing' ELSE 'not found in catalog' END AS error,
+  c.checked_columns
+FROM routes r JOIN checks c ON c.store = r.store
+WHERE NOT EXISTS (SELECT 1 FROM found f WHERE f.bundle_id = r.bundle_id AND f.store = r.store)"""

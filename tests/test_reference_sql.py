@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, data_dir, duck_for
-from storetrace.plans import catalogs, enrichment, matching, routing
+from storetrace.plans import catalogs, crawl, enrichment, matching, routing
 
 CASES = {
     "read_ids": (routing.read_ids, routing.READ_IDS_SQL),
@@ -59,6 +59,10 @@ CASES = {
     "pick_first_allowed": (matching.pick_first_allowed, matching.PICK_FIRST_ALLOWED_SQL),
     "pick_by_containment": (matching.pick_by_containment, matching.PICK_BY_CONTAINMENT_SQL),
     "attach_urls": (matching.attach_urls, matching.ATTACH_URLS_SQL),
+    "page_cutoff": (crawl.page_cutoff, crawl.PAGE_CUTOFF_SQL),
+    "explode_catalog_pages": (crawl.explode_catalog_pages, crawl.EXPLODE_CATALOG_PAGES_SQL),
+    "store_failures": (enrichment.store_failures, enrichment.STORE_FAILURES_SQL),
+    "write_failures": (enrichment.write_failures, enrichment.STORE_FAILURES_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
