@@ -35,8 +35,31 @@ def retry_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         attempts.resolve_with_fields(read_table(spark, tables_dir, "fetch_log"), with_fields=False))
 
 
+def enrich_store(spark: SparkSession, tables_dir: str, store: str,
+                 out_dir: str | None = None) -> DataFrame:
+    """One fetched store's enrichment run, with its outputs written under ``out_dir``.
+
+    Only the store's own captures are read (the store filter reaches the
+    Parquet scan). Its requests are resolved once into ``resolved`` (small
+    rows: extracted fields, no page bodies), which feeds both the result
+    snapshot ``<store>/v...`` and the failure table ``failures`` (partitioned
+    by store). Returns the snapshot read back.
+    """
+    out_dir = out_dir or run_dir(spark, f"enrich-{store}")
+    log = read_table(spark, tables_dir, "fetch_log").where(F.col("store") == store)
+    attempts.resolve_with_fields(log).write.mode("overwrite").parquet(f"{out_dir}/resolved")
+    resolved = spark.read.parquet(f"{out_dir}/resolved")
+    routes = routed_ids(spark, tables_dir).where(F.col("store") == store)
+    sinks.write_routes(spark, routes, f"{out_dir}/routes")
+    routes = sinks.read_routes(spark, f"{out_dir}/routes", store)
+    snapshot = sinks.write_snapshot(spark, enrich.enrich(resolved, routes, store),
+                                    f"{out_dir}/{store}")
+    sinks.write_failures(spark, enrich.fetch_failures(resolved, routes), f"{out_dir}/failures")
+    return snapshot
+
+
 def _enrich(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
-    return enrich.enrich(resolved_requests(spark, tables_dir), routed_ids(spark, tables_dir), store)
+    return enrich_store(spark, tables_dir, store)
 
 
 def enrich_android(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,8 +158,8 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(enrich_amazon(spark, tables_dir), columns)
 
 
-def store_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failed or missed IDs across all stores, with the reason."""
+def failure_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed or missed IDs across all stores, with the reason (not yet written)."""
     routes = routed_ids(spark, tables_dir)
     cats = {name: read_table(spark, tables_dir, f"{name}_catalog") for name in lookups.LOOKUPS}
     return enrich.store_failures(enrich.fetch_failures(resolved_requests(spark, tables_dir), routes),
@@ -145,10 +168,15 @@ def store_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persist the failure table partitioned by store and return it read back."""
-    return sinks.write_failures(spark, store_failures(spark, tables_dir),
+    return sinks.write_failures(spark, failure_rows(spark, tables_dir),
                                 f"{run_dir(spark, 'failures')}/failures")
 
 
+def store_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The complete failure table of all stores, persisted by store, for review and retry."""
+    return write_failures(spark, tables_dir)
+
+
 def append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append android results week by week (of the successful fetch) to one growing table.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from storetrace.functions import text
 from storetrace.operators import matching
 from storetrace.plans.common import SQL_WS, sql_strip
+from storetrace.session import run_dir
+from storetrace.sources import sinks
 from storetrace.sources.tables import read_table
 
 
@@ -111,9 +113,18 @@ def attach_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog developer URLs with only the null ones filled from the scored picks."""
+    """Catalog developer URLs with only the null ones filled from the scored picks.
+
+    The filled catalog is written once to the run folder, exported from there
+    as CSV with a header (``catalog.csv``) for the people who review it, and
+    returned read back.
+    """
     filled = matching.backfill_urls(_catalog(spark, tables_dir), scored_picks(_hits(spark, tables_dir)))
-    return filled.select("row_ord", "appName",
+    base = run_dir(spark, "backfilled-catalog")
+    filled.write.mode("overwrite").parquet(f"{base}/catalog")
+    stored = spark.read.parquet(f"{base}/catalog")
+    sinks.export_csv(stored, f"{base}/catalog.csv")
+    return stored.select("row_ord", "appName",
                          F.col("appstore_developer_url").alias("developer_url"))
 
 
