@@ -37,14 +37,17 @@ def build_session(app_name: str = "storetrace", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job state.
 
-    Read from ``spark.checkpoint.dir``. Only when the session names none (a
-    local run) is a private folder created and registered, so that every later
-    call in the same session agrees on it.
+    Read from ``spark.checkpoint.dir``. Only a local-mode session that names
+    none gets a private folder of its own (registered, so every later call in
+    the session agrees on it); on a cluster a missing setting is an error,
+    since a machine-local folder would not survive a lost executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="storetrace-")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
