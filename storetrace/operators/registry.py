@@ -113,3 +113,25 @@ def merge_registry(fresh: DataFrame, history: DataFrame | None = None,
            .otherwise(F.col("developer_url")))
     store = F.coalesce(F.col("source_store"), F.col("_h_store"))
     return merged.select("bundle_id", url.alias("developer_url"), store.alias("source_store"))
+
+
+def registry_changes(history: DataFrame, merged: DataFrame) -> DataFrame:
+    """What a new registry changes against the previous one, one row per changed ID.
+
+    ``change`` is ``added`` (new ID), ``dropped`` (ID no longer present),
+    ``url_changed`` (developer URL differs; null counts as '') or
+    ``store_changed`` (same URL, other source store). Unchanged IDs give no row.
+    Both sides are keyed on ``bundle_id``, so this is one co-partitioned
+    full outer join.
+    """
+    old = history.select("bundle_id", blank_to_empty("developer_url").alias("old_url"),
+                         F.col("source_store").alias("old_store"))
+    new = merged.select("bundle_id", blank_to_empty("developer_url").alias("new_url"),
+                        F.col("source_store").alias("new_store"))
+    joined = old.join(new, "bundle_id", "full_outer")
+    change = (F.when(F.col("old_store").isNull(), F.lit("added"))
+              .when(F.col("new_store").isNull(), F.lit("dropped"))
+              .when(F.col("old_url") != F.col("new_url"), F.lit("url_changed"))
+              .when(F.col("old_store") != F.col("new_store"), F.lit("store_changed")))
+    return joined.select("bundle_id", change.alias("change"), "old_url", "new_url", "old_store",
+                         "new_store").where(F.col("change").isNotNull())

@@ -28,6 +28,12 @@ def expand_sitemap_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sitemaps.expand_sitemap_index(entries)
 
 
+def uncaptured_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Child sitemaps that an index lists but that were never captured: the next fetches."""
+    docs = read_table(spark, tables_dir, "sitemap_docs")
+    return sitemaps.uncaptured_children(sitemaps.explode_sitemaps(docs), docs)
+
+
 def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct app page URLs across all captured sitemaps."""
     return sitemaps.crawl_frontier(explode_sitemaps(spark, tables_dir))

@@ -71,6 +71,13 @@ def merge_registry_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merge(spark, tables_dir, "last")
 
 
+def registry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IDs added, dropped or changed by this run's ``max_url`` registry against the last one."""
+    history = read_table(spark, tables_dir, "registry_history")
+    merged = registry.merge_registry(harmonize_urls(spark, tables_dir), history, "max_url")
+    return registry.registry_changes(history, merged)
+
+
 def run_registry_job(spark: SparkSession, ids: DataFrame, route_cache: DataFrame,
                      tables_dir: str, history: DataFrame | None, out_dir: str,
                      policy: str = "max_url", cache_version: int | None = None,
@@ -120,4 +127,5 @@ def resolve_developer_urls(spark: SparkSession, tables_dir: str, policy: str = "
 
 __all__ = ["store_results", "fresh_rows", "harmonize_urls", "union_stores",
            "merge_registry_max_url", "merge_registry_insert_only", "merge_registry_last",
+           "registry_changes",
            "run_registry_job", "resolve_developer_urls"]
