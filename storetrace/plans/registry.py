@@ -14,23 +14,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storetrace.operators import attempts, enrich, lookups, registry, routing
 from storetrace.plans.common import routed_ids, routes_to
-from storetrace.session import run_dir
+from storetrace.session import run_concurrently, run_dir
 from storetrace.sources import sinks
 from storetrace.sources.tables import read_table
 from storetrace.stores import CATALOG_STORES, FETCHED_STORES
 
 
+def prepare_run_inputs(spark: SparkSession, tables_dir: str,
+                       out_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Resolve the captured requests and reduce the three catalogs, once per run.
+
+    All four are written under ``out_dir`` at the same time and read back:
+    ``resolved`` (one small row per request with extracted fields, no page
+    bodies) and ``keys/<store>`` (each catalog reduced to one row per key).
+    Every store branch and every micro-batch then reads these tables instead
+    of rescanning the captures and catalogs, and the lineage stops there.
+    """
+    log = read_table(spark, tables_dir, "fetch_log")
+    targets = {"resolved": attempts.resolve_with_fields(log)}
+    for name in CATALOG_STORES:
+        targets[f"keys/{name}"] = lookups.KEYS[name](read_table(spark, tables_dir, f"{name}_catalog"))
+    run_concurrently(*[(lambda df=df, path=f"{out_dir}/{key}":
+                        df.write.mode("overwrite").parquet(path))
+                       for key, df in targets.items()])
+    resolved = spark.read.schema(targets["resolved"].schema).parquet(f"{out_dir}/resolved")
+    keyed = {name: spark.read.schema(targets[f"keys/{name}"].schema).parquet(f"{out_dir}/keys/{name}")
+             for name in CATALOG_STORES}
+    return resolved, keyed
+
+
 def store_results(spark: SparkSession, tables_dir: str, routes: DataFrame,
                   resolved: DataFrame | None = None,
-                  catalogs: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Result table of each of the ten enriched stores for the given routes."""
+                  keyed: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Result table of each of the ten enriched stores for the given routes.
+
+    ``resolved`` and ``keyed`` come from :func:`prepare_run_inputs`; without
+    them the captures and catalogs are read directly.
+    """
     if resolved is None:
         resolved = attempts.resolve_with_fields(read_table(spark, tables_dir, "fetch_log"))
-    if catalogs is None:
-        catalogs = {n: read_table(spark, tables_dir, f"{n}_catalog") for n in CATALOG_STORES}
+    keyed = keyed or {}
     out = {s: enrich.enrich(resolved, routes, s) for s in FETCHED_STORES}
     for name in CATALOG_STORES:
-        out[name] = lookups.LOOKUPS[name](routes_to(routes, name), catalogs[name])
+        catalog = None if name in keyed else read_table(spark, tables_dir, f"{name}_catalog")
+        out[name] = lookups.LOOKUPS[name](routes_to(routes, name), catalog, keyed.get(name))
     return out
 
 
@@ -40,8 +67,15 @@ def fresh_rows(results: dict[str, DataFrame]) -> DataFrame:
 
 
 def harmonize_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every store result row reduced to bundle_id, developer_url and store."""
-    return fresh_rows(store_results(spark, tables_dir, routed_ids(spark, tables_dir)))
+    """Every store result row reduced to bundle_id, developer_url and store.
+
+    This run's routes, resolved requests and reduced catalogs are written once
+    to a run folder; the ten store branches read them from there.
+    """
+    out_dir = run_dir(spark, "harmonize")
+    routes = sinks.write_routes(spark, routed_ids(spark, tables_dir), f"{out_dir}/routes")
+    resolved, keyed = prepare_run_inputs(spark, tables_dir, out_dir)
+    return fresh_rows(store_results(spark, tables_dir, routes, resolved, keyed))
 
 
 def union_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,32 +119,29 @@ def run_registry_job(spark: SparkSession, ids: DataFrame, route_cache: DataFrame
     """IDs to registry, writing every output of the run under ``out_dir``.
 
     Outputs: ``routes`` (partitioned by store), ``route_cache`` (next
-    version), ``resolved`` (resolved requests with extracted fields),
-    ``stores/<store>`` (each store's result), ``failures`` (partitioned by
-    store) and ``registry`` (next version). Returns the registry read back.
-    A store with no input rows simply yields an empty result.
+    version), ``resolved`` and ``keys/<store>`` (see
+    :func:`prepare_run_inputs`), ``stores/<store>`` (each store's result),
+    ``failures`` (partitioned by store) and ``registry`` (next version).
+    Independent writes run concurrently. Returns the registry read back. A
+    store with no input rows simply yields an empty result.
     """
     clean = routing.clean_ids(ids)
     routes = sinks.write_routes(spark, routing.route_with_cache(clean, route_cache),
                                 f"{out_dir}/routes")
-    sinks.write_version(spark, routing.upsert_route_cache(route_cache, routes),
-                        f"{out_dir}/route_cache", cache_version)
-
-    resolved = attempts.resolve_with_fields(read_table(spark, tables_dir, "fetch_log"))
-    resolved.write.mode("overwrite").parquet(f"{out_dir}/resolved")
-    resolved = spark.read.parquet(f"{out_dir}/resolved")
-
-    results = store_results(spark, tables_dir, routes, resolved)
-    stored = {}
-    for name, df in results.items():
-        path = f"{out_dir}/stores/{name}"
-        df.write.mode("overwrite").parquet(path)
-        stored[name] = spark.read.schema(df.schema).parquet(path)
+    resolved, keyed = prepare_run_inputs(spark, tables_dir, out_dir)
+    results = store_results(spark, tables_dir, routes, resolved, keyed)
 
     catalogs = {n: read_table(spark, tables_dir, f"{n}_catalog") for n in CATALOG_STORES}
-    misses = lookups.catalog_misses(routes, catalogs)
-    sinks.write_failures(spark, enrich.store_failures(enrich.fetch_failures(resolved, routes),
-                                                      misses), f"{out_dir}/failures")
+    misses = lookups.catalog_misses(routes, catalogs, keyed)
+    failures = enrich.store_failures(enrich.fetch_failures(resolved, routes), misses)
+    run_concurrently(
+        lambda: sinks.write_version(spark, routing.upsert_route_cache(route_cache, routes),
+                                    f"{out_dir}/route_cache", cache_version),
+        lambda: sinks.write_failures(spark, failures, f"{out_dir}/failures"),
+        *[(lambda df=df, path=f"{out_dir}/stores/{name}": df.write.mode("overwrite").parquet(path))
+          for name, df in results.items()])
+    stored = {name: spark.read.schema(df.schema).parquet(f"{out_dir}/stores/{name}")
+              for name, df in results.items()}
 
     merged = registry.merge_registry(fresh_rows(stored), history, policy)
     return sinks.write_version(spark, merged, f"{out_dir}/registry", registry_version)
@@ -125,7 +156,7 @@ def resolve_developer_urls(spark: SparkSession, tables_dir: str, policy: str = "
                             read_table(spark, tables_dir, "registry_history"), out_dir, policy)
 
 
-__all__ = ["store_results", "fresh_rows", "harmonize_urls", "union_stores",
+__all__ = ["prepare_run_inputs", "store_results", "fresh_rows", "harmonize_urls", "union_stores",
            "merge_registry_max_url", "merge_registry_insert_only", "merge_registry_last",
            "registry_changes",
            "run_registry_job", "resolve_developer_urls"]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -83,5 +85,20 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "run_dir", "exists", "list_dirs",
+def run_concurrently(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time and return their results in order.
+
+    Each action (typically a table write) is its own Spark job; submitting
+    them from a few threads lets the scheduler interleave their tasks, so a
+    run of many small jobs does not leave executors idle between them. The
+    first failure is raised once all actions have finished.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(8, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
+__all__ = ["run_concurrently", "DEFAULT_CONF", "build_session", "shared_dir", "run_dir", "exists", "list_dirs",
            "local_path"]

@@ -8,18 +8,18 @@ it read the first time and rewrites the same version; the stream's checkpoint
 makes the job restartable after a stop. ``insert_only`` is idempotent, so the
 result equals running the same batches one after another by hand.
 
-Request resolution and catalogs do not depend on the batch: resolved requests
-are computed once per run and written to the state folder, and every batch
-joins against that table.
+Request resolution and catalogs do not depend on the batch: the resolved
+requests and the catalogs reduced to one row per key are computed once and
+written to the state folder, and every batch joins against those tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storetrace.operators import attempts, registry, routing
-from storetrace.plans.registry import fresh_rows, store_results
-from storetrace.session import exists
+from storetrace.operators import registry, routing
+from storetrace.plans.registry import fresh_rows, prepare_run_inputs, store_results
+from storetrace.session import exists, run_concurrently
 from storetrace.sources import sinks
 from storetrace.sources.tables import SCHEMAS, read_table
 from storetrace.stores import CATALOG_STORES
@@ -36,15 +36,30 @@ def _version(spark: SparkSession, state_dir: str, version: int, schema,
 
 
 def fold_batch(spark: SparkSession, ids: DataFrame, cache: DataFrame, history: DataFrame,
-               resolved: DataFrame, catalogs: dict[str, DataFrame],
-               tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(next route cache, next registry) after one batch of raw input rows."""
-    routes = routing.route_with_cache(routing.clean_ids(ids), cache)
-    results = store_results(spark, tables_dir, routes, resolved, catalogs)
+               resolved: DataFrame, keyed: dict[str, DataFrame], tables_dir: str,
+               batch_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(next route cache, next registry) after one batch of raw input rows.
+
+    The batch's routes are written to ``batch_dir`` first, so the ten store
+    branches read one small table instead of re-routing the batch each.
+    """
+    routes = sinks.write_routes(spark, routing.route_with_cache(routing.clean_ids(ids), cache),
+                                f"{batch_dir}/routes")
+    results = store_results(spark, tables_dir, routes, resolved, keyed)
     new_registry = registry.merge_registry(fresh_rows(results), history, "insert_only")
     return routing.upsert_route_cache(cache, routes), new_registry
 
 
+def run_inputs(spark: SparkSession, tables_dir: str,
+               inputs_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Resolved requests and reduced catalogs of this stream, prepared once and then re-read."""
+    parts = ["resolved"] + [f"keys/{name}" for name in CATALOG_STORES]
+    if not all(exists(spark, f"{inputs_dir}/{p}/_SUCCESS") for p in parts):
+        return prepare_run_inputs(spark, tables_dir, inputs_dir)
+    return (spark.read.parquet(f"{inputs_dir}/resolved"),
+            {name: spark.read.parquet(f"{inputs_dir}/keys/{name}") for name in CATALOG_STORES})
+
+
 def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str, state_dir: str,
                          files_per_batch: int = 1) -> DataFrame:
     """Fold every sheet file landed in ``source_dir`` into the state; return the latest registry.
@@ -54,12 +69,7 @@ def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str,
     batches of ``files_per_batch`` files, then the query stops. Calling it
     again later picks up only the files that arrived since.
     """
-    resolved_path = f"{state_dir}/resolved"
-    if not exists(spark, f"{resolved_path}/_SUCCESS"):
-        attempts.resolve_with_fields(read_table(spark, tables_dir, "fetch_log")) \
-            .write.mode("overwrite").parquet(resolved_path)
-    resolved = spark.read.parquet(resolved_path)
-    catalogs = {n: read_table(spark, tables_dir, f"{n}_catalog") for n in CATALOG_STORES}
+    resolved, keyed = run_inputs(spark, tables_dir, f"{state_dir}/inputs")
     initial_cache = read_table(spark, tables_dir, "route_cache")
     initial_registry = read_table(spark, tables_dir, "registry_history")
 
@@ -67,10 +77,11 @@ def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str,
         cache = _version(spark, f"{state_dir}/route_cache", batch_id, CACHE_SCHEMA, initial_cache)
         history = _version(spark, f"{state_dir}/registry", batch_id, REGISTRY_SCHEMA,
                            initial_registry)
-        new_cache, new_registry = fold_batch(spark, batch, cache, history, resolved, catalogs,
-                                             tables_dir)
-        sinks.write_version(spark, new_cache, f"{state_dir}/route_cache", batch_id + 1)
-        sinks.write_version(spark, new_registry, f"{state_dir}/registry", batch_id + 1)
+        new_cache, new_registry = fold_batch(spark, batch, cache, history, resolved, keyed,
+                                             tables_dir, f"{state_dir}/batches/b{batch_id:06d}")
+        run_concurrently(
+            lambda: sinks.write_version(spark, new_cache, f"{state_dir}/route_cache", batch_id + 1),
+            lambda: sinks.write_version(spark, new_registry, f"{state_dir}/registry", batch_id + 1))
 
     stream = (spark.readStream.schema(SCHEMAS["app_ids"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
