@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetrace.operators import attempts, catalog_build, listings, sitemaps, tiles
-from storetrace.session import run_dir
+from storetrace.plans.common import read_captures
+from storetrace.session import run_dir, spread_small_input
 from storetrace.sources.tables import read_table
 
 
@@ -52,11 +53,11 @@ def explode_catalog_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_app_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One catalog row per app tile on the captured TV listing pages."""
-    return tiles.extract_app_tiles(read_table(spark, tables_dir, "tile_pages"))
+    return tiles.extract_app_tiles(spread_small_input(read_table(spark, tables_dir, "tile_pages")))
 
 
 def _fetched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    resolved = attempts.resolve_with_fields(read_table(spark, tables_dir, "fetch_log"))
+    resolved = attempts.resolve_with_fields(read_captures(spark, tables_dir))
     ok = resolved.where((F.col("kind") == "page") & (F.col("outcome") == "ok"))
     return ok.select(F.col("ok_url").alias("url"), "status_code",
                      F.col("fields.page.store_id").alias("store_id"),

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from storetrace.operators import attempts, enrich, extract, lookups, requests
 from storetrace.operators.schema import conform_schema as conform
 from storetrace.plans.catalogs import TV_LOOKUPS_CTE
-from storetrace.plans.common import routed_ids
-from storetrace.session import run_dir
+from storetrace.plans.common import read_captures, routed_ids
+from storetrace.session import run_dir, spread_small_input
 from storetrace.sources import sinks
 from storetrace.sources.tables import read_table
 
 
 def resolved_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every captured request resolved, with the winning attempt's extracted fields."""
-    return attempts.resolve_with_fields(read_table(spark, tables_dir, "fetch_log"))
+    return attempts.resolve_with_fields(read_captures(spark, tables_dir))
 
 
 def resolve_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def enrich_store(spark: SparkSession, tables_dir: str, store: str,
     by store). Returns the snapshot read back.
     """
     out_dir = out_dir or run_dir(spark, f"enrich-{store}")
-    log = read_table(spark, tables_dir, "fetch_log").where(F.col("store") == store)
+    log = read_captures(spark, tables_dir, store)
     attempts.resolve_with_fields(log).write.mode("overwrite").parquet(f"{out_dir}/resolved")
     resolved = spark.read.parquet(f"{out_dir}/resolved")
     routes = routed_ids(spark, tables_dir).where(F.col("store") == store)
@@ -104,7 +104,7 @@ def _distinct_fetches(df: DataFrame) -> DataFrame:
 def extract_store_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three appstore meta values of every captured HTML page."""
     log = read_table(spark, tables_dir, "fetch_log")
-    pages = log.where((F.col("kind") == "page") & F.col("body").isNotNull())
+    pages = spread_small_input(log.where((F.col("kind") == "page") & F.col("body").isNotNull()))
     fields = extract.page_fields(F.col("body"))
     return _distinct_fetches(pages.select("fetch_id", *[fields[k].alias(k)
                                                         for k in extract.META_FIELDS]))
@@ -113,7 +113,7 @@ def extract_store_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_labeled_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Developer, support and privacy links of every captured HTML page."""
     log = read_table(spark, tables_dir, "fetch_log")
-    pages = log.where((F.col("kind") == "page") & F.col("body").isNotNull())
+    pages = spread_small_input(log.where((F.col("kind") == "page") & F.col("body").isNotNull()))
     fields = extract.page_fields(F.col("body"))
     return _distinct_fetches(pages.select("fetch_id", *[fields[k].alias(k)
                                                         for k in extract.LINK_FIELDS]))

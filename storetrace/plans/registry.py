@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storetrace.operators import attempts, enrich, lookups, registry, routing
-from storetrace.plans.common import routed_ids, routes_to
+from storetrace.plans.common import read_captures, routed_ids, routes_to
 from storetrace.session import run_concurrently, run_dir
 from storetrace.sources import sinks
 from storetrace.sources.tables import read_table
@@ -30,8 +30,7 @@ def prepare_run_inputs(spark: SparkSession, tables_dir: str,
     Every store branch and every micro-batch then reads these tables instead
     of rescanning the captures and catalogs, and the lineage stops there.
     """
-    log = read_table(spark, tables_dir, "fetch_log")
-    targets = {"resolved": attempts.resolve_with_fields(log)}
+    targets = {"resolved": attempts.resolve_with_fields(read_captures(spark, tables_dir))}
     for name in CATALOG_STORES:
         targets[f"keys/{name}"] = lookups.KEYS[name](read_table(spark, tables_dir, f"{name}_catalog"))
     run_concurrently(*[(lambda df=df, path=f"{out_dir}/{key}":
