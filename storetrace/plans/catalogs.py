@@ -108,7 +108,7 @@ def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
                          for c in ("row_ord", "appId", "appName", "Developer_URL")])
 
 
-# Reference SQL (DuckDB) of what each catalog job returns.
+# Expected-result SQL (DuckDB): what each catalog job returns.
 
 # A catalog text value as output: null and the 'N/A' marker become ''.
 def _na(c: str) -> str:

@@ -39,7 +39,7 @@ def routes_to(routes: DataFrame, store: str) -> DataFrame:
     return routes.where(routes["store"] == store).select("bundle_id")
 
 
-# Reference SQL fragments (DuckDB dialect) shared by the jobs' SQL statements of
+# Expected-result SQL fragments (DuckDB dialect) shared by the jobs' SQL statements of
 # what they return. They are written from the job descriptions, independently
 # of the DataFrame code, and the tests compare both over the same tables.
 

@@ -79,7 +79,7 @@ def build_lg_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           read_table(spark, tables_dir, "search_hits"))
 
 
-# Reference SQL (DuckDB) of what the listing-crawl jobs return.
+# Expected-result SQL (DuckDB): what the listing-crawl jobs return.
 
 # Per crawl in page order: pages kept before the first failed or empty page,
 # and (after page 1) while the apps seen stay under page 1's totalCount.

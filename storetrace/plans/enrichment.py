@@ -199,7 +199,7 @@ def append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(staged.drop("_week").schema).parquet(target)
 
 
-# Reference SQL (DuckDB) of what the enrichment jobs return.
+# Expected-result SQL (DuckDB): what the enrichment jobs return.
 
 def _is_object(body: str) -> str:
     return f"coalesce(CASE WHEN json_valid({body}) THEN json_type({body}) = 'OBJECT' END, false)"

@@ -128,7 +128,7 @@ def backfill_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("appstore_developer_url").alias("developer_url"))
 
 
-# Reference SQL (DuckDB) of what the matching jobs return.
+# Expected-result SQL (DuckDB): what the matching jobs return.
 
 def _domain(href: str) -> str:
     return f"split_part(regexp_replace({href}, '^https?://(www\\.)?', ''), '/', 1)"

@@ -85,7 +85,7 @@ def build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.build_requests(cached_routes(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) of what each routing job returns.
+# Expected-result SQL (DuckDB): what each routing job returns.
 
 READ_IDS_SQL = "SELECT input_row, bundle_id FROM app_ids"
 

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly what the statement returns.
+"""Every job with an expected-result SQL statement returns exactly what the statement returns.
 
 Each job runs on Spark over the test tables; the statement runs in DuckDB over
 the same Parquet files. Both the scale-0.01 tables and the small ``odd`` copy
@@ -75,7 +75,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_expected_sql(spark, folder, name):
     path, con = folder
     job, sql = CASES[name]
     assert_same(job(spark, path), con, sql)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from html_reference import LINK_LABELS, META_NAMES, read_page
+from html_tree_walk import LINK_LABELS, META_NAMES, read_page
 from storetrace.operators.extract import page_fields
 from storetrace.plans import enrichment
 

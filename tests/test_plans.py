@@ -63,3 +63,19 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(routing_ops.route_ids(routing_ops.clean_ids(ids.coalesce(1))).collect())
     many = sorted(routing_ops.route_ids(routing_ops.clean_ids(ids.repartition(13))).collect())
     assert one == many
+
+
+def test_spread_only_touches_inputs_with_few_splits(spark):
+    from storetrace.session import spread_small_input
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(10).coalesce(1)
+    assert spread_small_input(small).rdd.getNumPartitions() == cores
+    large = spark.range(1000).repartition(cores * 3)
+    assert spread_small_input(large) is large
+
+
+def test_concurrent_actions_keep_order_and_raise(spark):
+    from storetrace.session import run_concurrently
+    assert run_concurrently(lambda: spark.range(3).count(), lambda: spark.range(5).count()) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        run_concurrently(lambda: spark.range(1).count(), lambda: 1 / 0)
