@@ -8,21 +8,24 @@ it read the first time and rewrites the same version; the stream's checkpoint
 makes the job restartable after a stop. ``insert_only`` is idempotent, so the
 result equals running the same batches one after another by hand.
 
-Request resolution and catalogs do not depend on the batch: the resolved
-requests and the catalogs reduced to one row per key are computed once and
-written to the state folder, and every batch joins against those tables.
+Request resolution and catalogs do not depend on the batch: the harmonised
+store rows of every (bundle_id, store) pair the captures and catalogs can
+answer are computed once and written to the state folder, and every batch
+selects its own routed pairs from that table with one keyed join, so the work
+per batch follows the batch's size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storetrace.operators import registry, routing
 from storetrace.plans.registry import fresh_rows, prepare_run_inputs, store_results
 from storetrace.session import exists, run_concurrently
 from storetrace.sources import sinks
 from storetrace.sources.tables import SCHEMAS, read_table
-from storetrace.stores import CATALOG_STORES
+from storetrace.stores import CATALOG_STORES, FETCHED_STORES
 
 REGISTRY_SCHEMA = SCHEMAS["registry_history"]
 CACHE_SCHEMA = SCHEMAS["route_cache"]
@@ -36,20 +39,42 @@ def _version(spark: SparkSession, state_dir: str, version: int, schema,
 
 
 def fold_batch(spark: SparkSession, ids: DataFrame, cache: DataFrame, history: DataFrame,
-               resolved: DataFrame, keyed: dict[str, DataFrame], tables_dir: str,
-               batch_dir: str) -> tuple[DataFrame, DataFrame]:
+               candidates: DataFrame, batch_dir: str) -> tuple[DataFrame, DataFrame]:
     """(next route cache, next registry) after one batch of raw input rows.
 
-    The batch's routes are written to ``batch_dir`` first, so the ten store
-    branches read one small table instead of re-routing the batch each.
+    The batch's routes are written to ``batch_dir``; its fresh rows are the
+    candidate rows of exactly those (bundle_id, store) pairs, one keyed join.
     """
     routes = sinks.write_routes(spark, routing.route_with_cache(routing.clean_ids(ids), cache),
                                 f"{batch_dir}/routes")
-    results = store_results(spark, tables_dir, routes, resolved, keyed)
-    new_registry = registry.merge_registry(fresh_rows(results), history, "insert_only")
+    pairs = routes.select("bundle_id", F.col("store").alias("source_store"))
+    fresh = candidates.join(pairs, ["bundle_id", "source_store"], "left_semi")
+    new_registry = registry.merge_registry(fresh, history, "insert_only")
     return routing.upsert_route_cache(cache, routes), new_registry
 
 
+def candidate_rows(spark: SparkSession, tables_dir: str, inputs_dir: str) -> DataFrame:
+    """Harmonised store rows of every (bundle_id, store) pair a batch could route, made once.
+
+    A store's result row for an ID depends only on that ID being routed to
+    that store, so the rows of all pairs the captures and catalogs can answer
+    (requests in the resolved table, keys of the reduced catalogs) are
+    computed once per stream and written to ``inputs_dir/candidates``. Each
+    micro-batch then selects its own pairs from this table.
+    """
+    target = f"{inputs_dir}/candidates"
+    if not exists(spark, f"{target}/_SUCCESS"):
+        resolved, keyed = run_inputs(spark, tables_dir, inputs_dir)
+        key_col = {"roku": "_key", "lg": "_key", "vizio": "key"}
+        pairs = resolved.where(F.col("store").isin(*FETCHED_STORES)).select("bundle_id", "store")
+        for name in CATALOG_STORES:
+            pairs = pairs.unionByName(keyed[name].select(F.col(key_col[name]).alias("bundle_id"),
+                                                         F.lit(name).alias("store")))
+        rows = fresh_rows(store_results(spark, tables_dir, pairs.distinct(), resolved, keyed))
+        rows.write.mode("overwrite").parquet(target)
+    return spark.read.schema(REGISTRY_SCHEMA).parquet(target)
+
+
 def run_inputs(spark: SparkSession, tables_dir: str,
                inputs_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Resolved requests and reduced catalogs of this stream, prepared once and then re-read."""
@@ -69,7 +94,7 @@ def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str,
     batches of ``files_per_batch`` files, then the query stops. Calling it
     again later picks up only the files that arrived since.
     """
-    resolved, keyed = run_inputs(spark, tables_dir, f"{state_dir}/inputs")
+    candidates = candidate_rows(spark, tables_dir, f"{state_dir}/inputs")
     initial_cache = read_table(spark, tables_dir, "route_cache")
     initial_registry = read_table(spark, tables_dir, "registry_history")
 
@@ -77,8 +102,8 @@ def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str,
         cache = _version(spark, f"{state_dir}/route_cache", batch_id, CACHE_SCHEMA, initial_cache)
         history = _version(spark, f"{state_dir}/registry", batch_id, REGISTRY_SCHEMA,
                            initial_registry)
-        new_cache, new_registry = fold_batch(spark, batch, cache, history, resolved, keyed,
-                                             tables_dir, f"{state_dir}/batches/b{batch_id:06d}")
+        new_cache, new_registry = fold_batch(spark, batch, cache, history, candidates,
+                                             f"{state_dir}/batches/b{batch_id:06d}")
         run_concurrently(
             lambda: sinks.write_version(spark, new_cache, f"{state_dir}/route_cache", batch_id + 1),
             lambda: sinks.write_version(spark, new_registry, f"{state_dir}/registry", batch_id + 1))
