@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from storetrace.llm.batches import text_blocks
 
 END = "</w>"  # marks the last character of a word in the vocabulary
-PIECES_KEPT = 200_000  # encoded pieces and checked token pairs that a worker remembers
+REMEMBERED = 300_000  # pieces, words and token pairs that a worker remembers, each
+STRIDE = 64
 
 # What white space in a text is to the tokenizer. str.split() also takes \x1c to \x1f.
-_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACE = re.compile(f"[{_SPACES}]+")
 _EXTRA = re.compile("[\x1c-\x1f]")
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACES}\p{{L}}\p{{N}}]+")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -46,12 +48,14 @@ class WordEncoder:
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.words = {t: (str(i), t) for t, i in self.special.items()}
         self.names = {i: token for token, i in {**self.vocabulary, **self.special}.items()}
         self.longest = max(map(len, self.vocabulary))
-        self.letters = _byte_letters()
+        self.letters = str.maketrans({chr(b): letter for b, letter in _byte_letters().items()})
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.pairs: dict[tuple[str | None, str], bool] = {}
-        self.pieces: dict[str, tuple[str, str]] = {}
+        self.ids_of: dict[str, str] = {}
+        self.names_of: dict[str, str] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Plain BPE: merge the neighbours of lowest rank, leftmost first, until none merge."""
@@ -64,74 +68,103 @@ class WordEncoder:
 
     def follows(self, before: str | None, token: str) -> bool:
         """Whether BPE leaves ``before`` and ``token`` as they are, side by side."""
-        known = self.pairs.get((before, token))
-        if known is None:
-            if len(self.pairs) >= PIECES_KEPT:
-                self.pairs.clear()
-            text, end = (token[:-len(END)], END) if token.endswith(END) and token != END else (token, "")
-            symbols = [*(before or ""), *text[:-1], text[-1] + end]
-            known = self.merge(symbols) == ([before, token] if before else [token])
-            self.pairs[before, token] = known
+        if (before, token) in self.ranks:
+            self.pairs[before, token] = False
+            return False
+        text, end = (token[:-len(END)], END) if token.endswith(END) and token != END else (token, "")
+        known = self.merge([*(before or ""), *text[:-1], text[-1] + end]) == ([before, token] if before else [token])
+        if len(self.pairs) >= REMEMBERED:
+            self.pairs.clear()
+        self.pairs[before, token] = known
         return known
 
-    def last_token(self, tail: str, depth: int, last: list[str | None], end: str = "") -> str:
-        """The last token of the prefix of length ``depth`` that ends in ``tail``."""
-        for k in range(len(tail)):
-            token = tail[k:] + end
-            if token in self.vocabulary and self.follows(last[depth - len(tail) + k], token):
-                return token
-        raise ValueError(f"the vocabulary lacks a token for the end of {tail!r}")
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Token ids of distinct words (as byte letters), by one depth-first walk over their trie."""
+    def last_token(self, word: str, length: int, last: list[str | None], end: str = "") -> str:
+        """The last token of the first ``length`` letters of the word.
+
+        ``last`` holds what is known of its shorter prefixes, and takes what is found here.
+        """
+        vocabulary, pairs = self.vocabulary, self.pairs
+        for start in range(max(0, length - self.longest), length):
+            token = word[start:length] + end
+            if token in vocabulary:
+                before = last[start] or (self.last_token(word, start, last) if start else None)
+                fits = pairs.get((before, token))
+                if fits or fits is None and self.follows(before, token):
+                    if not end:
+                        last[length] = token
+                    return token
+        raise ValueError(f"the vocabulary lacks a token for the end of {word[:length]!r}")
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, list[str]]:
+        """Tokens of distinct words (in byte letters), by one depth-first walk over their trie.
+
+        The walk keeps the last token of each prefix on its path. Words below a node
+        use and add to the same states, and only those that some word asks for are found.
+        """
         trie: dict = {}
         for word in words:
             node = trie
             for letter in word[:-1]:
-                node = node.setdefault(letter, {})
-            node.setdefault("", []).append(word)  # words that end one letter below this node
-        found: dict[str, list[int]] = {}
-        path: list[str] = []
-        last: list[str | None] = [None]  # by depth: the last token of the path down to it
-        stack = [(trie, 0, "")]
+                child = node.get(letter)
+                if child is None:
+                    child = node[letter] = {}
+                node = child
+            node[word[-1] + END] = word  # a leaf: its symbol differs from that of the same letter inside
+        found: dict[str, list[str]] = {}
+        last: list[str | None] = []
+        stack = [(trie, 0)]
         while stack:
-            node, depth, letter = stack.pop()
-            if depth:
-                del path[depth - 1:], last[depth:]
-                path.append(letter)
-                last.append(self.last_token("".join(path[-self.longest:]), depth, last))
-            tail = "".join(path[-self.longest:])
-            for word in node.get("", ()):
-                token = self.last_token(tail + word[-1], depth + 1, last, END)
-                ids, at = [self.vocabulary[token]], depth + 1 - (len(token) - len(END))
+            node, depth = stack.pop()
+            del last[depth:]
+            last.append(None)
+            for symbol, child in node.items():
+                if type(child) is dict:
+                    stack.append((child, depth + 1))
+                    continue
+                for length in range(STRIDE, depth + 1, STRIDE):  # so that last_token() calls itself a few times at most
+                    if last[length] is None:
+                        self.last_token(child, length, last)
+                at = depth + 1
+                tokens = [self.last_token(child, at, last, END)]
+                at -= len(tokens[0]) - len(END)
                 while at:
-                    ids.append(self.vocabulary[last[at]])
+                    tokens.append(last[at])
                     at -= len(last[at])
-                found[word] = ids[::-1]
-            stack.extend((child, depth + 1, key) for key, child in node.items() if key)
+                tokens.reverse()
+                found[child] = tokens
         return found
 
-    def words_of(self, piece: str) -> list[str | int]:
-        """A piece of text without white space as words in byte letters, and special tokens as ids."""
-        out: list[str | int] = []
-        for part in self.cut.split(piece) if self.cut else [piece]:
-            if part in self.special:
-                out.append(self.special[part])
-            elif part:
-                # Letter by letter, as the tokenizer does: no special form for a sigma at the end.
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                out += ["".join(map(self.letters.__getitem__, w.encode())) for w in _WORD.findall(plain)]
-        return out
+    def words_of(self, piece: str) -> list[str]:
+        """A piece of text without white space as words in byte letters; special tokens stay whole."""
+        # Letter by letter, as the tokenizer does: no special form for a sigma at the end.
+        plain = piece.lower() if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
+        words = [plain] if plain.isalpha() else _WORD.findall(plain)
+        return words if plain.isascii() and plain.isprintable() else [w.encode().decode("latin-1").translate(self.letters) for w in words]
+
+    def parts_of(self, piece: str) -> list[str]:
+        if self.cut is None or "<" not in piece:
+            return self.words_of(piece)
+        parts = [p for p in self.cut.split(piece) if p]
+        return [w for p in parts for w in ([p] if p in self.special else self.words_of(p))]
 
     def learn(self, pieces: set[str]) -> None:
-        """Encode pieces that are not remembered: ids and token names, each joined by spaces."""
-        if len(self.pieces) > PIECES_KEPT:
-            self.pieces.clear()
-        parts = {p: self.words_of(p) for p in pieces if p not in self.pieces}
-        encoded = self.encode_words({w for words in parts.values() for w in words if isinstance(w, str)})
-        for piece, words in parts.items():
-            ids = [i for w in words for i in (encoded[w] if isinstance(w, str) else [w])]
-            self.pieces[piece] = " ".join(map(str, ids)), self.decode(ids)
+        """Encode the pieces that are not remembered: ids and token names, each joined by spaces."""
+        if len(self.ids_of) > REMEMBERED:
+            self.ids_of.clear()
+            self.names_of.clear()
+        if len(self.words) > REMEMBERED:
+            self.words = {t: (str(i), t) for t, i in self.special.items()}
+        parts = {p: self.parts_of(p) for p in pieces if p not in self.ids_of}
+        words = self.words
+        for word, tokens in self.encode_words({w for own in parts.values() for w in own if w not in words}).items():
+            ids = [self.vocabulary[t] for t in tokens]
+            words[word] = " ".join(map(str, ids)), self.decode(ids)
+        for piece, own in parts.items():
+            if len(own) == 1:
+                self.ids_of[piece], self.names_of[piece] = words[own[0]]
+            else:
+                self.ids_of[piece] = " ".join([words[w][0] for w in own])
+                self.names_of[piece] = " ".join([words[w][1] for w in own])
 
     def decode(self, ids: Iterable[int]) -> str:
         """Token names joined by spaces: what a tokenizer file without a decoder gives back."""
@@ -167,9 +200,8 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
             encoder.learn(set().union(*texts))
             ids, names = [], []
             for pieces in texts:
-                pairs = [p for p in map(encoder.pieces.__getitem__, pieces) if p[0]]
-                ids.append(" ".join([p[0] for p in pairs]))
-                names.append(" ".join([p[1] for p in pairs]))
+                ids.append(" ".join(map(encoder.ids_of.__getitem__, pieces)))
+                names.append(" ".join(map(encoder.names_of.__getitem__, pieces)))
             counts = [i.count(" ") + 1 if i else 0 for i in ids]
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids), pa.array(names)],
                                              ["doc_id", "n_tokens", "token_ids", "decoded"])
