@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # White space between words: the space and the control characters \t to \r.
 SPACES = b" \t\n\x0b\x0c\r"
@@ -37,6 +38,21 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def replace_texts(documents: DataFrame, new_texts: Callable[[pa.RecordBatch], list[str]], size: int = BLOCK_BYTES) -> DataFrame:
+    """The documents with the column text replaced, and n_chars, if there, set to the new length.
+
+    ``new_texts`` gets a block with all columns and returns a text for each of its rows.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, size=size):
+            texts = pa.array(new_texts(block), pa.string())
+            block = block.set_column(block.schema.get_field_index("text"), "text", texts)
+            at = block.schema.get_field_index("n_chars")
+            yield block if at < 0 else block.set_column(at, "n_chars", pc.utf8_length(texts).cast(block.column(at).type))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a large-string array without nulls, and the offset of each text in them."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)

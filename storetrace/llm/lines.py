@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from xxhash import xxh3_128_digest
 
-from storetrace.llm.batches import SPACES, mix, sorted_groups, text_blocks, utf8
+from storetrace.llm.batches import SPACES, mix, replace_texts, sorted_groups, text_blocks, utf8
 from storetrace.session import run_dir
 
 SHARD_LINES = 1 << 20  # about so many frequent lines in a shard: 12 MB of arrays
@@ -132,24 +132,36 @@ def _document_counts(halves: np.ndarray, folder: str, shards: int) -> np.ndarray
     return counts
 
 
-def _drop_lines(folder: str, shards: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, size=PROBED_BYTES):
-            texts = _texts(block)
-            hashes = [_line_hashes(t) for t in texts]
-            halves = np.frombuffer(b"".join([h for own in hashes for h in own]), np.int64).reshape(-1, 2)
-            frequent = iter((_document_counts(halves, folder, shards) > 0).tolist() if shards else [False] * len(halves))
-            kept, lines, dropped = [], [], []
-            for text, own in zip(texts, hashes):
-                drop = [h != b"" and next(frequent) for h in own]
-                lines.append(len(own))
-                dropped.append(sum(drop))
-                kept.append(b"\n".join([x for x, d in zip(text.split(b"\n"), drop) if not d]) if dropped[-1] else text)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64()),
-                 pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_lines", "n_dropped", "text"])
+def _kept_lines(block: pa.RecordBatch, folder: str, shards: int) -> tuple[list[int], list[int], list[str]]:
+    """Number of lines, number of dropped ones and remaining text of each text of the block."""
+    texts = _texts(block)
+    hashes = [_line_hashes(t) for t in texts]
+    halves = np.frombuffer(b"".join([h for own in hashes for h in own]), np.int64).reshape(-1, 2)
+    frequent = iter((_document_counts(halves, folder, shards) > 0).tolist() if shards else [False] * len(halves))
+    lines, dropped, kept = [], [], []
+    for text, own in zip(texts, hashes):
+        drop = [h != b"" and next(frequent) for h in own]
+        lines.append(len(own))
+        dropped.append(sum(drop))
+        kept.append((b"\n".join([x for x, d in zip(text.split(b"\n"), drop) if not d]) if dropped[-1] else text).decode())
+    return lines, dropped, kept
+
 
-    return run
+def index_shared_lines(documents: DataFrame, min_documents: int) -> tuple[str, int]:
+    """Write the index of lines in at least ``min_documents`` documents: its folder and number of shards."""
+    spark = documents.sparkSession
+    base = run_dir(spark, "lines")
+    (documents.select(F.col("text").cast("string").alias("text")).mapInArrow(_count_lines, "line long, print long, n long")
+     .groupBy("line", "print").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).write.parquet(f"{base}/frequent"))
+    frequent = spark.read.parquet(f"{base}/frequent")
+    shards = -(-frequent.count() // SHARD_LINES)
+    if shards:
+        # The same remainder as of the unsigned hash in numpy.
+        shard = F.expr(f"cast(pmod(pmod(line, {shards}) + if(line < 0, {2**64 % shards}, 0), {shards}) as int)")
+        (frequent.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard")
+         .mapInArrow(_index_shards, "shard int, sizes array<long>, levels array<binary>, prints binary, counts binary")
+         .write.partitionBy("shard").parquet(f"{base}/index"))
+    return f"{base}/index", shards
 
 
 def drop_shared_lines(documents: DataFrame, min_documents: int = 10) -> DataFrame:
@@ -163,20 +175,23 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 10) -> DataFram
     and text, the other lines joined by line feeds. A null or empty text is one
     empty line and becomes an empty text, as does one that loses all its lines.
     """
-    spark = documents.sparkSession
-    base = run_dir(spark, "lines")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    (texts.select("text").mapInArrow(_count_lines, "line long, print long, n long").groupBy("line", "print")
-     .agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).write.parquet(f"{base}/frequent"))
-    frequent = spark.read.parquet(f"{base}/frequent")
-    shards = -(-frequent.count() // SHARD_LINES)
-    if shards:
-        # The same remainder as of the unsigned hash in numpy.
-        shard = F.expr(f"cast(pmod(pmod(line, {shards}) + if(line < 0, {2**64 % shards}, 0), {shards}) as int)")
-        (frequent.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard")
-         .mapInArrow(_index_shards, "shard int, sizes array<long>, levels array<binary>, prints binary, counts binary")
-         .write.partitionBy("shard").parquet(f"{base}/index"))
-    return texts.mapInArrow(_drop_lines(f"{base}/index", shards), "doc_id long, n_lines long, n_dropped long, text string")
+    folder, shards = index_shared_lines(documents, min_documents)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, size=PROBED_BYTES):
+            lines, dropped, kept = _kept_lines(block, folder, shards)
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id"), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept, pa.string())],
+                ["doc_id", "n_lines", "n_dropped", "text"])
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+        run, "doc_id long, n_lines long, n_dropped long, text string")
+
+
+def without_shared_lines(documents: DataFrame, min_documents: int = 10) -> DataFrame:
+    """The documents, all columns kept, with the shared lines taken out of their text."""
+    folder, shards = index_shared_lines(documents, min_documents)
+    return replace_texts(documents, lambda block: _kept_lines(block, folder, shards)[2], size=PROBED_BYTES)
 
 
 def line_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

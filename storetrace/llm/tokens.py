@@ -9,6 +9,7 @@ token of a node is found once for all of them.
 from __future__ import annotations
 
 import json
+import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -31,7 +32,7 @@ _EXTRA = re.compile("[\x1c-\x1f]")
 _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACES}\p{{L}}\p{{N}}]+")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(printable)]
@@ -51,7 +52,7 @@ class WordEncoder:
         self.words = {t: (str(i), t) for t, i in self.special.items()}
         self.names = {i: token for token, i in {**self.vocabulary, **self.special}.items()}
         self.longest = max(map(len, self.vocabulary))
-        self.letters = str.maketrans({chr(b): letter for b, letter in _byte_letters().items()})
+        self.letters = str.maketrans({chr(b): letter for b, letter in byte_letters().items()})
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.pairs: dict[tuple[str | None, str], bool] = {}
         self.ids_of: dict[str, str] = {}
@@ -215,8 +216,6 @@ def encoded_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str |
 
     The tokenizer file defaults to word_bpe_49k.json in the folder TOKENIZER_DIR names.
     """
-    import os
-
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoded = encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), path)
     return encoded.select("doc_id", "n_tokens", F.sha2(F.col("token_ids").cast("binary"), 256).alias("ids_sha256"),
