@@ -24,7 +24,7 @@ MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_capitals"]
 # Transformed statistics: word length, and shares on a log scale whose small values hardly differ.
 FEATURES = ["ln(word_chars / n_words)", "ln(0.05 + n_marks / word_chars)", "ln(0.05 + n_capitals / word_chars)",
-            "ln(0.1 + n_repeat_words / n_words)", "ln(0.2 + n_dup_lines / n_lines)"]
+            "ln(1 + n_repeat_words / n_words)", "ln(1 + n_dup_lines / n_lines)"]
 CORE = 0.75  # share of a group that its estimate rests on
 # The core's covariance is this much smaller than that of all normal data in five dimensions.
 CONSISTENCY = 1.41
@@ -121,7 +121,7 @@ def fit_groups(points: DataFrame, base: str) -> DataFrame:
     return model
 
 
-def judge_documents(documents: DataFrame, max_distance: float = 12.0) -> DataFrame:
+def judge_documents(documents: DataFrame, max_distance: float = 5.5) -> DataFrame:
     """Text statistics and a verdict for every document.
 
     ``documents`` needs doc_id (integer), text, lang and source; other columns
