@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from storetrace.llm.batches import text_blocks
 
 END = "</w>"  # marks the last character of a word in the vocabulary
-REMEMBERED = 300_000  # pieces, words and token pairs that a worker remembers, each
+REMEMBERED = 300_000  # pieces of text that a worker remembers, half as many as words and as token pairs
 STRIDE = 64
 
 # What white space in a text is to the tokenizer. str.split() also takes \x1c to \x1f.
@@ -74,7 +74,7 @@ class WordEncoder:
             return False
         text, end = (token[:-len(END)], END) if token.endswith(END) and token != END else (token, "")
         known = self.merge([*(before or ""), *text[:-1], text[-1] + end]) == ([before, token] if before else [token])
-        if len(self.pairs) >= REMEMBERED:
+        if len(self.pairs) >= 2 * REMEMBERED:
             self.pairs.clear()
         self.pairs[before, token] = known
         return known
@@ -153,7 +153,7 @@ class WordEncoder:
         if len(self.ids_of) > REMEMBERED:
             self.ids_of.clear()
             self.names_of.clear()
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > 2 * REMEMBERED:
             self.words = {t: (str(i), t) for t, i in self.special.items()}
         parts = {p: self.parts_of(p) for p in pieces if p not in self.ids_of}
         words = self.words
