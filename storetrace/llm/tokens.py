@@ -23,7 +23,7 @@ from storetrace.llm.batches import text_blocks
 
 END = "</w>"  # marks the last character of a word in the vocabulary
 REMEMBERED = 300_000  # pieces of text that a worker remembers, half as many as words and as token pairs
-STRIDE = 64
+LONG_WORD = 64  # letters; the states of all prefixes of longer words are found in order
 
 # What white space in a text is to the tokenizer. str.split() also takes \x1c to \x1f.
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -122,7 +122,7 @@ class WordEncoder:
                 if type(child) is dict:
                     stack.append((child, depth + 1))
                     continue
-                for length in range(STRIDE, depth + 1, STRIDE):  # so that last_token() calls itself a few times at most
+                for length in range(1, depth + 1 if depth > LONG_WORD else 0):  # so that last_token() seldom calls itself
                     if last[length] is None:
                         self.last_token(child, length, last)
                 at = depth + 1
