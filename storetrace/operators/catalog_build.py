@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetrace.functions.text import normalize_name, url_slug
@@ -48,19 +48,26 @@ def build_roku_catalog(docs: DataFrame, pages: DataFrame, hits: DataFrame) -> Da
     return matching.backfill_urls(catalog, picks).select(*ROKU_COLUMNS)
 
 
+def _match_key(name: str) -> Column:
+    """Normalised name, or the text itself behind a sign that no normalised name has."""
+    plain = normalize_name(name)
+    return F.when(plain != "", plain).when(F.col(name) != "", F.concat(F.lit("="), F.col(name)))
+
+
 def build_lg_catalog(pages: DataFrame, hits: DataFrame) -> DataFrame:
     """Flat listing catalog from paged captures, developer URLs picked by name containment.
 
     Names are matched to search-hit names in normalised form (lower-case ASCII
     letters and digits), so ``Ocean Arcade Jolly`` meets the slug
     ``ocean-arcade-jolly``; when several hit names share a normalised form the
-    first name's pick is used.
+    first name's pick is used. Names that leave nothing in that form, such as
+    those in other scripts, are matched by their exact text.
     """
     kept = listings.page_cutoff(pages)
     apps = listings.flatten_apps(listings.explode_catalog_pages(pages, kept))
     picks = matching.pick_by_containment(hits)
     by_norm = (picks.where(F.col("href").isNotNull())
-               .groupBy(normalize_name("app_name").alias("_norm"))
+               .groupBy(_match_key("app_name").alias("_norm"))
                .agg(F.min_by("href", "app_name").alias("Developer_URL")))
-    joined = apps.join(by_norm, normalize_name("appName") == F.col("_norm"), "left")
+    joined = apps.join(by_norm, _match_key("appName") == F.col("_norm"), "left")
     return joined.select("crawl_id", "page", "pos", *listings.LG_FIELDS, "Developer_URL")

@@ -43,10 +43,12 @@ def lookup_fields(body: Column) -> Column:
     """
     v = F.try_parse_json(body)
     first = "$.results[0]"
+    # Read as strings, numbers keep the form they are written in: 4.0 stays 4.0.
+    texts = F.from_json(body, f"results array<struct<{', '.join(f'{c}: string' for c in LOOKUP_FIELDS)}>>")
     return F.struct(
         v.isNotNull().alias("is_json"),
         (v.isNotNull() & F.try_variant_get(v, first, "variant").isNotNull()).alias("found"),
-        *[F.try_variant_get(v, f"{first}.{name}", "string").alias(name) for name in LOOKUP_FIELDS])
+        *[F.when(v.isNotNull(), F.get(texts["results"], 0)[name]).alias(name) for name in LOOKUP_FIELDS])
 
 
 def seller_fields(body: Column) -> Column:

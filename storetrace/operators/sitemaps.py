@@ -15,9 +15,14 @@ SITEMAP_SCHEMA = f"url array<{ENTRY}>, sitemap array<{ENTRY}>"
 ENTRY_FIELDS = ["loc", "lastmod", "changefreq", "priority"]
 
 
+# A whole document: the element that opens first closes last, with only comments around it.
+_DOCUMENT = (r"(?s)^\x{feff}?(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*+>)*+<([\w.-]+)\b.*</\1\s*>"
+             r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z")
+
+
 def _parsed(body):
     unprefixed = F.regexp_replace(body, r"<(/?)[A-Za-z_][\w.-]*:", "<$1")
-    return F.from_xml(unprefixed, SITEMAP_SCHEMA, {"ignoreSurroundingSpaces": "false",
+    return F.from_xml(F.when(unprefixed.rlike(_DOCUMENT), unprefixed), SITEMAP_SCHEMA, {"ignoreSurroundingSpaces": "false",
                                                    "mode": "PERMISSIVE"})
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storetrace.operators import routing
 from storetrace.sources.ids import read_ids
-from storetrace.session import spread_small_input
 from storetrace.sources.tables import read_table
 
 
@@ -27,11 +26,11 @@ def cached_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_captures(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """The captured store responses (optionally one store's), spread for page parsing."""
+    """The captured store responses (optionally one store's)."""
     log = read_table(spark, tables_dir, "fetch_log")
     if store is not None:
         log = log.where(log["store"] == store)
-    return spread_small_input(log)
+    return log
 
 
 def routes_to(routes: DataFrame, store: str) -> DataFrame:

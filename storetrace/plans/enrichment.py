@@ -9,7 +9,7 @@ from storetrace.operators import attempts, enrich, extract, lookups, requests
 from storetrace.operators.schema import conform_schema as conform
 from storetrace.plans.catalogs import TV_LOOKUPS_CTE
 from storetrace.plans.common import read_captures, routed_ids
-from storetrace.session import run_dir, spread_small_input
+from storetrace.session import run_dir
 from storetrace.sources import sinks
 from storetrace.sources.tables import read_table
 
@@ -104,7 +104,7 @@ def _distinct_fetches(df: DataFrame) -> DataFrame:
 def extract_store_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three appstore meta values of every captured HTML page."""
     log = read_table(spark, tables_dir, "fetch_log")
-    pages = spread_small_input(log.where((F.col("kind") == "page") & F.col("body").isNotNull()))
+    pages = log.where((F.col("kind") == "page") & F.col("body").isNotNull())
     fields = extract.page_fields(F.col("body"))
     return _distinct_fetches(pages.select("fetch_id", *[fields[k].alias(k)
                                                         for k in extract.META_FIELDS]))
@@ -113,7 +113,7 @@ def extract_store_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_labeled_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Developer, support and privacy links of every captured HTML page."""
     log = read_table(spark, tables_dir, "fetch_log")
-    pages = spread_small_input(log.where((F.col("kind") == "page") & F.col("body").isNotNull()))
+    pages = log.where((F.col("kind") == "page") & F.col("body").isNotNull())
     fields = extract.page_fields(F.col("body"))
     return _distinct_fetches(pages.select("fetch_id", *[fields[k].alias(k)
                                                         for k in extract.LINK_FIELDS]))
@@ -143,9 +143,9 @@ def extract_seller_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_apple_page_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second-stage apple store page requests, one per found lookup."""
-    resolved = resolved_requests(spark, tables_dir)
-    found = resolved.where((F.col("store") == "apple") & (F.col("kind") == "lookup")
-                           & (F.col("outcome") == "ok") & F.col("fields.lookup.found"))
+    lookups_only = read_captures(spark, tables_dir, "apple").where(F.col("kind") == "lookup")
+    found = attempts.resolve_with_fields(lookups_only).where(
+        (F.col("outcome") == "ok") & F.col("fields.lookup.found"))
     return requests.build_apple_page_requests(
         found.select("bundle_id", F.col("fields.lookup.trackId").alias("trackId")))
 
@@ -162,8 +162,8 @@ def failure_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed or missed IDs across all stores, with the reason (not yet written)."""
     routes = routed_ids(spark, tables_dir)
     cats = {name: read_table(spark, tables_dir, f"{name}_catalog") for name in lookups.LOOKUPS}
-    return enrich.store_failures(enrich.fetch_failures(resolved_requests(spark, tables_dir), routes),
-                                 lookups.catalog_misses(routes, cats))
+    misses = lookups.catalog_misses(routes, cats).withColumn("reason", F.lit("not found in catalog"))
+    return enrich.store_failures(enrich.fetch_failures(resolved_requests(spark, tables_dir), routes), misses)
 
 
 def write_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     routes = routed_ids(spark, tables_dir)
     rows = enrich.enrich_page_store(
-        resolved_requests(spark, tables_dir),
+        attempts.resolve_with_fields(read_captures(spark, tables_dir, "android")),
         routes.where(F.col("store") == "android").select("bundle_id"), "android",
         keep=[F.date_trunc("week", "ok_fetched_at").alias("_week")])
     base = run_dir(spark, "android-batches")

@@ -97,7 +97,8 @@ def pick_by_containment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored_picks(hits: DataFrame) -> DataFrame:
     """Per app name, the best accepted candidate, else the first allowed hit."""
     accepted = matching.accept_candidates(matching.score_candidates(matching.candidate_hits(hits)))
-    return matching.pick_by_score(accepted, matching.pick_first_allowed(hits))
+    names = hits.select("app_name").distinct()
+    return matching.pick_by_score(accepted, names.join(matching.pick_first_allowed(hits), "app_name", "left"))
 
 
 def pick_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every job relies on. AQE re-plans joins at run time (a side whose
 # measured size is under the broadcast threshold is broadcast, the rest stay
@@ -62,11 +62,6 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/storetrace/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local listings can use the path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the cluster file system (via Hadoop)."""
     jvm = spark.sparkContext._jvm
@@ -85,19 +80,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input over every core before CPU-heavy per-row work, when it is small.
-
-    A small table may come as one Parquet row group, which Spark reads as a
-    single task however many cores there are; HTML and JSON extraction would
-    then run on one core. Only when the scan has fewer partitions than the
-    cluster has cores is it redistributed (a round-robin shuffle of a small
-    input); a large input already has many splits and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def run_concurrently(*actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 
@@ -114,4 +96,4 @@ def run_concurrently(*actions: Callable[[], object]) -> list:
 
 
 __all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "run_dir", "exists", "list_dirs",
-           "local_path", "spread_small_input", "run_concurrently"]
+           "run_concurrently"]

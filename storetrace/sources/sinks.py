@@ -24,8 +24,11 @@ _VERSION = re.compile(r"^v(\d{6})$")
 
 
 def write_routes(spark: SparkSession, routes: DataFrame, path: str) -> DataFrame:
-    """Replace the routes table at ``path``, one partition folder per store; return it read back."""
-    (routes.select("bundle_id", "store").repartition("store")
+    """Replace the routes table at ``path``, one partition folder per store; return it read back.
+
+    Rows are gathered by store, and a store with many rows is dealt to several tasks.
+    """
+    (routes.select("bundle_id", "store").hint("rebalance", "store")
      .write.mode("overwrite").partitionBy("store").parquet(path))
     return read_routes(spark, path)
 
@@ -83,14 +86,15 @@ def append_batches(spark: SparkSession, df: DataFrame, path: str) -> None:
 def write_failures(spark: SparkSession, failures: DataFrame, path: str) -> DataFrame:
     """Replace the failure table, partitioned by store; return it read back."""
     schema = failures.schema
-    failures.repartition("store").write.mode("overwrite").partitionBy("store").parquet(path)
+    failures.hint("rebalance", "store").write.mode("overwrite").partitionBy("store").parquet(path)
     return spark.read.schema(schema).parquet(path).select(*failures.columns)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header; quotes are doubled so values round-trip."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"')
-     .option("escape", '"').csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

@@ -8,15 +8,16 @@ it read the first time and rewrites the same version; the stream's checkpoint
 makes the job restartable after a stop. ``insert_only`` is idempotent, so the
 result equals running the same batches one after another by hand.
 
-Request resolution and catalogs do not depend on the batch: the harmonised
-store rows of every (bundle_id, store) pair the captures and catalogs can
-answer are computed once and written to the state folder, and every batch
-selects its own routed pairs from that table with one keyed join, so the work
-per batch follows the batch's size.
+Each run reads the captures and catalogs anew. The harmonised store rows of
+every (bundle_id, store) pair that they can answer are computed once a run, and
+a batch selects the pairs routed so far with one keyed join: an ID whose answer
+was captured after its own week enters with the next batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,15 +40,17 @@ def _version(spark: SparkSession, state_dir: str, version: int, schema,
 
 
 def fold_batch(spark: SparkSession, ids: DataFrame, cache: DataFrame, history: DataFrame,
-               candidates: DataFrame, batch_dir: str) -> tuple[DataFrame, DataFrame]:
+               candidates: DataFrame, batches_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """(next route cache, next registry) after one batch of raw input rows.
 
-    The batch's routes are written to ``batch_dir``; its fresh rows are the
-    candidate rows of exactly those (bundle_id, store) pairs, one keyed join.
+    The batch's routes are written below ``batches_dir``; the fresh rows are the
+    candidate rows of the (bundle_id, store) pairs of all batches, one keyed join.
     """
     routes = sinks.write_routes(spark, routing.route_with_cache(routing.clean_ids(ids), cache),
-                                f"{batch_dir}/routes")
-    pairs = routes.select("bundle_id", F.col("store").alias("source_store"))
+                                f"{batches_dir}/batch={batch_id}")
+    # Pairs of earlier batches too, so that those without an answer so far can still get one.
+    routed = spark.read.schema("bundle_id string, batch int, store string").parquet(batches_dir)
+    pairs = routed.select("bundle_id", F.col("store").alias("source_store")).distinct()
     fresh = candidates.join(pairs, ["bundle_id", "source_store"], "left_semi")
     new_registry = registry.merge_registry(fresh, history, "insert_only")
     return routing.upsert_route_cache(cache, routes), new_registry
@@ -94,7 +97,8 @@ def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str,
     batches of ``files_per_batch`` files, then the query stops. Calling it
     again later picks up only the files that arrived since.
     """
-    candidates = candidate_rows(spark, tables_dir, f"{state_dir}/inputs")
+    # Captures and catalogs as they are now: answers may have come since the last run.
+    candidates = candidate_rows(spark, tables_dir, f"{state_dir}/inputs/{uuid.uuid4().hex[:12]}")
     initial_cache = read_table(spark, tables_dir, "route_cache")
     initial_registry = read_table(spark, tables_dir, "registry_history")
 
@@ -103,7 +107,7 @@ def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str,
         history = _version(spark, f"{state_dir}/registry", batch_id, REGISTRY_SCHEMA,
                            initial_registry)
         new_cache, new_registry = fold_batch(spark, batch, cache, history, candidates,
-                                             f"{state_dir}/batches/b{batch_id:06d}")
+                                             f"{state_dir}/batches", batch_id)
         run_concurrently(
             lambda: sinks.write_version(spark, new_cache, f"{state_dir}/route_cache", batch_id + 1),
             lambda: sinks.write_version(spark, new_registry, f"{state_dir}/registry", batch_id + 1))

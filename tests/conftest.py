@@ -1,30 +1,15 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The folder holding the scale folders (sf0.001, sf0.01, sf0.1) and ``odd`` is
-taken from the ``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import math
-import os
 import sys
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-INPUT_TABLES = ["app_ids", "route_cache", "fetch_log", "roku_catalog", "lg_catalog",
-                "vizio_catalog", "sitemap_docs", "lg_pages", "tile_pages", "search_hits",
-                "registry_history"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -37,49 +22,3 @@ def spark(tmp_path_factory):
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per input table of ``folder``."""
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for t in INPUT_TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
-        if isinstance(v, list) and v and isinstance(v[0], tuple) and len(v[0]) == 2:
-            return tuple(sorted((k, _norm(x)) for k, x in v))
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item())
-    return v
-
-
-def spark_rows(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    rel = con.sql(sql)
-    return rel.columns, sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=repr)
-
-
-def assert_same(df, con, sql: str) -> None:
-    """The Spark result equals the SQL result as a multiset of rows, with the same columns."""
-    cols, expected = duck_rows(con, sql)
-    assert df.columns == cols
-    got = spark_rows(df)
-    if got != expected:
-        missing = [r for r in expected if r not in got][:5]
-        extra = [r for r in got if r not in expected][:5]
-        raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; "
-                             f"missing {missing}; unexpected {extra}")

@@ -13,7 +13,7 @@ from difflib import SequenceMatcher
 import duckdb
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from storetrace.plans import crawl, matching
 
 BLOCKED = ("encyclo.example.org", "channels.tvstore.example")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, data_dir, duck_for
+from table_checks import assert_same, data_dir, duck_for
 from storetrace.plans import catalogs, crawl, enrichment, matching, routing
 
 CASES = {

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from html_tree_walk import LINK_LABELS, META_NAMES, read_page
 from storetrace.operators.extract import page_fields
 from storetrace.plans import enrichment

@@ -7,7 +7,7 @@ import inspect
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from storetrace.operators import routing as routing_ops
 from storetrace.plans import catalogs, crawl, enrichment, matching, registry, routing
 
@@ -65,13 +65,9 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert one == many
 
 
-def test_spread_only_touches_inputs_with_few_splits(spark):
-    from storetrace.session import spread_small_input
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    assert spread_small_input(small).rdd.getNumPartitions() == cores
-    large = spark.range(1000).repartition(cores * 3)
-    assert spread_small_input(large) is large
+def test_page_requests_read_one_store_only(spark, capsys):
+    enrichment.build_apple_page_requests(spark, data_dir("odd")).explain("formatted")
+    assert "EqualTo(store,apple)" in capsys.readouterr().out
 
 
 def test_concurrent_actions_keep_order_and_raise(spark):
