@@ -8,6 +8,7 @@ token of a node is found once for all of them.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from storetrace.llm.batches import text_blocks
 
 END = "</w>"  # marks the last character of a word in the vocabulary
-REMEMBERED = 300_000  # pieces of text that a worker remembers, half as many as words and as token pairs
+REMEMBERED = 600_000  # pieces of text, words and token pairs that a worker remembers, of each so many
 LONG_WORD = 64  # letters; the states of all prefixes of longer words are found in order
 
 # What white space in a text is to the tokenizer. str.split() also takes \x1c to \x1f.
@@ -55,8 +56,7 @@ class WordEncoder:
         self.letters = str.maketrans({chr(b): letter for b, letter in byte_letters().items()})
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.pairs: dict[tuple[str | None, str], bool] = {}
-        self.ids_of: dict[str, str] = {}
-        self.names_of: dict[str, str] = {}
+        self.pieces: dict[str, tuple[str, str]] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Plain BPE: merge the neighbours of lowest rank, leftmost first, until none merge."""
@@ -74,7 +74,7 @@ class WordEncoder:
             return False
         text, end = (token[:-len(END)], END) if token.endswith(END) and token != END else (token, "")
         known = self.merge([*(before or ""), *text[:-1], text[-1] + end]) == ([before, token] if before else [token])
-        if len(self.pairs) >= 2 * REMEMBERED:
+        if len(self.pairs) >= REMEMBERED:
             self.pairs.clear()
         self.pairs[before, token] = known
         return known
@@ -150,22 +150,21 @@ class WordEncoder:
 
     def learn(self, pieces: set[str]) -> None:
         """Encode the pieces that are not remembered: ids and token names, each joined by spaces."""
-        if len(self.ids_of) > REMEMBERED:
-            self.ids_of.clear()
-            self.names_of.clear()
-        if len(self.words) > 2 * REMEMBERED:
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        if len(self.words) > REMEMBERED:
             self.words = {t: (str(i), t) for t, i in self.special.items()}
-        parts = {p: self.parts_of(p) for p in pieces if p not in self.ids_of}
+        parts = {p: self.parts_of(p) for p in pieces.difference(self.pieces)}
         words = self.words
         for word, tokens in self.encode_words({w for own in parts.values() for w in own if w not in words}).items():
             ids = [self.vocabulary[t] for t in tokens]
             words[word] = " ".join(map(str, ids)), self.decode(ids)
         for piece, own in parts.items():
             if len(own) == 1:
-                self.ids_of[piece], self.names_of[piece] = words[own[0]]
+                self.pieces[piece] = words[own[0]]
             else:
-                self.ids_of[piece] = " ".join([words[w][0] for w in own])
-                self.names_of[piece] = " ".join([words[w][1] for w in own])
+                known = [words[w] for w in own]
+                self.pieces[piece] = " ".join([ids for ids, _ in known]), " ".join([names for _, names in known])
 
     def decode(self, ids: Iterable[int]) -> str:
         """Token names joined by spaces: what a tokenizer file without a decoder gives back."""
@@ -198,11 +197,16 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         encoder = word_encoder(tokenizer_file)
         for block in text_blocks(batches):
             texts = [split_pieces(t) for t in block.column("text").to_pylist()]
-            encoder.learn(set().union(*texts))
+            gc.disable()  # a trie makes millions of small objects and no cycles
+            try:
+                encoder.learn(set().union(*texts))
+            finally:
+                gc.enable()
             ids, names = [], []
             for pieces in texts:
-                ids.append(" ".join(map(encoder.ids_of.__getitem__, pieces)))
-                names.append(" ".join(map(encoder.names_of.__getitem__, pieces)))
+                known = [encoder.pieces[p] for p in pieces]
+                ids.append(" ".join([i for i, _ in known]))
+                names.append(" ".join([n for _, n in known]))
             counts = [i.count(" ") + 1 if i else 0 for i in ids]
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids), pa.array(names)],
                                              ["doc_id", "n_tokens", "token_ids", "decoded"])
