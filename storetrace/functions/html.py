@@ -11,9 +11,11 @@ expressions scan each page inside the JVM:
    attribute order do not matter and a ``>`` inside a quoted value does not end
    the tag. Attributes are walked from the start of the tag, so text such as
    ``name=`` inside another attribute's value is never mistaken for one.
-3. Attribute values and anchor text are entity-decoded with the HTML 4 table
-   of Apache Commons Text, which ships on Spark's classpath, called through
-   ``reflect``.
+3. An anchor's label is its first direct text: its tags and texts are walked in
+   order with a count of the elements that are open.
+4. Attribute values and anchor text are entity-decoded. Names that only HTML 5
+   knows become numeric references first; Apache Commons Text, which ships on
+   Spark's classpath and is called through ``reflect``, decodes the rest.
 
 Quantifiers are possessive, so an unbalanced quote costs a linear scan, not
 backtracking.
@@ -21,6 +23,9 @@ backtracking.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5, name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,20 +37,24 @@ _INERT = (r"(?is)<!--.*?(?:-->|\z)"
           r"|<script\b" + _ATTRS + r">.*?(?:</script\s*>|\z)"
           r"|<style\b" + _ATTRS + r">.*?(?:</style\s*>|\z)")
 _META = r"(?i)<meta\b" + _ATTRS + r">"
-# Void elements may come before an anchor's first text without a closing tag.
-_VOID = r"(?:area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr)"
-# An anchor start tag (group 1: its attributes), then leading child elements
-# that hold no further markup (group 2; group 3 is a child's tag name), then
-# the anchor's first direct text node (group 4).
-_ANCHOR = (r"(?is)<a\b(" + _ATTRS + r")>"
-           r"((?:<" + _VOID + r"\b" + _ATTRS + r">"
-           r"|<([a-z][a-z0-9]*)\b" + _ATTRS + r">[^<]*</\3\s*>)*)([^<]*)")
+# An anchor start tag (group 1: its attributes) and all up to its end tag or the next anchor (group 2).
+_ANCHOR = r"(?is)<a\b(" + _ATTRS + r")>((?:[^<]++|<(?!/?a[\s/>]))*+)"
+# The pieces of an anchor's content: tags, texts, and stray signs.
+_PIECES = r"(?s)</?[a-zA-Z]" + _ATTRS + r">|[^<]++|<"
+# Elements without an end tag, which hold no text.
+_VOID = r"(?i)^<(?:area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr)\b|/>$"
+
+# HTML 5 references that HTML 4 lacks, as numeric references.
+_NEWER = json.dumps({name: "".join(f"&#{ord(c)};" for c in text) for name, text in html5.items()
+                     if name.endswith(";") and name[:-1] not in name2codepoint})
+_NAMED = r"&(?!(?:amp|lt|gt|quot);)[a-zA-Z][a-zA-Z0-9]*;"
 
 
 def _skip_to(name: str) -> str:
     """Pattern from a tag's start over every attribute that is not ``name``."""
-    other = r"(?!" + name + r"(?:[\s=/>]|\z))[^\s=>/\"']++(?:\s*=\s*" + _VALUE + r")?"
-    return r"(?is)^(?:<[a-z][a-z0-9]*)?(?:\s+" + other + r")*+\s+" + name
+    end = r"(?=[\s=/>]|\z)"
+    other = r"(?!" + name + end + r")[^\s=>/\"']++(?:\s*=\s*" + _VALUE + r")?+"
+    return r"(?is)^(?:<[a-z][a-z0-9]*+)?+(?:[\s/]*+" + other + r")*+[\s/]*+" + name + end
 
 
 def html_unescape(c: Column) -> Column:
@@ -55,7 +64,15 @@ def html_unescape(c: Column) -> Column:
     linear when used inside higher-order functions (which get no
     common-subexpression reuse).
     """
-    text = F.replace(F.coalesce(c, F.lit("")), F.lit("&apos;"), F.lit("'"))
+    newer = F.from_json(F.lit(_NEWER), "map<string,string>")
+
+    def numeric(part: Column) -> Column:
+        named = F.regexp_extract(part, "^&([a-zA-Z0-9]+;)", 1)
+        known = F.when(F.length(named) > 0, F.try_element_at(newer, named))
+        return F.coalesce(F.concat(known, F.regexp_replace(part, "^&[a-zA-Z0-9]+;", "")), part)
+
+    parts = F.split(F.coalesce(c, F.lit("")), f"(?={_NAMED})")
+    text = F.array_join(F.transform(parts, numeric), "")
     return F.call_function("reflect", F.lit("org.apache.commons.text.StringEscapeUtils"),
                            F.lit("unescapeHtml4"), text)
 
@@ -78,25 +95,38 @@ def meta_tags(clean_body: Column) -> Column:
 
 
 def meta_content(tags: Column, name: str) -> Column:
-    """``content`` of the first meta tag whose ``name`` equals ``name``; '' when absent."""
-    hits = F.filter(tags, lambda t: attr_value(t, "name") == F.lit(name))
+    """``content`` of the first meta tag with such an attribute whose ``name`` equals ``name``; '' when absent."""
+    hits = F.filter(tags, lambda t: (attr_value(t, "name") == F.lit(name)) & t.rlike(_skip_to("content")))
     return F.coalesce(attr_value(F.get(hits, 0), "content"), F.lit(""))
 
 
 def anchors(clean_body: Column) -> Column:
-    """Array of anchor prefixes (start tag, leading children, first direct text)."""
+    """Array of the anchors of a page, each with its start tag and content."""
     return F.regexp_extract_all(clean_body, F.lit(_ANCHOR), 0)
 
 
+def _first_text(content: Column) -> Column:
+    """The first text of an anchor's content that lies in no nested element; '' when none."""
+    def step(state: Column, piece: Column) -> Column:
+        tag = piece.rlike("^</?[a-zA-Z]")
+        depth = (F.when(~tag | piece.rlike(_VOID), state["depth"])
+                 .when(piece.startswith("</"), F.greatest(state["depth"] - 1, F.lit(0)))
+                 .otherwise(state["depth"] + 1))
+        text = F.coalesce(state["text"], F.when(~tag & (state["depth"] == 0), piece))
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("text"))
+    walked = F.aggregate(F.regexp_extract_all(content, F.lit(_PIECES), 0), start, step, lambda s: s["text"])
+    return F.when(F.instr(content, "<") == 0, content).otherwise(walked)
+
+
 def labeled_href(anchor_list: Column, label: str) -> Column:
     """``href`` of the first anchor whose first direct text contains ``label``; '' when none.
 
     The label test is case-sensitive and looks only at the anchor's own first
     text node: a label nested in a ``<span>`` does not count.
     """
-    def first_text(a: Column) -> Column:
-        return html_unescape(F.regexp_extract(a, _ANCHOR, 4))
-
-    hits = F.filter(anchor_list, lambda a: F.instr(first_text(a), label) > 0)
+    hits = F.filter(anchor_list, lambda a: F.instr(
+        html_unescape(_first_text(F.regexp_extract(a, _ANCHOR, 2))), label) > 0)
     tag = F.regexp_extract(F.get(hits, 0), _ANCHOR, 1)
     return F.coalesce(attr_value(F.concat(F.lit(" "), tag), "href"), F.lit(""))

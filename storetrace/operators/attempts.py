@@ -12,6 +12,8 @@ insensitive to re-loaded copies of an attempt (same ``fetch_id``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,6 @@ from storetrace.stores import STORES
 
 KEYS = ["store", "bundle_id", "kind"]
 
-# Stores whose empty or missing body still counts as a successful fetch.
-EMPTY_BODY_OK = ("amazon", "microsoft", "samsung", "zeasn", "apple")
-
 
 def retry_limit(store: Column) -> Column:
     """The fetcher's attempt limit per store (3, but 1 for apple)."""
@@ -44,22 +43,23 @@ def attempt_succeeded(df: DataFrame) -> Column:
             .otherwise(base & (F.col("status_code") == 200)))
 
 
-def _fields(ok: Column) -> Column:
-    """Extracted fields of a successful attempt (null for the others)."""
+def _fields(ok: Column, groups: Sequence[str]) -> Column:
+    """The named groups of fields of a successful attempt (null for the others)."""
     kind, store, body = F.col("kind"), F.col("store"), F.col("body")
-    return F.struct(
-        F.when(ok & (kind == "page"), page_fields(body)).alias("page"),
-        F.when(ok & (store == "apple") & (kind == "lookup"), lookup_fields(body)).alias("lookup"),
-        F.when(ok & (store == "galaxy"), seller_fields(body)).alias("seller"))
+    found = {"page": F.when(ok & (kind == "page"), page_fields(body)),
+             "lookup": F.when(ok & (store == "apple") & (kind == "lookup"), lookup_fields(body)),
+             "seller": F.when(ok & (store == "galaxy"), seller_fields(body))}
+    return F.struct(*[found[g].alias(g) for g in groups])
 
 
-def resolve_with_fields(fetch_log: DataFrame, with_fields: bool = True) -> DataFrame:
+def resolve_with_fields(fetch_log: DataFrame, groups: Sequence[str] = ("page", "lookup", "seller")) -> DataFrame:
     """One row per request with its outcome, last attempt and the winning attempt's fields.
 
-    Without ``with_fields`` no page is parsed beyond the success test.
+    ``groups`` names the fields to extract; without any, no body is parsed beyond
+    the success test.
     """
     ok = attempt_succeeded(fetch_log)
-    fields = _fields(ok) if with_fields else F.lit(None)
+    fields = _fields(ok, groups) if groups else F.lit(None)
     rows = fetch_log.select(*KEYS, "fetch_id", "url", "attempt", "status_code", "error",
                             "fetched_at", ok.alias("ok"), fields.alias("fields"))
     winner = F.struct("attempt", "status_code", "fetch_id", "url", "fetched_at", "fields")
@@ -94,7 +94,7 @@ RESOLVED_COLUMNS = ["store", "bundle_id", "kind", "outcome", "attempt", "status_
 
 def resolve_attempts(fetch_log: DataFrame) -> DataFrame:
     """One outcome per captured store request (ok / failed / pending)."""
-    return resolve_with_fields(fetch_log, with_fields=False).select(*RESOLVED_COLUMNS)
+    return resolve_with_fields(fetch_log, groups=()).select(*RESOLVED_COLUMNS)
 
 
 def outcome_counts(resolved: DataFrame) -> DataFrame:

@@ -12,6 +12,17 @@ ROKU_COLUMNS = ["url", "appName", "appstore_store_id", "appstore_bundle_id",
                 "appstore_developer_url", "status_code", "sitemap_url"]
 
 
+def as_catalog(rows: DataFrame, order: list[str], source_file: str) -> DataFrame:
+    """The rows with the catalog's leading columns: ``row_ord`` grows in the given order.
+
+    A sorted frame has its partitions in order, so each numbers its own rows.
+    """
+    columns = rows.columns
+    return rows.orderBy(*order).select(
+        F.monotonically_increasing_id().alias("row_ord"), F.lit(0).alias("file_rank"),
+        F.lit(source_file).alias("source_file"), *columns)
+
+
 def channel_catalog(frontier: DataFrame, pages: DataFrame) -> DataFrame:
     """Catalog rows for the channel pages of a frontier, with the pages' meta values.
 
@@ -45,7 +56,7 @@ def build_roku_catalog(docs: DataFrame, pages: DataFrame, hits: DataFrame) -> Da
     catalog = channel_catalog(frontier, pages)
     accepted = matching.accept_candidates(matching.score_candidates(matching.candidate_hits(hits)))
     picks = matching.pick_by_score(accepted, matching.pick_first_allowed(hits))
-    return matching.backfill_urls(catalog, picks).select(*ROKU_COLUMNS)
+    return as_catalog(matching.backfill_urls(catalog, picks).select(*ROKU_COLUMNS), ["url"], "channel_pages")
 
 
 def _match_key(name: str) -> Column:
@@ -70,4 +81,10 @@ def build_lg_catalog(pages: DataFrame, hits: DataFrame) -> DataFrame:
                .groupBy(_match_key("app_name").alias("_norm"))
                .agg(F.min_by("href", "app_name").alias("Developer_URL")))
     joined = apps.join(by_norm, _match_key("appName") == F.col("_norm"), "left")
-    return joined.select("crawl_id", "page", "pos", *listings.LG_FIELDS, "Developer_URL")
+    return as_catalog(joined.select("crawl_id", "page", "pos", *listings.LG_FIELDS, "Developer_URL"),
+                      ["crawl_id", "page", "pos"], "listing_pages")
+
+
+def build_vizio_catalog(tiles: DataFrame) -> DataFrame:
+    """The app tiles of the TV listing pages in the column layout of the catalog, in page order."""
+    return as_catalog(tiles, ["page_id", "pos"], "tile_pages").drop("page_id", "pos")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetrace.functions.similarity import sequence_ratio_udf, token_set_ratio_udf
-from storetrace.functions.text import normalize_name, search_variations, url_domain, words
+from storetrace.functions.text import normalize_name, search_variations, url_domain, url_slug, words
 
 # Hosts never accepted as a developer site: stand-ins for the encyclopedia and
 # for the channel store's own pages.
@@ -48,6 +48,46 @@ def pending_names(catalog: DataFrame, name_col: str = "appName",
             .select(F.col(name_col).alias("app_name")).distinct())
 
 
+# Columns that may hold a catalog's page URL; the first one present is used.
+URL_COLUMNS = ("url", "URL", "link", "website", "domain")
+
+
+def url_column(catalog: DataFrame) -> str | None:
+    """The column with the catalog's page URLs, or None."""
+    return next((c for c in URL_COLUMNS if c in catalog.columns), None)
+
+
+def waiting_names(catalog: DataFrame, column: str, url_col: str = "appstore_developer_url") -> DataFrame:
+    """Names in the page URLs of ``column`` without a developer URL, with the rows that wait for each."""
+    rows = catalog.where(F.col(url_col).isNull()) if url_col in catalog.columns else catalog
+    return (rows.select(url_slug(column).alias("app_name")).where(F.col("app_name") != "")
+            .groupBy("app_name").agg(F.count("*").alias("rows")))
+
+
+def pick_quality(catalog: DataFrame, picks: dict[str, DataFrame], names: DataFrame) -> DataFrame:
+    """How often each way to pick a URL gives one, and the site that the catalog knows.
+
+    ``picks`` holds (app_name, href) by method; ``names`` the searched names. Only
+    names with a known site are tested.
+    """
+    url = F.col("appstore_developer_url")
+    known = (catalog.where((F.btrim(url) != "") & (url != "N/A"))
+             .select(F.col("appName").alias("app_name"), url_domain(F.lower(url)).alias("site")).distinct())
+    tested = names.where(F.col("app_name") != "").select("app_name").distinct().join(known, "app_name", "left_semi")
+    chosen = None
+    for method, rows in picks.items():
+        rows = rows.where(F.col("href") != "").select(F.lit(method).alias("method"), "app_name",
+                                                      url_domain(F.lower("href")).alias("site"))
+        chosen = rows if chosen is None else chosen.unionByName(rows)
+    counts = (chosen.join(tested, "app_name", "left_semi")
+              .join(known.withColumn("right", F.lit(1)), ["app_name", "site"], "left")
+              .groupBy("method").agg(F.count("*").alias("picked"), F.count("right").alias("correct")))
+    methods = tested.agg(F.count("*").alias("names")).select(
+        F.explode(F.array(*map(F.lit, picks))).alias("method"), "names")
+    return methods.join(counts, "method", "left").select(
+        "method", "names", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("picked", "correct")])
+
+
 def url_coverage(catalog: DataFrame, name_col: str = "appName",
                  url_col: str = "appstore_developer_url") -> DataFrame:
     """One row: catalog rows with a URL, rows without one, and distinct names still to search."""

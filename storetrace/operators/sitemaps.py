@@ -71,3 +71,22 @@ def crawl_frontier(entries: DataFrame) -> DataFrame:
     """Distinct page URLs across all sitemaps."""
     return entries.where((F.col("kind") == "url") & F.col("loc").isNotNull()) \
         .select("loc").distinct()
+
+
+def channel_crawl_status(frontier: DataFrame, captures: DataFrame, limit: int = 3) -> DataFrame:
+    """One row per frontier URL: fetched (ok), given up (failed) or still to fetch (pending).
+
+    ``captures`` holds every attempt; one succeeds within ``limit`` attempts, with
+    status 200 and a body. An ok URL carries its first successful capture.
+    Re-loaded copies of a capture change nothing.
+    """
+    good = ((F.col("attempt") <= limit) & F.col("error").isNull() & (F.col("status_code") == 200)
+            & (F.col("body") != ""))
+    tried = captures.groupBy("url").agg(
+        F.min(F.when(good, F.struct("attempt", "capture_id"))).alias("win"),
+        F.max("attempt").alias("last"), F.count_distinct("attempt").cast("int").alias("n"))
+    ok = F.col("win").isNotNull()
+    return frontier.select(F.col("loc").alias("url")).join(tried, "url", "left").select(
+        "url", F.when(ok, "ok").when(F.col("last") >= limit, "failed").otherwise("pending").alias("outcome"),
+        F.when(ok, "200").otherwise("N/A").alias("status_code"), F.col("win.capture_id").alias("capture_id"),
+        F.coalesce("n", F.lit(0)).alias("attempts"))

@@ -59,15 +59,18 @@ def dedupe_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordering.dedupe_ordered(cat, ["appId"], ["file_rank", "row_ord"])
 
 
-def connected_tv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Harmonised lookup rows of the three TV catalogs, before picking a winner."""
-    routes = routed_ids(spark, tables_dir)
-    cats = _catalogs(spark, tables_dir)
+def tv_rows(routes: DataFrame, cats: dict[str, DataFrame]) -> DataFrame:
+    """Harmonised rows of the routed IDs that the catalogs (by store) hold."""
     return registry.union_stores(
         registry.harmonize_urls(fn(routes_to(routes, name), cats[name]), name)
         for name, fn in lookups.LOOKUPS.items())
 
 
+def connected_tv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harmonised lookup rows of the three TV catalogs, before picking a winner."""
+    return tv_rows(routed_ids(spark, tables_dir), _catalogs(spark, tables_dir))
+
+
 def connected_tv_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Developer URL per connected-TV app ID from the three catalogs, greatest URL winning."""
     return ordering.greatest_url(connected_tv_rows(spark, tables_dir))

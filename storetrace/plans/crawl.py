@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetrace.operators import attempts, catalog_build, listings, sitemaps, tiles
-from storetrace.plans.common import read_captures
+from storetrace.operators import catalog_build, extract, listings, ordering, sitemaps, tiles
+from storetrace.plans.catalogs import tv_rows
+from storetrace.plans.common import routed_ids
 from storetrace.session import run_dir
+from storetrace.sources import sinks
 from storetrace.sources.tables import read_table
 
 
@@ -56,14 +58,27 @@ def extract_app_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tiles.extract_app_tiles(read_table(spark, tables_dir, "tile_pages"))
 
 
+def crawl_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl status of every page URL in the sitemaps (not written)."""
+    return sitemaps.channel_crawl_status(crawl_frontier(spark, tables_dir),
+                                         read_table(spark, tables_dir, "channel_pages"))
+
+
+def channel_crawl_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which channel pages are captured, given up or still to fetch; also exported as CSV."""
+    base = run_dir(spark, "channel-crawl")
+    status = sinks.write_snapshot(spark, crawl_status(spark, tables_dir), f"{base}/status")
+    sinks.export_csv(status, f"{base}/status.csv")
+    return status
+
+
 def _fetched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    resolved = attempts.resolve_with_fields(read_captures(spark, tables_dir))
-    ok = resolved.where((F.col("kind") == "page") & (F.col("outcome") == "ok"))
-    return ok.select(F.col("ok_url").alias("url"), "status_code",
-                     F.col("fields.page.store_id").alias("store_id"),
-                     F.col("fields.page.bundle_id_tag").alias("bundle_id_tag"),
-                     F.col("fields.page.developer_url").alias("developer_url")) \
-        .dropDuplicates(["url"])
+    """The meta values of each fetched channel page, from its first successful capture."""
+    won = crawl_status(spark, tables_dir).where(F.col("outcome") == "ok").select("url", "status_code", "capture_id")
+    captures = read_table(spark, tables_dir, "channel_pages").join(won.select("capture_id"), "capture_id", "left_semi")
+    fields = extract.page_fields(F.col("body"))
+    read = captures.select("capture_id", *[fields[k].alias(k) for k in extract.META_FIELDS]).dropDuplicates(["capture_id"])
+    return won.join(read, "capture_id")
 
 
 def build_roku_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,6 +88,23 @@ def build_roku_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             read_table(spark, tables_dir, "search_hits"))
 
 
+def build_vizio_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TV app catalog from the captured listing pages, written for the vizio lookup."""
+    return sinks.write_snapshot(spark, catalog_build.build_vizio_catalog(extract_app_tiles(spark, tables_dir)),
+                                run_dir(spark, "tile-catalog"))
+
+
+def lookup_built_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Developer URL per connected-TV app ID, from the three catalogs built out of captures.
+
+    Only channels whose page was fetched take part. The greatest URL wins, as
+    with given catalogs.
+    """
+    built = {"roku": build_roku_catalog(spark, tables_dir).where(F.col("status_code") == "200"),
+             "lg": build_lg_catalog(spark, tables_dir), "vizio": build_vizio_catalog(spark, tables_dir)}
+    return ordering.greatest_url(tv_rows(routed_ids(spark, tables_dir), built))
+
+
 def build_lg_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat listing catalog with developer URLs chosen by name containment."""
     return catalog_build.build_lg_catalog(read_table(spark, tables_dir, "lg_pages"),

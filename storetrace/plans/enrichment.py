@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from storetrace.operators import attempts, enrich, extract, lookups, requests
 from storetrace.operators.schema import conform_schema as conform
 from storetrace.plans.catalogs import TV_LOOKUPS_CTE
-from storetrace.plans.common import read_captures, routed_ids
+from storetrace.plans.common import cached_routes, read_captures, routed_ids
+from storetrace.plans.crawl import crawl_status
 from storetrace.session import run_dir
 from storetrace.sources import sinks
 from storetrace.sources.tables import read_table
 
 
-def resolved_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every captured request resolved, with the winning attempt's extracted fields."""
-    return attempts.resolve_with_fields(read_captures(spark, tables_dir))
-
-
 def resolve_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One outcome per captured store request."""
     return attempts.resolve_attempts(read_table(spark, tables_dir, "fetch_log"))
@@ -32,7 +28,7 @@ def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retry_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending requests to hand back to the fetcher."""
     return attempts.retry_requests(
-        attempts.resolve_with_fields(read_table(spark, tables_dir, "fetch_log"), with_fields=False))
+        attempts.resolve_with_fields(read_table(spark, tables_dir, "fetch_log"), groups=()))
 
 
 def enrich_store(spark: SparkSession, tables_dir: str, store: str,
@@ -144,12 +140,33 @@ def extract_seller_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_apple_page_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second-stage apple store page requests, one per found lookup."""
     lookups_only = read_captures(spark, tables_dir, "apple").where(F.col("kind") == "lookup")
-    found = attempts.resolve_with_fields(lookups_only).where(
+    found = attempts.resolve_with_fields(lookups_only, groups=["lookup"]).where(
         (F.col("outcome") == "ok") & F.col("fields.lookup.found"))
     return requests.build_apple_page_requests(
         found.select("bundle_id", F.col("fields.lookup.trackId").alias("trackId")))
 
 
+def fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request that the outside fetcher must still make, over all stores and stages.
+
+    Store requests of this run's routes, the store pages of found apple apps, and
+    channel pages of the sitemaps, without those answered or given up.
+    """
+    first = requests.build_requests(cached_routes(spark, tables_dir))
+    apple = first.where(F.col("store") == "apple").select("bundle_id")
+    pages = build_apple_page_requests(spark, tables_dir).join(apple, "bundle_id", "left_semi").select(
+        F.lit("apple").alias("store"), "bundle_id", F.lit("page").alias("kind"), "url")
+    tried = attempts.resolve_with_fields(read_captures(spark, tables_dir), groups=()).select(
+        *attempts.KEYS, "outcome", "next_attempt")
+    stores = first.unionByName(pages).distinct().join(tried, attempts.KEYS, "left").where(
+        F.coalesce("outcome", F.lit("pending")) == "pending")
+    last = read_table(spark, tables_dir, "channel_pages").groupBy("url").agg((F.max("attempt") + 1).alias("next_attempt"))
+    channels = crawl_status(spark, tables_dir).where(F.col("outcome") == "pending").join(last, "url", "left").select(
+        F.lit("roku").alias("store"), F.lit("").alias("bundle_id"), F.lit("page").alias("kind"), "url", "next_attempt")
+    return stores.select(*channels.columns).unionByName(channels).withColumn(
+        "next_attempt", F.coalesce("next_attempt", F.lit(1)).cast("int"))
+
+
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amazon results projected onto a declared column list as non-null text."""
     columns = ["url", "bundle_id", "status_code", "appstore_store_id", "appstore_bundle_id",
@@ -163,7 +180,8 @@ def failure_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     routes = routed_ids(spark, tables_dir)
     cats = {name: read_table(spark, tables_dir, f"{name}_catalog") for name in lookups.LOOKUPS}
     misses = lookups.catalog_misses(routes, cats).withColumn("reason", F.lit("not found in catalog"))
-    return enrich.store_failures(enrich.fetch_failures(resolved_requests(spark, tables_dir), routes), misses)
+    resolved = attempts.resolve_with_fields(read_captures(spark, tables_dir), groups=["lookup"])
+    return enrich.store_failures(enrich.fetch_failures(resolved, routes), misses)
 
 
 def write_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +203,7 @@ def append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     routes = routed_ids(spark, tables_dir)
     rows = enrich.enrich_page_store(
-        attempts.resolve_with_fields(read_captures(spark, tables_dir, "android")),
+        attempts.resolve_with_fields(read_captures(spark, tables_dir, "android"), groups=["page"]),
         routes.where(F.col("store") == "android").select("bundle_id"), "android",
         keep=[F.date_trunc("week", "ok_fetched_at").alias("_week")])
     base = run_dir(spark, "android-batches")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +46,31 @@ def pending_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.pending_names(_catalog(spark, tables_dir))
 
 
+def search_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names still to search for a developer URL, over the three catalogs.
+
+    A catalog without a column of page URLs gives no rows; a log line names it.
+    """
+    parts = []
+    for name in ("roku_catalog", "lg_catalog", "vizio_catalog"):
+        catalog = read_table(spark, tables_dir, name)
+        column = matching.url_column(catalog)
+        if column is None:
+            logging.getLogger(__name__).warning("%s has no column with page URLs", name)
+            continue
+        parts.append(matching.waiting_names(catalog, column).select(
+            F.lit(name).alias("catalog"), F.lit(column).alias("url_column"), "app_name", "rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def compare_url_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each way to pick a developer URL finds the site that the catalog knows."""
+    hits = _hits(spark, tables_dir)
+    picks = {"containment": matching.pick_by_containment(hits), "first_allowed": matching.pick_first_allowed(hits),
+             "score": scored_picks(hits)}
+    return matching.pick_quality(_catalog(spark, tables_dir), picks, hits)
+
+
 def url_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog rows with and without a developer URL, and names left to search."""
     return matching.url_coverage(_catalog(spark, tables_dir))
@@ -156,6 +184,15 @@ FROM (SELECT DISTINCT href FROM search_hits WHERE href IS NOT NULL)"""
 NORMALIZE_NAME_SQL = f"""SELECT app_name, {_norm('app_name')} AS normalized
 FROM (SELECT DISTINCT app_name FROM search_hits)"""
 
+SEARCH_BACKLOG_SQL = f"""WITH names AS (
+  SELECT 'roku_catalog' AS catalog, 'url' AS url_column, url AS page FROM roku_catalog WHERE appstore_developer_url IS NULL
+  UNION ALL SELECT 'vizio_catalog', 'link', link FROM vizio_catalog),
+slugs AS (
+  SELECT catalog, url_column,
+    coalesce(regexp_extract(regexp_replace({sql_strip('page')}, '/+$', ''), '[^/]*$', 0), '') AS app_name
+  FROM names)
+SELECT catalog, url_column, app_name, count(*) AS rows FROM slugs WHERE app_name <> '' GROUP BY ALL"""
+
 PENDING_NAMES_CTE = """pending AS (
   SELECT DISTINCT appName AS app_name FROM roku_catalog
   WHERE appstore_developer_url IS NULL AND length(appName) > 0)"""

@@ -11,9 +11,11 @@ cuts the lineage, so a lost executor only recomputes from the last table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storetrace.functions.text import py_strip
 from storetrace.operators import attempts, enrich, lookups, registry, routing
-from storetrace.plans.common import read_captures, routed_ids, routes_to
+from storetrace.plans.common import clean_input_ids, read_captures, routed_ids, routes_to
 from storetrace.session import run_concurrently, run_dir
 from storetrace.sources import sinks
 from storetrace.sources.tables import read_table
@@ -104,6 +106,28 @@ def merge_registry_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merge(spark, tables_dir, "last")
 
 
+def answer_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every input row with its developer URL and store, or the reason why there is none.
+
+    The answer is worked out once per distinct ID and then joined to the sheet
+    rows, so rows with equal IDs have equal answers.
+    """
+    merged = merge_registry_max_url(spark, tables_dir).select("bundle_id", "developer_url", "source_store",
+                                                              F.lit(True).alias("known"))
+    clean = clean_input_ids(spark, tables_dir)
+    unmatched = routing.unmatched_ids(clean).withColumn("unmatched", F.lit(True))
+    url = F.coalesce("developer_url", F.lit(""))
+    answers = clean.join(merged, "bundle_id", "left").join(unmatched, "bundle_id", "left").select(
+        "bundle_id", url.alias("developer_url"), F.coalesce("source_store", F.lit("")).alias("source_store"),
+        F.when(url != "", "found").when(F.col("known"), "no url").when(F.col("unmatched"), "unmatched")
+        .otherwise("not found").alias("status"))
+    rows = read_table(spark, tables_dir, "app_ids").select("input_row", "sheet", py_strip("bundle_id").alias("bundle_id"))
+    return rows.join(answers, "bundle_id", "left").select(
+        "input_row", "sheet", "bundle_id", F.coalesce("developer_url", F.lit("")).alias("developer_url"),
+        F.coalesce("source_store", F.lit("")).alias("source_store"),
+        F.coalesce("status", F.lit("unmatched")).alias("status"))
+
+
 def registry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IDs added, dropped or changed by this run's ``max_url`` registry against the last one."""
     history = read_table(spark, tables_dir, "registry_history")
@@ -157,5 +181,5 @@ def resolve_developer_urls(spark: SparkSession, tables_dir: str, policy: str = "
 
 __all__ = ["prepare_run_inputs", "store_results", "fresh_rows", "harmonize_urls", "union_stores",
            "merge_registry_max_url", "merge_registry_insert_only", "merge_registry_last",
-           "registry_changes",
+           "answer_sheets", "registry_changes",
            "run_registry_job", "resolve_developer_urls"]

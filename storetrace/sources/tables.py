@@ -43,6 +43,9 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("data_developer_url", S), ("category", S), ("link", S)),
     # Captured sitemap XML documents.
     "sitemap_docs": _schema(("url", S), ("body", S)),
+    # Captured channel pages of the sitemaps' URLs, one row per fetch attempt.
+    "channel_pages": _schema(("capture_id", L), ("url", S), ("attempt", I), ("status_code", I), ("body", S),
+                             ("error", S), ("fetched_at", TS)),
     # Paged listing API captures.
     "lg_pages": _schema(("crawl_id", S), ("page", I), ("status_code", I), ("body", S),
                         ("fetched_at", TS)),

@@ -68,7 +68,7 @@ def read_page(body: str) -> dict[str, str]:
     reader.close()
     out = {}
     for key, name in META_NAMES.items():
-        hit = next((content for n, content in reader.metas if n == name), None)
+        hit = next((content for n, content in reader.metas if n == name and content is not None), None)
         out[key] = hit or ""
     for key, label in LINK_LABELS.items():
         hit = next((a for a in reader.anchors if a["text"] and label in a["text"]), None)

@@ -59,6 +59,7 @@ CASES = {
     "pick_first_allowed": (matching.pick_first_allowed, matching.PICK_FIRST_ALLOWED_SQL),
     "pick_by_containment": (matching.pick_by_containment, matching.PICK_BY_CONTAINMENT_SQL),
     "attach_urls": (matching.attach_urls, matching.ATTACH_URLS_SQL),
+    "search_backlog": (matching.search_backlog, matching.SEARCH_BACKLOG_SQL),
     "page_cutoff": (crawl.page_cutoff, crawl.PAGE_CUTOFF_SQL),
     "explode_catalog_pages": (crawl.explode_catalog_pages, crawl.EXPLODE_CATALOG_PAGES_SQL),
     "store_failures": (enrichment.store_failures, enrichment.STORE_FAILURES_SQL),

@@ -46,6 +46,14 @@ PAGES = [
     ('<!-- <a href="https://decoy.example">App Support</a> -->'
      '<a href="https://s.example">App Support</a><a href="https://t.example">App Support</a>',
      {"app_support": "https://s.example"}),
+    ('<a href="https://n.example"><span><svg><path d="M0"/></svg></span>Developer Website</a>',
+     {"developer_website": "https://n.example"}),
+    ('<a href="https://o.example"><b><i>x</i></b><span>App Support</span></a>', {}),
+    ('<meta name="appstore:developer_url" content="https&colon;&sol;&sol;e.example&sol;?a&equals;1&amp;colon;">',
+     {"developer_url": "https://e.example/?a=1&colon;"}),
+    ('<meta name="appstore:store_id"content="close">', {"store_id": "close"}),
+    ('<meta name="appstore:store_id"><meta name="appstore:store_id" content="later">', {"store_id": "later"}),
+    ('<meta name="appstore:store_id" content><meta name="appstore:store_id" content="later">', {}),
     ('', {}),
     ('not html at all <<< >>>', {}),
 ]
