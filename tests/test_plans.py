@@ -14,13 +14,13 @@ from storetrace.plans import catalogs, crawl, enrichment, matching, registry, ro
 MODULES = [routing, catalogs, enrichment, registry, matching, crawl]
 # Jobs whose work needs Python on the executors: the tile tree walk and the similarity ratios.
 PYTHON_JOBS = {"extract_app_tiles", "score_candidates", "accept_candidates", "pick_by_score",
-               "backfill_urls", "build_roku_catalog"}
+               "backfill_urls", "build_roku_catalog", "compare_url_picks", "lookup_built_catalogs"}
 # Jobs whose result is a table written earlier in the job and read back.
 WRITTEN = {"write_routes", "route_and_cache", "upsert_route_cache", "write_snapshot", "export_csv",
            "write_failures", "store_failures", "append_batches", "merge_registry_max_url",
            "merge_registry_insert_only", "merge_registry_last", "resolve_developer_urls",
            "enrich_android", "enrich_amazon", "enrich_microsoft", "enrich_samsung", "enrich_zeasn",
-           "enrich_galaxy", "enrich_apple", "backfill_urls"}
+           "enrich_galaxy", "enrich_apple", "backfill_urls", "build_vizio_catalog", "channel_crawl_status"}
 
 
 def jobs():
