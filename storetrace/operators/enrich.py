@@ -94,14 +94,34 @@ def enrich(resolved: DataFrame, routes: DataFrame, store: str) -> DataFrame:
     return enrich_page_store(resolved, routed, store)
 
 
+def developer_urls(resolved: DataFrame) -> DataFrame:
+    """(bundle_id, developer_url, source_store) of every request that gives a result row.
+
+    One pass over the resolved requests of all fetched stores; each store has
+    its own field for the URL.
+    """
+    fields = F.col("fields")
+    answered = resolved.where(F.col("store").isin(*FETCHED_STORES) & (F.col("kind") == _primary_kind())
+                              & (F.col("outcome") == "ok")
+                              & ((F.col("store") != "apple") | fields["lookup"]["found"]))
+    url = (F.when(F.col("store") == "apple", fields["lookup"]["sellerUrl"])
+           .when(F.col("store") == "galaxy", fields["seller"]["site"])
+           .otherwise(fields["page"]["developer_url"]))
+    return answered.select("bundle_id", blank_to_empty(url).alias("developer_url"),
+                           F.col("store").alias("source_store"))
+
+
+def _primary_kind() -> Column:
+    """The kind of request that decides whether a store has an ID."""
+    return F.when(F.col("store").isin("apple", "galaxy"), F.lit("lookup")).otherwise(F.lit("page"))
+
+
 def fetch_failures(resolved: DataFrame, routes: DataFrame) -> DataFrame:
     """Failed requests of routed IDs, and apple lookups that found nothing.
 
     Columns match :func:`store_failures`; ``checked_columns`` is null here.
     """
-    primary_kind = F.when(F.col("store").isin("apple", "galaxy"), F.lit("lookup")) \
-        .otherwise(F.lit("page"))
-    mine = resolved.where(F.col("store").isin(*FETCHED_STORES) & (F.col("kind") == primary_kind))
+    mine = resolved.where(F.col("store").isin(*FETCHED_STORES) & (F.col("kind") == _primary_kind()))
     mine = mine.join(routes.select("bundle_id", "store").distinct(), ["bundle_id", "store"],
                      "left_semi")
     not_found = ((F.col("store") == "apple") & (F.col("outcome") == "ok")

@@ -110,6 +110,20 @@ LOOKUPS = {"roku": lookup_roku, "lg": lookup_lg, "vizio": lookup_vizio}
 KEYS = {"roku": roku_keys, "lg": lg_keys, "vizio": vizio_keys}
 
 
+def developer_urls(keyed: dict[str, DataFrame]) -> DataFrame:
+    """(bundle_id, developer_url, source_store) of every key of the three reduced catalogs."""
+    roku = keyed["roku"].select(F.col("_key").alias("bundle_id"),
+                                na_to_empty("appstore_developer_url").alias("developer_url"),
+                                F.lit("roku").alias("source_store"))
+    lg = keyed["lg"].select(F.col("_key").alias("bundle_id"),
+                            blank_to_empty("Developer_URL").alias("developer_url"),
+                            F.lit("lg").alias("source_store"))
+    vizio = keyed["vizio"].select(F.col("key").alias("bundle_id"),
+                                  blank_to_empty("data_developer_url").alias("developer_url"),
+                                  F.lit("vizio").alias("source_store"))
+    return roku.unionByName(lg).unionByName(vizio)
+
+
 def catalog_misses(routes: DataFrame, catalogs: dict[str, DataFrame | None],
                    keyed: dict[str, DataFrame] | None = None) -> DataFrame:
     """Routed IDs absent from their store's catalog, with the key columns checked.

@@ -51,6 +51,12 @@ def union_stores(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
+def routed_rows(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """The harmonised rows whose ID is routed to their store, by one keyed join."""
+    pairs = routes.select("bundle_id", F.col("store").alias("source_store"))
+    return rows.join(pairs, ["bundle_id", "source_store"], "left_semi").select(*REGISTRY_COLUMNS)
+
+
 def _history(history: DataFrame) -> DataFrame:
     return history.select(F.col("bundle_id"), F.col("developer_url").alias("_h_url"),
                           F.col("source_store").alias("_h_store"))
@@ -78,6 +84,13 @@ def append_new_keys(history: DataFrame, rows: DataFrame) -> DataFrame:
     return old.unionByName(new)
 
 
+def unseen_rows(history: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The row of the first store, by name, for each ID that history has never seen."""
+    first = (fresh.join(history.select("bundle_id"), "bundle_id", "left_anti").groupBy("bundle_id")
+             .agg(F.min_by(F.struct("developer_url", "source_store"), F.col("source_store")).alias("_w")))
+    return first.select("bundle_id", "_w.developer_url", "_w.source_store")
+
+
 def merge_registry(fresh: DataFrame, history: DataFrame | None = None,
                    policy: str = "max_url") -> DataFrame:
     """One registry row per ID from harmonised fresh rows and the previous registry."""
@@ -93,13 +106,9 @@ def merge_registry(fresh: DataFrame, history: DataFrame | None = None,
         return greatest_url(overlay_history(fresh, history))
 
     if policy == "insert_only":
-        first = (fresh.groupBy("bundle_id")
-                 .agg(F.min_by(F.struct("developer_url", "source_store"), F.col("source_store"))
-                      .alias("_w"))
-                 .select("bundle_id", "_w.developer_url", "_w.source_store"))
         kept = history.select("bundle_id", blank_to_empty("developer_url").alias("developer_url"),
                               "source_store")
-        return append_new_keys(kept, first)
+        return kept.unionByName(unseen_rows(kept, fresh))
 
     # policy == "last"
     last = (fresh.groupBy("bundle_id")

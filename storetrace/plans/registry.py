@@ -29,8 +29,8 @@ def prepare_run_inputs(spark: SparkSession, tables_dir: str,
     All four are written under ``out_dir`` at the same time and read back:
     ``resolved`` (one small row per request with extracted fields, no page
     bodies) and ``keys/<store>`` (each catalog reduced to one row per key).
-    Every store branch and every micro-batch then reads these tables instead
-    of rescanning the captures and catalogs, and the lineage stops there.
+    The store results, the failures and the registry then read these tables
+    instead of the captures and catalogs, and the lineage stops there.
     """
     targets = {"resolved": attempts.resolve_with_fields(read_captures(spark, tables_dir))}
     for name in CATALOG_STORES:
@@ -44,39 +44,24 @@ def prepare_run_inputs(spark: SparkSession, tables_dir: str,
     return resolved, keyed
 
 
-def store_results(spark: SparkSession, tables_dir: str, routes: DataFrame,
-                  resolved: DataFrame | None = None,
-                  keyed: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Result table of each of the ten enriched stores for the given routes.
-
-    ``resolved`` and ``keyed`` come from :func:`prepare_run_inputs`; without
-    them the captures and catalogs are read directly.
-    """
-    if resolved is None:
-        resolved = attempts.resolve_with_fields(read_table(spark, tables_dir, "fetch_log"))
-    keyed = keyed or {}
-    out = {s: enrich.enrich(resolved, routes, s) for s in FETCHED_STORES}
-    for name in CATALOG_STORES:
-        catalog = None if name in keyed else read_table(spark, tables_dir, f"{name}_catalog")
-        out[name] = lookups.LOOKUPS[name](routes_to(routes, name), catalog, keyed.get(name))
-    return out
+def developer_urls(resolved: DataFrame, keyed: dict[str, DataFrame]) -> DataFrame:
+    """Harmonised rows of everything that the captures and the catalogs answer, routed or not."""
+    return enrich.developer_urls(resolved).unionByName(lookups.developer_urls(keyed))
 
 
-def fresh_rows(results: dict[str, DataFrame]) -> DataFrame:
-    """Harmonised (bundle_id, developer_url, source_store) rows of all store results."""
-    return registry.union_stores(registry.harmonize_urls(df, s) for s, df in results.items())
+def answered_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`developer_urls` straight from the captures and catalogs, each read once."""
+    return developer_urls(
+        attempts.resolve_with_fields(read_captures(spark, tables_dir)),
+        {name: lookups.KEYS[name](read_table(spark, tables_dir, f"{name}_catalog")) for name in CATALOG_STORES})
 
 
 def harmonize_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every store result row reduced to bundle_id, developer_url and store.
 
-    This run's routes, resolved requests and reduced catalogs are written once
-    to a run folder; the ten store branches read them from there.
+    The answers of all stores meet this run's routes in one join on ID and store.
     """
-    out_dir = run_dir(spark, "harmonize")
-    routes = sinks.write_routes(spark, routed_ids(spark, tables_dir), f"{out_dir}/routes")
-    resolved, keyed = prepare_run_inputs(spark, tables_dir, out_dir)
-    return fresh_rows(store_results(spark, tables_dir, routes, resolved, keyed))
+    return registry.routed_rows(answered_urls(spark, tables_dir), routed_ids(spark, tables_dir))
 
 
 def union_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,8 +122,7 @@ def registry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_registry_job(spark: SparkSession, ids: DataFrame, route_cache: DataFrame,
                      tables_dir: str, history: DataFrame | None, out_dir: str,
-                     policy: str = "max_url", cache_version: int | None = None,
-                     registry_version: int | None = None) -> DataFrame:
+                     policy: str = "max_url") -> DataFrame:
     """IDs to registry, writing every output of the run under ``out_dir``.
 
     Outputs: ``routes`` (partitioned by store), ``route_cache`` (next
@@ -152,22 +136,19 @@ def run_registry_job(spark: SparkSession, ids: DataFrame, route_cache: DataFrame
     routes = sinks.write_routes(spark, routing.route_with_cache(clean, route_cache),
                                 f"{out_dir}/routes")
     resolved, keyed = prepare_run_inputs(spark, tables_dir, out_dir)
-    results = store_results(spark, tables_dir, routes, resolved, keyed)
+    results = {s: enrich.enrich(resolved, routes, s) for s in FETCHED_STORES}
+    results |= {s: lookups.LOOKUPS[s](routes_to(routes, s), None, keyed[s]) for s in CATALOG_STORES}
+    merged = registry.merge_registry(registry.routed_rows(developer_urls(resolved, keyed), routes), history, policy)
 
     catalogs = {n: read_table(spark, tables_dir, f"{n}_catalog") for n in CATALOG_STORES}
     misses = lookups.catalog_misses(routes, catalogs, keyed)
     failures = enrich.store_failures(enrich.fetch_failures(resolved, routes), misses)
-    run_concurrently(
-        lambda: sinks.write_version(spark, routing.upsert_route_cache(route_cache, routes),
-                                    f"{out_dir}/route_cache", cache_version),
+    return run_concurrently(
+        lambda: sinks.write_version(spark, merged, f"{out_dir}/registry"),
+        lambda: sinks.write_version(spark, routing.upsert_route_cache(route_cache, routes), f"{out_dir}/route_cache"),
         lambda: sinks.write_failures(spark, failures, f"{out_dir}/failures"),
         *[(lambda df=df, path=f"{out_dir}/stores/{name}": df.write.mode("overwrite").parquet(path))
-          for name, df in results.items()])
-    stored = {name: spark.read.schema(df.schema).parquet(f"{out_dir}/stores/{name}")
-              for name, df in results.items()}
-
-    merged = registry.merge_registry(fresh_rows(stored), history, policy)
-    return sinks.write_version(spark, merged, f"{out_dir}/registry", registry_version)
+          for name, df in results.items()])[0]
 
 
 def resolve_developer_urls(spark: SparkSession, tables_dir: str, policy: str = "max_url",
@@ -179,7 +160,7 @@ def resolve_developer_urls(spark: SparkSession, tables_dir: str, policy: str = "
                             read_table(spark, tables_dir, "registry_history"), out_dir, policy)
 
 
-__all__ = ["prepare_run_inputs", "store_results", "fresh_rows", "harmonize_urls", "union_stores",
+__all__ = ["prepare_run_inputs", "developer_urls", "answered_urls", "harmonize_urls", "union_stores",
            "merge_registry_max_url", "merge_registry_insert_only", "merge_registry_last",
            "answer_sheets", "registry_changes",
            "run_registry_job", "resolve_developer_urls"]

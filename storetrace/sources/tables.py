@@ -67,16 +67,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema (no inference, IDs as text)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-
-
-class Tables:
-    """Lazy accessor for the input tables of one folder: ``Tables(spark, d).fetch_log``."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
-            raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)

@@ -1,4 +1,4 @@
-"""The stores, described as data: ID rule, request template, result columns, URL column.
+"""The stores, described as data: ID rule, request template, URL column.
 
 Routing, request building, enrichment and harmonisation all read this table;
 no store has code of its own. Rules are case-insensitive searches, anchored
@@ -7,7 +7,7 @@ only where written, over ASCII letters and digits.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -23,55 +23,34 @@ class Store:
     kind: str | None = None
     # Candidate developer-URL columns; the first that exists in the result is used.
     url_columns: tuple[str, ...] = ("appstore_developer_url",)
-    # Result columns, in order.
-    columns: tuple[str, ...] = field(default_factory=tuple)
     # Retry limit of the fetcher for this store.
     max_attempts: int = 3
 
 
-META_COLUMNS = ("appstore_store_id", "appstore_bundle_id", "appstore_developer_url")
-LINK_COLUMNS = ("developerWebsite", "appSupportUrl", "privacyPolicyUrl")
-APPLE_LOOKUP_COLUMNS = ("trackId", "bundleId", "trackName", "artistName", "averageUserRating",
-                        "userRatingCount", "sellerUrl")
-
 # Store rules in evaluation order, with their request templates. The hosts are
 # stand-ins for the real store hosts.
 STORES: tuple[Store, ...] = (
     Store("microsoft", r"^9[a-z0-9]{8,15}$",
-          template="https://apps.winstore.example/detail/{id}", kind="page",
-          columns=("bundle_id", "url", "status_code", "appstore_store_id",
-                   "appstore_developer_url")),
+          template="https://apps.winstore.example/detail/{id}", kind="page"),
     Store("amazon", r"^(/dp/)?[a-z0-9]{10}$", veto=r"[0-9]{10}$",
           template="https://shop.example/dp/{id}", kind="page",
-          url_columns=("appstore_developer_url", "privacyPolicyUrl"),
-          columns=("bundle_id", "url", "status_code") + META_COLUMNS + LINK_COLUMNS),
+          url_columns=("appstore_developer_url", "privacyPolicyUrl")),
     Store("apple", r"[0-9]{6}",
           template="https://itunes.lookup.example/lookup?bundleId={id}", kind="lookup",
-          url_columns=("sellerUrl",), max_attempts=1,
-          columns=("bundle_id",) + APPLE_LOOKUP_COLUMNS + META_COLUMNS + LINK_COLUMNS),
+          url_columns=("sellerUrl",), max_attempts=1),
     Store("android", r"[a-z][0-9_]*[.][a-z]",
-          template="https://play.apps.example/store/apps/details?id={id}", kind="page",
-          columns=("bundle_id", "url", "status_code") + META_COLUMNS),
+          template="https://play.apps.example/store/apps/details?id={id}", kind="page"),
     Store("zeasn", r"^[0-9]{8}$",
-          template="https://smarttv.example/app/{id}", kind="page",
-          columns=("bundle_id", "url", "status_code") + META_COLUMNS),
-    Store("roku", r"^[0-9]+$",
-          columns=("bundle_id", "appstore_developer_url", "store_url", "appName", "source_file")),
+          template="https://smarttv.example/app/{id}", kind="page"),
+    Store("roku", r"^[0-9]+$"),
     Store("samsung", r"^g[0-9]+$",
-          template="https://tvapps.example/app/{id}", kind="page",
-          columns=("bundle_id", "url", "status_code", "app_store_id", "appstore_bundle_id",
-                   "appstore_developer_url")),
-    Store("lg", r"^[0-9]+$", url_columns=("developer_url",),
-          columns=("bundle_id", "developer_url", "link", "appName", "catName", "catCode",
-                   "dplyDate", "downCount", "appPath", "age", "sellrUsrName", "avgSscr",
-                   "sellrUsrNo", "preFlag", "source_file")),
+          template="https://tvapps.example/app/{id}", kind="page"),
+    Store("lg", r"^[0-9]+$", url_columns=("developer_url",)),
     Store("playstation", r"/product/[a-z0-9_-]", url_columns=()),
     Store("galaxy", r"[a-z][0-9_]*[.][a-z]",
           template="https://galaxy.apps.example/api/detail?appId={id}", kind="lookup",
-          url_columns=("site",),
-          columns=("bundle_id", "trade_name", "site", "address", "registration_number")),
-    Store("vizio", r"^vizio[.][a-z0-9][a-z0-9.+-]*$", url_columns=("data_developer_url",),
-          columns=("bundle_id", "data_developer_url", "link", "data_app_name", "source_file")),
+          url_columns=("site",)),
+    Store("vizio", r"^vizio[.][a-z0-9][a-z0-9.+-]*$", url_columns=("data_developer_url",)),
 )
 
 BY_NAME: dict[str, Store] = {s.name: s for s in STORES}
@@ -79,8 +58,6 @@ BY_NAME: dict[str, Store] = {s.name: s for s in STORES}
 # Stores enriched from captured responses, and those answered by local catalogs.
 FETCHED_STORES = tuple(s.name for s in STORES if s.template)
 CATALOG_STORES = ("roku", "lg", "vizio")
-# Stores whose results feed the registry (every store with a developer-URL column).
-RESULT_STORES = tuple(s.name for s in STORES if s.url_columns)
 
 # Stand-in host for the second-stage apple store page requests.
 APPLE_PAGE_TEMPLATE = "https://apps.catalog.example/app/id{id}"

@@ -1,91 +1,55 @@
 """The registry kept up to date from a stream of weekly ID sheets.
 
-Each micro-batch of newly landed sheet files is folded into two state tables
-kept in ``state_dir``: the route cache and an ``insert_only`` registry. Batch
-*b* reads version *b* of both (the initial tables for the first batch) and
-writes version *b + 1*, so a batch replayed after a failure reads exactly what
-it read the first time and rewrites the same version; the stream's checkpoint
-makes the job restartable after a stop. ``insert_only`` is idempotent, so the
-result equals running the same batches one after another by hand.
-
-Each run reads the captures and catalogs anew. The harmonised store rows of
-every (bundle_id, store) pair that they can answer are computed once a run, and
-a batch selects the pairs routed so far with one keyed join: an ID whose answer
-was captured after its own week enters with the next batch.
+Each micro-batch of newly landed sheet files adds to two state tables kept in
+``state_dir``: ``routes`` (what each batch routed, which also serves as route
+cache) and ``registry`` (the rows of IDs not seen before). Batch *b* reads the
+initial tables and what the batches before it wrote, and writes only its own
+rows to ``batch=b``. A batch replayed after a failure replaces just those, and
+the stream's checkpoint makes the job restartable after a stop. The result
+equals one ``insert_only`` merge over all sheets.
+
+Each run reads the captures and catalogs anew and writes their answers once; a
+batch selects the pairs of ID and store routed so far with one keyed join, so an
+ID whose answer was captured after its own week enters with the next batch.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from storetrace.functions.text import blank_to_empty
 from storetrace.operators import registry, routing
-from storetrace.plans.registry import fresh_rows, prepare_run_inputs, store_results
-from storetrace.session import exists, run_concurrently
-from storetrace.sources import sinks
+from storetrace.plans.registry import answered_urls
+from storetrace.session import exists, run_dir
 from storetrace.sources.tables import SCHEMAS, read_table
-from storetrace.stores import CATALOG_STORES, FETCHED_STORES
-
-REGISTRY_SCHEMA = SCHEMAS["registry_history"]
-CACHE_SCHEMA = SCHEMAS["route_cache"]
 
 
-def _version(spark: SparkSession, state_dir: str, version: int, schema,
-             initial: DataFrame) -> DataFrame:
-    if version == 0:
+def rows_before(spark: SparkSession, folder: str, batch_id: int | None, initial: DataFrame) -> DataFrame:
+    """The initial rows and those that batches before ``batch_id`` added (None: all batches)."""
+    if not exists(spark, folder):
         return initial
-    return spark.read.schema(schema).parquet(f"{state_dir}/v{version:06d}")
+    added = spark.read.schema(T.StructType([*initial.schema, T.StructField("batch", T.IntegerType())])).parquet(folder)
+    if batch_id is not None:
+        added = added.where(F.col("batch") < batch_id)
+    return initial.unionByName(added.drop("batch"))
 
 
-def fold_batch(spark: SparkSession, ids: DataFrame, cache: DataFrame, history: DataFrame,
-               candidates: DataFrame, batches_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """(next route cache, next registry) after one batch of raw input rows.
+def fold_batch(spark: SparkSession, ids: DataFrame, batch_id: int, state_dir: str, answers: DataFrame,
+               cache: DataFrame, history: DataFrame) -> None:
+    """Route one batch of raw input rows, then add the IDs that are new to the registry.
 
-    The batch's routes are written below ``batches_dir``; the fresh rows are the
-    candidate rows of the (bundle_id, store) pairs of all batches, one keyed join.
+    ``cache`` and ``history`` are the tables that the stream started from.
     """
-    routes = sinks.write_routes(spark, routing.route_with_cache(routing.clean_ids(ids), cache),
-                                f"{batches_dir}/batch={batch_id}")
+    routes_dir, registry_dir = f"{state_dir}/routes", f"{state_dir}/registry"
+    routes = routing.route_with_cache(routing.clean_ids(ids), rows_before(spark, routes_dir, batch_id, cache))
+    routes.write.mode("overwrite").parquet(f"{routes_dir}/batch={batch_id}")
     # Pairs of earlier batches too, so that those without an answer so far can still get one.
-    routed = spark.read.schema("bundle_id string, batch int, store string").parquet(batches_dir)
-    pairs = routed.select("bundle_id", F.col("store").alias("source_store")).distinct()
-    fresh = candidates.join(pairs, ["bundle_id", "source_store"], "left_semi")
-    new_registry = registry.merge_registry(fresh, history, "insert_only")
-    return routing.upsert_route_cache(cache, routes), new_registry
-
-
-def candidate_rows(spark: SparkSession, tables_dir: str, inputs_dir: str) -> DataFrame:
-    """Harmonised store rows of every (bundle_id, store) pair a batch could route, made once.
-
-    A store's result row for an ID depends only on that ID being routed to
-    that store, so the rows of all pairs the captures and catalogs can answer
-    (requests in the resolved table, keys of the reduced catalogs) are
-    computed once per stream and written to ``inputs_dir/candidates``. Each
-    micro-batch then selects its own pairs from this table.
-    """
-    target = f"{inputs_dir}/candidates"
-    if not exists(spark, f"{target}/_SUCCESS"):
-        resolved, keyed = run_inputs(spark, tables_dir, inputs_dir)
-        key_col = {"roku": "_key", "lg": "_key", "vizio": "key"}
-        pairs = resolved.where(F.col("store").isin(*FETCHED_STORES)).select("bundle_id", "store")
-        for name in CATALOG_STORES:
-            pairs = pairs.unionByName(keyed[name].select(F.col(key_col[name]).alias("bundle_id"),
-                                                         F.lit(name).alias("store")))
-        rows = fresh_rows(store_results(spark, tables_dir, pairs.distinct(), resolved, keyed))
-        rows.write.mode("overwrite").parquet(target)
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(target)
-
-
-def run_inputs(spark: SparkSession, tables_dir: str,
-               inputs_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Resolved requests and reduced catalogs of this stream, prepared once and then re-read."""
-    parts = ["resolved"] + [f"keys/{name}" for name in CATALOG_STORES]
-    if not all(exists(spark, f"{inputs_dir}/{p}/_SUCCESS") for p in parts):
-        return prepare_run_inputs(spark, tables_dir, inputs_dir)
-    return (spark.read.parquet(f"{inputs_dir}/resolved"),
-            {name: spark.read.parquet(f"{inputs_dir}/keys/{name}") for name in CATALOG_STORES})
+    routed = rows_before(spark, routes_dir, batch_id + 1, cache.limit(0))
+    known = rows_before(spark, registry_dir, batch_id, history)
+    new = registry.unseen_rows(known, registry.routed_rows(answers, routed))
+    new.write.mode("overwrite").parquet(f"{registry_dir}/batch={batch_id}")
 
 
 def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str, state_dir: str,
@@ -97,20 +61,15 @@ def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str,
     batches of ``files_per_batch`` files, then the query stops. Calling it
     again later picks up only the files that arrived since.
     """
-    # Captures and catalogs as they are now: answers may have come since the last run.
-    candidates = candidate_rows(spark, tables_dir, f"{state_dir}/inputs/{uuid.uuid4().hex[:12]}")
-    initial_cache = read_table(spark, tables_dir, "route_cache")
-    initial_registry = read_table(spark, tables_dir, "registry_history")
+    answers_dir = run_dir(spark, "answers")
+    answered_urls(spark, tables_dir).write.parquet(answers_dir)
+    answers = spark.read.schema(SCHEMAS["registry_history"]).parquet(answers_dir)
+    cache = read_table(spark, tables_dir, "route_cache")
+    history = read_table(spark, tables_dir, "registry_history").withColumn(
+        "developer_url", blank_to_empty("developer_url"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        cache = _version(spark, f"{state_dir}/route_cache", batch_id, CACHE_SCHEMA, initial_cache)
-        history = _version(spark, f"{state_dir}/registry", batch_id, REGISTRY_SCHEMA,
-                           initial_registry)
-        new_cache, new_registry = fold_batch(spark, batch, cache, history, candidates,
-                                             f"{state_dir}/batches", batch_id)
-        run_concurrently(
-            lambda: sinks.write_version(spark, new_cache, f"{state_dir}/route_cache", batch_id + 1),
-            lambda: sinks.write_version(spark, new_registry, f"{state_dir}/registry", batch_id + 1))
+        fold_batch(spark, batch, batch_id, state_dir, answers, cache, history)
 
     stream = (spark.readStream.schema(SCHEMAS["app_ids"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
@@ -118,5 +77,4 @@ def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str,
              .option("checkpointLocation", f"{state_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    latest = sinks.latest_version(spark, f"{state_dir}/registry", REGISTRY_SCHEMA)
-    return latest if latest is not None else initial_registry
+    return rows_before(spark, f"{state_dir}/registry", None, history)
