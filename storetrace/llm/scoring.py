@@ -1,9 +1,9 @@
 """Language-model scores: cross-entropy under a target model less that under a background model.
 
-Both models are interpolated four-character models with one vocabulary, the most
-frequent characters of the whole corpus. The background model counts every
-document, the target model those that are marked. Texts that resemble the target
-more than the corpus at large get a negative difference.
+Both models are interpolated two-word models with one vocabulary, all words of the
+corpus. The background model counts every document, the target model those that are
+marked. Texts that resemble the target more than the corpus at large get a negative
+difference.
 """
 
 from __future__ import annotations
@@ -12,111 +12,97 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import regex
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
-from storetrace.llm.batches import text_blocks
+from storetrace.llm.batches import mix, text_blocks, utf8, words
 from storetrace.session import run_dir
 
-SYMBOLS = 40  # the vocabulary: 39 characters and one symbol for all others
-ORDER = 4
-PRIOR = 5.0  # weight of the next shorter context, in characters
+MODELS = ("background", "target")
+# Characters that are words by themselves: marks and symbols, and letters of scripts without spaces.
+_ALONE = regex.compile(r"[^\p{L}\p{M}\p{N}\x20\t-\r]|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 
 
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
+def _word_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different pairs of neighbouring words of each text, as hashes; 0 stands before the first word.
 
-
-def _count_characters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0x110000, np.int64)
+    With each pair come its number in the text, that of either word, and the text's length.
+    """
     for block in text_blocks(batches):
-        for text in block.column("text").to_pylist():
-            found = np.bincount(_codes(text))
-            total[:len(found)] += found
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["code", "n"])
-
-
-def _grams(text: str, symbols: np.ndarray) -> np.ndarray:
-    """The number of each four-character run; the text starts after three characters of padding."""
-    own = np.concatenate([np.zeros(ORDER - 1, np.int64), symbols[_codes(text)]])
-    n = len(own) - ORDER + 1
-    return sum(own[k:k + n] * SYMBOLS ** (ORDER - 1 - k) for k in range(ORDER))
-
-
-def _count_grams(symbols: np.ndarray):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SYMBOLS**ORDER), np.int64)
-        for block in text_blocks(batches):
-            marked = block.column("target").to_numpy(zero_copy_only=False)
-            texts = block.column("text").to_pylist()
-            for side in (False, True):
-                own = [_grams(t, symbols) for t, m in zip(texts, marked) if bool(m) is side and t]
-                if own:
-                    counts[int(side)] += np.bincount(np.concatenate(own), minlength=SYMBOLS**ORDER)
-        used = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[:, used].sum(axis=0)), pa.array(counts[1, used])],
-                                         ["gram", "background", "target"])
-
-    return run
-
-
-def _losses(counts: np.ndarray) -> np.ndarray:
-    """Negative log probability of the last character of every run, given those before it."""
-    probability = np.full(1, 1 / SYMBOLS)
-    for length in range(1, ORDER + 1):
-        own = counts.reshape(-1, SYMBOLS**length).sum(axis=0).reshape(-1, SYMBOLS)
-        shorter = np.tile(probability.reshape(-1, SYMBOLS) if length > 1 else np.full((1, SYMBOLS), probability[0]),
-                          (len(own) // max(1, len(probability) // SYMBOLS), 1))
-        probability = ((own + PRIOR * shorter) / (own.sum(axis=1, keepdims=True) + PRIOR)).ravel()
-    return -np.log(probability).astype(np.float32)
+        spaced = [_ALONE.sub(r" \g<0> ", t.lower()) for t in block.column("text").to_pylist()]
+        found = words(*utf8(pa.array(spaced, pa.large_string())))
+        sizes = np.diff(found.bounds)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        before = np.concatenate([np.zeros(1, np.uint64), found.hashes])[:len(row)]
+        before[found.bounds[:-1][sizes > 0]] = 0
+        salt = mix(row.astype(np.uint64) + np.uint64(1))
+        _, at, n = np.unique(mix(mix(before ^ salt) + found.hashes), return_index=True, return_counts=True)
+        own = [n]
+        for side in (before, found.hashes):
+            _, ids, counts = np.unique(side ^ salt, return_inverse=True, return_counts=True)
+            own.append(counts[ids][at])
+        rows = pa.array(row[at])
+        yield pa.RecordBatch.from_arrays(
+            [block.column("text_id").take(rows), block.column("marked").take(rows), pa.array(before[at].view(np.int64)),
+             pa.array(found.hashes[at].view(np.int64)), *(pa.array(c.astype(np.int64)) for c in (*own, sizes[row[at]]))],
+            ["text_id", "marked", "before", "word", "n", "n_before", "n_word", "n_text"])
+
+
+def _with_word_counts(pairs: DataFrame) -> tuple[DataFrame, Row]:
+    """The pairs with the counts of both words in either model, and the totals of the models."""
+    single = pairs.groupBy("word").agg(*(F.sum(s).alias(f"{s}_word") for s in MODELS))
+    first = pairs.groupBy("before").agg(*(F.sum(s).alias(f"{s}_before") for s in MODELS),
+                                        *(F.greatest(F.lit(1), F.count_if(F.col(s) > 0)).alias(f"{s}_kinds") for s in MODELS))
+    totals = single.agg(F.greatest(F.lit(1), F.count("*")).alias("vocabulary"),
+                        *(F.coalesce(F.sum(f"{s}_word"), F.lit(0)).alias(s) for s in MODELS),
+                        *(F.greatest(F.lit(1), F.count_if(F.col(f"{s}_word") > 0)).alias(f"{s}_kinds") for s in MODELS)).first()
+    return pairs.join(single, "word").join(first, "before").withColumn("pair", F.xxhash64("before", "word")).drop("before", "word"), totals
+
+
+def _loss(model: str, totals: Row) -> Column:
+    """Negative log probability of a pair's second word, given the first, in all texts but its own.
+
+    The more different words follow a word, the more weight has their frequency
+    anywhere; likewise for the vocabulary at large (Witten and Bell's method).
+    """
+    own = "int(marked)" if model == "target" else "1"
+    kinds = totals[f"{model}_kinds"]
+    anywhere = f"({model}_word - {own} * n_word + {kinds / totals['vocabulary']!r}D) / ({totals[model]} - {own} * n_text + {kinds})"
+    return F.expr(f"-ln(({model} - {own} * n + {model}_kinds * {anywhere}) / ({model}_before - {own} * n_before + {model}_kinds))")
 
 
 def score_documents(documents: DataFrame, target: Column) -> DataFrame:
-    """Loss of each text under a target and a background model, for each character.
+    """Loss of each text under a target and a background model, for each word.
 
     ``documents`` needs doc_id (integer) and text, and ``target`` is a condition on its
     rows; null counts as false. Returns one row per input row: doc_id, n_tokens
-    (characters), target_loss, background_loss and difference (target less
-    background, 0 or less where a text is at least as usual in the target). Null
-    and empty texts have no tokens and null losses.
-
-    All texts are counted. What the driver and the workers hold is a table of
-    40 ** 4 numbers for each model, whatever the size of the corpus.
+    (words), target_loss, background_loss and difference (target less
+    background, 0 or less where a text is at least as usual in the target). Null,
+    empty and blank texts have no tokens and null losses.
+
+    Words are compared in lower case. Marks, symbols and the letters of scripts
+    that put no spaces between words count as words. All words and pairs of all
+    texts are counted in tables; the texts meet them in a join on the pair. A text's own
+    words are taken out of the counts it is scored with, so marked texts have no
+    advantage over others like them.
     """
     spark = documents.sparkSession
     base = run_dir(spark, "scoring")
     given = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                             F.coalesce(target, F.lit(False)).alias("target"))
-    frequent = (given.select("text").mapInArrow(_count_characters, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "code").limit(SYMBOLS - 1).toPandas()["code"])
-    symbols = np.zeros(0x110000, np.int8)
-    symbols[frequent.to_numpy(np.int64)] = np.arange(1, len(frequent) + 1)
-    symbols = spark.sparkContext.broadcast(symbols)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_grams(symbols.value)(batches)
-
-    (given.select("text", "target").mapInArrow(count, "gram long, background long, target long").groupBy("gram")
-     .agg(F.sum("background").alias("background"), F.sum("target").alias("target")).write.parquet(f"{base}/grams"))
-    grams = spark.read.parquet(f"{base}/grams").toPandas()
-    tables = np.zeros((2, SYMBOLS**ORDER), np.int64)
-    tables[:, grams["gram"].to_numpy(np.int64)] = grams[["target", "background"]].to_numpy(np.int64).T
-    losses = spark.sparkContext.broadcast(np.stack([_losses(t) for t in tables]))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            counts, means = [], []
-            for text in block.column("text").to_pylist():
-                own = _grams(text, symbols.value)
-                counts.append(len(own))
-                means.append(losses.value[:, own].mean(axis=1, dtype=np.float64).tolist() if len(own) else (None, None))
-            one, two = zip(*means)
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(counts, pa.int64()), pa.array(one, pa.float64()),
-                                              pa.array(two, pa.float64())], ["doc_id", "n_tokens", "target_loss", "background_loss"])
-
-    return given.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, n_tokens long, target_loss double, background_loss double").withColumn(
-        "difference", F.col("target_loss") - F.col("background_loss"))
+                             F.coalesce(target, F.lit(False)).alias("marked")).withColumn("text_id", F.xxhash64("doc_id", "text"))
+    found = given.select("text_id", "text", "marked").mapInArrow(
+        _word_pairs, "text_id long, marked boolean, before long, word long, n long, n_before long, n_word long, n_text long")
+    (found.groupBy("before", "word").agg(F.sum("n").alias("background"), F.sum(F.expr("if(marked, n, 0)")).alias("target"))
+     .write.parquet(f"{base}/pairs"))
+    pairs, totals = _with_word_counts(spark.read.parquet(f"{base}/pairs"))
+    # Equal rows share a text_id: each has its part of the words, and the same mean.
+    scores = (found.withColumn("pair", F.xxhash64("before", "word")).drop("before", "word").join(pairs, "pair")
+              .groupBy("text_id").agg(F.sum("n").alias("n"), *(F.sum(F.col("n") * _loss(s, totals)).alias(s) for s in MODELS)))
+    copies = given.groupBy("text_id", "doc_id").agg(F.count("*").alias("copies"))
+    return (copies.join(scores, "text_id", "left").withColumn("copy", F.explode(F.expr("sequence(1, copies)")))
+            .select("doc_id", F.expr("coalesce(n div copies, 0)").alias("n_tokens"), *(
+                (F.col(s) / F.col("n")).alias(f"{s}_loss") for s in reversed(MODELS)))
+            .withColumn("difference", F.col("target_loss") - F.col("background_loss")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

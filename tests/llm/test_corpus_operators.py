@@ -132,6 +132,17 @@ def test_languages_and_scores_on_held_out_texts(spark):
     assert max(scored[i] for i in range(41, 80, 2)) < min(scored[i] for i in range(40, 80, 2)) and scored[90] is None
 
 
+def test_scores_know_rare_scripts_and_words(spark):
+    common = "".join(map(chr, range(33, 127)))
+    latin = [(k, f"{common} {prose(k, 60)}") for k in range(40)]
+    texts = ["мир дом лес", "сад кот нос", "山水", "火土"]  # made up; each two are equally long
+    rows = spark.createDataFrame(latin + [(100 + k, texts[k % 4]) for k in range(12)], "doc_id long, text string")
+    marked = F.col("doc_id").isin(*range(20), 100, 102, 104, 106)
+    found = {r["doc_id"]: r for r in scoring.score_documents(rows, marked).collect()}
+    assert found[108]["difference"] < found[109]["difference"] and found[110]["difference"] < found[111]["difference"]
+    assert found[108]["n_tokens"] == 3 and found[110]["n_tokens"] == 2
+
+
 def test_packed_pieces_hold_every_token_once(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
