@@ -2,8 +2,10 @@
 
 A pass sorts the vectors by a string of random hyperplane signs and compares
 each one with its next neighbours in that order. Vectors at a small angle share
-long prefixes, so a few dozen passes bring nearly every close pair into some
-window. Pairs are verified by their cosine and united across passes.
+long prefixes, so every pass brings some of the close pairs into a window. Pairs
+are verified by their cosine and united across passes. Large tables and dense
+groups need more passes than others: they go on until as many passes as led to the
+last new link have found no further one.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from storetrace.llm.batches import sorted_groups
 from storetrace.llm.components import block_pairs, connected_components, reach
 from storetrace.session import run_dir
 
-PASSES, WINDOW, SIGNS = 32, 128, 62
+PASSES, WINDOW, SIGNS = 32, 128, 62  # passes are made so many at a time
 GROUP_BLOCK = 64
 
 
@@ -40,7 +42,7 @@ def _hyperplanes(turn: int, size: int) -> np.ndarray:
     return np.random.default_rng([turn, size]).standard_normal((size, SIGNS))
 
 
-def _sign_codes(passes: int):
+def _sign_codes(turns: range):
     """For every pass the signs of a vector against random hyperplanes, first sign highest."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[tuple[int, int], np.ndarray] = {}
@@ -52,7 +54,7 @@ def _sign_codes(passes: int):
                 rows = np.flatnonzero(lengths == size)
                 part = batch.take(pa.array(rows))
                 x = np.frombuffer(b"".join(part.column("unit").to_pylist()), np.float64).reshape(len(rows), size)
-                for turn in range(passes):
+                for turn in turns:
                     if (turn, size) not in planes:
                         planes[turn, size] = _hyperplanes(turn, int(size))
                     codes = ((x @ planes[turn, size]) > 0) @ weights
@@ -114,6 +116,26 @@ def _count_links(cosine: float):
     return run
 
 
+def _linked_groups(distinct: DataFrame, cosine: float, passes: int, window: int, base: str) -> DataFrame:
+    """Groups (node, component) of the vectors; the number of passes follows from what they find."""
+    spark = distinct.sparkSession
+    groups = spark.createDataFrame([], "node long, component long")
+    done, wanted = 0, 2 * passes
+    while done < wanted:
+        ordered = (distinct.mapInArrow(_sign_codes(range(done, done + passes)), "turn int, size int, code long, doc long, unit binary")
+                   .repartitionByRange("turn", "size", "code", "doc").sortWithinPartitions("turn", "size", "code", "doc"))
+        links = ordered.mapInArrow(_windows(window, cosine), "a long, b long").where("a <> b").distinct()
+        for end in ("a", "b"):
+            links = links.join(groups.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+        links.where("a <> b").distinct().write.parquet(f"{base}/links-{done}")
+        links = spark.read.parquet(f"{base}/links-{done}")
+        done += passes
+        if not links.isEmpty():
+            groups = connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+            wanted = 2 * done
+    return groups
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, passes: int = PASSES,
                            window: int = WINDOW) -> DataFrame:
     """Groups of vectors with a cosine of at least ``cosine``.
@@ -140,10 +162,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, passes: int
                               ).write.parquet(f"{base}/distinct")
     distinct = spark.read.parquet(f"{base}/distinct")
 
-    ordered = (distinct.mapInArrow(_sign_codes(passes), "turn int, size int, code long, doc long, unit binary")
-               .repartitionByRange("turn", "size", "code", "doc").sortWithinPartitions("turn", "size", "code", "doc"))
-    groups = connected_components(ordered.mapInArrow(_windows(window, cosine), "a long, b long").distinct())
-    groups = groups.withColumnRenamed("node", "doc")
+    groups = _linked_groups(distinct, cosine, passes, window, base).withColumnRenamed("node", "doc")
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     pairs = block_pairs(groups.join(sizes, "component").join(distinct, "doc"), ["component"], GROUP_BLOCK)
     counts = pairs.mapInArrow(_count_links(cosine), "doc long, links long").groupBy("doc").agg(F.sum("links").alias("links"))

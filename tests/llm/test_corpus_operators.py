@@ -97,6 +97,17 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert all(found[k]["kept"] and found[k]["n_links"] == 0 for k in (152, 900, 901, 902, 903))
 
 
+def test_close_pairs_in_a_dense_group_are_found(spark):
+    rng = np.random.default_rng(5)
+    x = 1.53 * rng.standard_normal(32) + rng.standard_normal((3000, 32))  # cosines near 0.7
+    x[1::50] = x[::50] + 0.45 * rng.standard_normal((60, 32))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in near_vectors.near_duplicate_vectors(rows, passes=8, window=16).collect()}
+    assert sum(found.values()) >= 0.95 * expected.sum() > 50
+
+
 def test_quality_statistics_and_junk(spark):
     good = [(k, prose(k, 80 + k % 50), "en", "a") for k in range(300)]
     junk = [(1000 + k, " ".join(w + "###" for w in prose(k, 90).split()), "en", "a") for k in range(20)]
