@@ -3,7 +3,8 @@
 Documents of one language and source share an estimate of the centre and the
 covariance of their transformed statistics. The minimum covariance determinant
 method fits it to the three quarters of them that lie closest together, so junk
-does not bend it. A document far from its group by Mahalanobis distance is rejected.
+does not bend it. The fewer documents a group has, the more its estimate leans on
+that of its language over all sources. A document far from its group by Mahalanobis distance is rejected.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ CORE = 0.75  # share of a group that its estimate rests on
 CONSISTENCY = 1.41
 FLOOR = 0.1  # least standard deviation of a feature
 STEPS = 4
-SMALL_GROUP = 200  # smaller groups of language and source are estimated together
+PRIOR = 200  # weight of the language in the estimate of a language and source, in documents
 
 
 def _statistics(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,6 +94,19 @@ def _estimates(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"peers": rows["peers"], "centre": centres, "precision": precisions})
 
 
+def _blended(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Centre and inverse covariance between those of a group and of its language, by the group's size."""
+    size = len(FEATURES)
+    for rows in batches:
+        centres, precisions = [], []
+        for n, *pair in zip(rows["n"], rows["centre"], rows["lang_centre"], rows["precision"], rows["lang_precision"]):
+            own = n / (n + PRIOR)
+            centre, lang_centre, covariance, lang_covariance = *pair[:2], *(np.linalg.inv(np.array(p).reshape(size, size)) for p in pair[2:])
+            centres.append(own * np.array(centre) + (1 - own) * np.array(lang_centre))
+            precisions.append(np.linalg.inv(own * covariance + (1 - own) * lang_covariance).ravel())
+        yield pd.DataFrame({"own": rows["own"], "centre": centres, "precision": precisions})
+
+
 def fit_groups(points: DataFrame, base: str) -> DataFrame:
     """Estimates (peers, centre, precision) for the points (peers, f0, f1, ...) of each group.
 
@@ -134,7 +148,8 @@ def judge_documents(documents: DataFrame, max_distance: float = 5.5) -> DataFram
     base_failed or farther than ``max_distance`` standard deviations).
 
     Null, empty and blank texts have no words and fail. Repeated rows are judged
-    alike. Groups of fewer than 200 documents are estimated together.
+    alike. A group is a language and source; its estimate is blended with that of
+    the language, which weighs as much as 200 documents.
     """
     spark = documents.sparkSession
     base = run_dir(spark, "quality")
@@ -144,14 +159,18 @@ def judge_documents(documents: DataFrame, max_distance: float = 5.5) -> DataFram
                      ).write.parquet(f"{base}/statistics")
     counted = spark.read.parquet(f"{base}/statistics").withColumn(
         "base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")).withColumn(
-        "own", F.xxhash64(F.col("lang").isNull(), "lang", F.col("source").isNull(), "source"))
-    passed = counted.where("not base_failed")
-    large = passed.groupBy("own").agg(F.count("*").alias("n")).where(F.col("n") >= SMALL_GROUP).select("own", F.col("own").alias("peers"))
-    points = passed.join(large, "own", "left").select(
-        "doc_id", F.coalesce("peers", F.lit(0).cast("long")).alias("peers"), *(F.expr(x).alias(f"f{i}") for i, x in enumerate(FEATURES)))
-    points.write.parquet(f"{base}/points")
+        "own", F.xxhash64(F.col("lang").isNull(), "lang", F.col("source").isNull(), "source")).withColumn(
+        "language", F.xxhash64(F.col("lang").isNull(), "lang"))
+    (counted.where("not base_failed").select("doc_id", "own", "language", *(F.expr(x).alias(f"f{i}") for i, x in enumerate(FEATURES)))
+     .write.parquet(f"{base}/points"))
     points = spark.read.parquet(f"{base}/points")
-    judged = points.join(fit_groups(points, base), "peers").select("doc_id", F.sqrt(_distance()).alias("distance")).dropDuplicates(["doc_id"])
+    fit_groups(points.withColumn("peers", F.explode(F.array("own", "language"))).drop("own", "language"), base).write.parquet(f"{base}/estimates")
+    estimates = spark.read.parquet(f"{base}/estimates")
+    groups = (points.groupBy("own", "language").agg(F.count("*").alias("n")).join(estimates.withColumnRenamed("peers", "own"), "own")
+              .join(estimates.select(F.col("peers").alias("language"), F.col("centre").alias("lang_centre"),
+                                     F.col("precision").alias("lang_precision")), "language")
+              .mapInPandas(_blended, "own long, centre array<double>, precision array<double>"))
+    judged = points.join(groups, "own").select("doc_id", F.sqrt(_distance()).alias("distance")).dropDuplicates(["doc_id"])
     return counted.join(judged, "doc_id", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= max_distance)).alias("kept"), "distance")

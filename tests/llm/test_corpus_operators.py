@@ -118,6 +118,14 @@ def test_quality_statistics_and_junk(spark):
     assert tuple(found[2001])[1:7] == (10, 10, 0, 1, 6, True)
 
 
+def test_small_languages_are_judged_by_their_own_texts(spark):
+    rows = [(k, prose(k, 90), "aa", "s") for k in range(150)] + [(200 + k, prose(k, 90).title(), "bb", f"s{k % 2}") for k in range(40)]
+    junk = [(300 + k, " ".join(w + "###" for w in prose(k, 90).title().split()), "bb", "s0") for k in range(3)]
+    table = spark.createDataFrame(rows + junk, "doc_id long, text string, lang string, source string")
+    found = {r["doc_id"]: r["kept"] for r in quality.judge_documents(table).collect()}
+    assert all(found[i] for i, *_ in rows) and not any(found[i] for i, *_ in junk)
+
+
 def test_shared_lines_go(spark):
     rows = [(k, f" Shared line \nown {k}\n") for k in range(12)] + [(50, None), (51, "SHARED LINE")]
     found = {r["doc_id"]: tuple(r)[1:] for r in lines.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
