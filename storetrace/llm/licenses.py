@@ -1,7 +1,7 @@
 """Licence notices in documents, found through a positional index of rare words.
 
-Every notice has key phrases that must stand in a text word for word. Of a key
-phrase's words, the two that fewest notices hold are indexed with their places. A
+Every notice has key phrases that must stand in a text word for word, its version
+among them. Of the first key phrase's words, the two that fewest notices hold are indexed with their places. A
 document is searched for these rare words only; two of them at the right distance
 from each other fix where the notice would stand, and only there is it verified.
 """
@@ -24,13 +24,10 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Usual notices of further licences and wordings, with the phrase that must be there.
+# Usual notices of further licences and wordings, with the phrases that must be there.
 NOTICES = [
-    ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    ("lgpl-3", "licensed under the gnu lesser general public license version 3", "gnu lesser general public license"),
-    ("agpl-3", "licensed under the gnu affero general public license version 3", "gnu affero general public license"),
-    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    ("mpl-2", "subject to the terms of the mozilla public license version 2 0", "mozilla public license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "redistribution and use in source and binary forms"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
@@ -42,6 +39,16 @@ NOTICES = [
     ("cc0", "cc0 1 0 universal", "cc0 1 0"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 ]
+GNU = [("gpl-2", "general", "2"), ("gpl-3", "general", "3"), ("lgpl-2", "library general", "2"),
+       ("lgpl-2.1", "lesser general", "2 1"), ("lgpl-3", "lesser general", "3"), ("agpl-3", "affero general", "3")]
+NOTICES += [(label, f"licensed under the gnu {name} public license {v}{version}", f"gnu {name} public license {v}{version}")
+            for label, name, version in GNU for v in ("version ", "v", "v ")]
+# File headers, for a version or later ones ("either version") and for one version only.
+NOTICES += [
+    (label, f"under the terms of the gnu {name} public license as published by the free software foundation {either}version {version}",
+     f"gnu {name} public license as published by the free software foundation", f"{either}version {version}")
+    for label, name, version in GNU for either in ("either ", "")
+]
 LEAST_SHARE = 0.6  # of a notice's words that must stand in their places
 
 # ASCII letters and digits and all other characters beyond ASCII make words; A-Z become a-z.
@@ -51,24 +58,25 @@ _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122
 class Notice(NamedTuple):
     label: str
     words: list[bytes]
-    key_start: int
-    key: list[bytes]
-    rare: list[tuple[bytes, int]]  # two rare words of the key phrase, with their places in the notice
+    keys: list[tuple[int, list[bytes]]]  # key phrases with their places in the notice
+    rare: list[tuple[bytes, int]]  # two rare words of the first key phrase, with their places in the notice
     is_phrase: bool
 
 
 def build_index() -> dict[bytes, list[Notice]]:
     """Notices by the rarest word of their key phrase."""
-    texts = [(label, phrase, phrase, True) for phrase, label in PHRASES.items()]
-    texts += [(label, text, key, False) for label, text, key in NOTICES]
+    texts = [(label, phrase, [phrase], True) for phrase, label in PHRASES.items()]
+    texts += [(label, text, keys, False) for label, text, *keys in NOTICES]
     holding = Counter(w for _, text, _, _ in texts for w in set(text.encode().split()))
     index: dict[bytes, list[Notice]] = defaultdict(list)
-    for label, text, key, is_phrase in texts:
-        words, key_words = text.encode().split(), key.encode().split()
-        start = next(k for k in range(len(words)) if words[k:k + len(key_words)] == key_words)
+    for label, text, phrases, is_phrase in texts:
+        words, keys = text.encode().split(), []
+        for key in (p.encode().split() for p in phrases):
+            keys.append((next(k for k in range(len(words)) if words[k:k + len(key)] == key), key))
+        start, key_words = keys[0]
         ranked = sorted((-math.log(len(texts) / holding[w]), k) for k, w in enumerate(key_words))
         rare = [(key_words[k], start + k) for _, k in ranked[:2]]
-        index[rare[0][0]].append(Notice(label, words, start, key_words, rare, is_phrase))
+        index[rare[0][0]].append(Notice(label, words, keys, rare, is_phrase))
     return dict(index)
 
 
@@ -86,8 +94,8 @@ def find_notices(words: list[bytes], index: dict[bytes, list[Notice]]) -> list[t
         for notice in index[rarest]:
             (first, i), (second, j) = notice.rare
             for at in {p - i for p in places[first]} & {p - j for p in places[second]}:
-                start = at + notice.key_start
-                if start >= 0 and words[start:start + len(notice.key)] == notice.key:
+                start = at + notice.keys[0][0]
+                if start >= 0 and all(words[at + k:at + k + len(key)] == key for k, key in notice.keys):
                     same = sum(0 <= at + k < len(words) and words[at + k] == w for k, w in enumerate(notice.words))
                     if same >= LEAST_SHARE * len(notice.words):
                         found.append((start, notice, same / len(notice.words)))

@@ -55,6 +55,20 @@ def test_licence_phrases_and_notices(spark):
     assert found[4]["labels"] == "cc-by-nc,gpl-3" and found[4]["base_labels"] == "cc-by-nc"
 
 
+def test_licence_file_headers():
+    index = licenses.build_index()
+
+    def labels(name: str, version: str) -> set[str]:
+        text = (f"# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {name} Public License as "
+                f"published by\n# the Free Software Foundation{version} of the License")
+        return {n.label for _, n, _ in licenses.find_notices(text.lower().encode().translate(licenses._WORDS).split(), index)}
+
+    assert labels("General", ", either version 3") == {"gpl-3"} and labels("General", "; either version 2") == {"gpl-2"}
+    assert labels("General", "; version 2") == {"gpl-2"} and labels("Lesser General", "; either\n# version 2.1") == {"lgpl-2.1"}
+    assert labels("Lesser General", ", either version 3") == {"lgpl-3"} and labels("Affero General", ", either version 3") == {"agpl-3"}
+    assert labels("Library General", "; either version 2") == {"lgpl-2"}
+
+
 def components(sets: dict[int, set], percent: int) -> dict[int, int]:
     label = {i: i for i in sets}
     for _ in sets:
