@@ -77,6 +77,11 @@ def html_unescape(c: Column) -> Column:
                            F.lit("unescapeHtml4"), text)
 
 
+def _decoded(source: Column, part: Column) -> Column:
+    """A part of ``source`` with its references decoded, if the source has any."""
+    return F.when(F.instr(source, "&") == 0, part).otherwise(html_unescape(part))
+
+
 def inert_removed(body: Column) -> Column:
     """The page with comments, scripts and styles removed."""
     return F.regexp_replace(body, _INERT, "")
@@ -86,23 +91,19 @@ def attr_value(tag: Column, name: str) -> Column:
     """Decoded value of attribute ``name`` of one start tag; '' when valueless or absent."""
     raw = F.regexp_extract(tag, _skip_to(name) + r"\s*=\s*(" + _VALUE + ")", 1)
     unquoted = F.regexp_replace(raw, r"""(?s)^"(.*)"$|^'(.*)'$""", "$1$2")
-    return html_unescape(unquoted)
-
+    return _decoded(tag, unquoted)
 
-def meta_tags(clean_body: Column) -> Column:
-    """Array of the ``<meta ...>`` start tags of a page, in document order."""
-    return F.regexp_extract_all(clean_body, F.lit(_META), 0)
 
+def named_metas(clean_body: Column) -> Column:
+    """Array of the ``<meta ...>`` start tags that have a ``content``, each with its name, in document order."""
+    tags = F.filter(F.regexp_extract_all(clean_body, F.lit(_META), 0), lambda t: t.rlike(_skip_to("content")))
+    return F.transform(tags, lambda t: F.struct(attr_value(t, "name").alias("name"), t.alias("tag")))
 
-def meta_content(tags: Column, name: str) -> Column:
-    """``content`` of the first meta tag with such an attribute whose ``name`` equals ``name``; '' when absent."""
-    hits = F.filter(tags, lambda t: (attr_value(t, "name") == F.lit(name)) & t.rlike(_skip_to("content")))
-    return F.coalesce(attr_value(F.get(hits, 0), "content"), F.lit(""))
 
-
-def anchors(clean_body: Column) -> Column:
-    """Array of the anchors of a page, each with its start tag and content."""
-    return F.regexp_extract_all(clean_body, F.lit(_ANCHOR), 0)
+def meta_content(metas: Column, name: str) -> Column:
+    """``content`` of the first of the :func:`named_metas` whose name is ``name``; '' when absent."""
+    tag = F.get(F.filter(metas, lambda m: m["name"] == F.lit(name)), 0)["tag"]
+    return F.coalesce(attr_value(tag, "content"), F.lit(""))
 
 
 def _first_text(content: Column) -> Column:
@@ -120,13 +121,14 @@ def _first_text(content: Column) -> Column:
     return F.when(F.instr(content, "<") == 0, content).otherwise(walked)
 
 
-def labeled_href(anchor_list: Column, label: str) -> Column:
-    """``href`` of the first anchor whose first direct text contains ``label``; '' when none.
+def labeled_anchors(clean_body: Column) -> Column:
+    """Array of the anchors of a page, each with its label: its own first text, not one nested in a ``<span>``."""
+    anchors = F.regexp_extract_all(clean_body, F.lit(_ANCHOR), 0)
+    return F.transform(anchors, lambda a: F.struct(
+        _decoded(a, _first_text(F.regexp_extract(a, _ANCHOR, 2))).alias("label"), a.alias("anchor")))
 
-    The label test is case-sensitive and looks only at the anchor's own first
-    text node: a label nested in a ``<span>`` does not count.
-    """
-    hits = F.filter(anchor_list, lambda a: F.instr(
-        html_unescape(_first_text(F.regexp_extract(a, _ANCHOR, 2))), label) > 0)
-    tag = F.regexp_extract(F.get(hits, 0), _ANCHOR, 1)
-    return F.coalesce(attr_value(F.concat(F.lit(" "), tag), "href"), F.lit(""))
+
+def labeled_href(anchors: Column, label: str) -> Column:
+    """``href`` of the first of the :func:`labeled_anchors` whose label contains ``label``, by case; '' when none."""
+    hit = F.get(F.filter(anchors, lambda a: F.instr(a["label"], label) > 0), 0)["anchor"]
+    return F.coalesce(attr_value(F.concat(F.lit(" "), F.regexp_extract(hit, _ANCHOR, 1)), "href"), F.lit(""))

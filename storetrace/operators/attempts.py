@@ -17,10 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetrace.operators.extract import lookup_fields, page_fields, seller_fields
+from storetrace.operators.extract import PAGE_FIELDS, json_value, lookup_fields, seller_fields, seller_is_valid, with_page_fields
 from storetrace.stores import STORES
 
 KEYS = ["store", "bundle_id", "kind"]
+ALL_FIELDS = (*PAGE_FIELDS, "lookup", "seller")
+# What a developer URL can come from.
+URL_FIELDS = ("developer_url", "lookup", "seller")
 
 
 def retry_limit(store: Column) -> Column:
@@ -32,36 +35,38 @@ def retry_limit(store: Column) -> Column:
     return limit
 
 
-def attempt_succeeded(df: DataFrame) -> Column:
-    """True for an attempt that counts as a success for its store."""
-    store, body = F.col("store"), F.col("body")
-    base = (F.col("attempt") <= retry_limit(store)) & F.col("error").isNull()
-    galaxy = seller_fields(body)["valid"]
-    return (F.when(store == "galaxy", base & galaxy)
-            .when(store == "android", base & (F.col("status_code") == 200)
-                  & F.coalesce(F.length(body) > 0, F.lit(False)))
-            .otherwise(base & (F.col("status_code") == 200)))
-
-
-def _fields(ok: Column, groups: Sequence[str]) -> Column:
-    """The named groups of fields of a successful attempt (null for the others)."""
-    kind, store, body = F.col("kind"), F.col("store"), F.col("body")
-    found = {"page": F.when(ok & (kind == "page"), page_fields(body)),
-             "lookup": F.when(ok & (store == "apple") & (kind == "lookup"), lookup_fields(body)),
-             "seller": F.when(ok & (store == "galaxy"), seller_fields(body))}
-    return F.struct(*[found[g].alias(g) for g in groups])
-
+def with_fields(fetch_log: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """The captures plus ``ok``, whether the attempt counts as a success for its store, and ``fields``.
 
-def resolve_with_fields(fetch_log: DataFrame, groups: Sequence[str] = ("page", "lookup", "seller")) -> DataFrame:
-    """One row per request with its outcome, last attempt and the winning attempt's fields.
-
-    ``groups`` names the fields to extract; without any, no body is parsed beyond
-    the success test.
+    ``fields`` names what to read from the bodies of successful attempts: values of a page, ``lookup``
+    and ``seller``. They come as a struct with the parts page, lookup and seller, as far as they are named.
+    """
+    columns = fetch_log.columns
+    kind, store, body, ok = F.col("kind"), F.col("store"), F.col("body"), F.col("ok")
+    base = (F.col("attempt") <= retry_limit(store)) & F.col("error").isNull()
+    rows = fetch_log.withColumn("_value", F.when((store == "galaxy") & base, json_value(body)))
+    rows = rows.withColumn("ok", F.coalesce(
+        F.when(store == "galaxy", base & seller_is_valid(F.col("_value"), body))
+        .when(store == "android", base & (F.col("status_code") == 200) & (F.length(body) > 0))
+        .otherwise(base & (F.col("status_code") == 200)), F.lit(False)))
+    parts = []
+    if names := [f for f in fields if f in PAGE_FIELDS]:
+        rows = with_page_fields(rows, names, ok & (kind == "page"))
+        parts.append(F.col("page"))
+    if "lookup" in fields:
+        parts.append(F.when(ok & (store == "apple") & (kind == "lookup"), lookup_fields(body)).alias("lookup"))
+    if "seller" in fields:
+        parts.append(F.when(ok & (store == "galaxy"), seller_fields(F.col("_value"))).alias("seller"))
+    return rows.select(*columns, "ok", (F.struct(*parts) if parts else F.lit(None)).alias("fields"))
+
+
+def resolve_with_fields(fetch_log: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """One row per request with its outcome, last attempt and the winning attempt's ``fields``.
+
+    Without any, no body is parsed beyond the success test.
     """
-    ok = attempt_succeeded(fetch_log)
-    fields = _fields(ok, groups) if groups else F.lit(None)
-    rows = fetch_log.select(*KEYS, "fetch_id", "url", "attempt", "status_code", "error",
-                            "fetched_at", ok.alias("ok"), fields.alias("fields"))
+    rows = with_fields(fetch_log, fields).select(*KEYS, "fetch_id", "url", "attempt", "status_code", "error",
+                                                 "fetched_at", "ok", "fields")
     winner = F.struct("attempt", "status_code", "fetch_id", "url", "fetched_at", "fields")
     last = F.struct("url", "error")
     agg = rows.groupBy(*KEYS).agg(
@@ -94,7 +99,7 @@ RESOLVED_COLUMNS = ["store", "bundle_id", "kind", "outcome", "attempt", "status_
 
 def resolve_attempts(fetch_log: DataFrame) -> DataFrame:
     """One outcome per captured store request (ok / failed / pending)."""
-    return resolve_with_fields(fetch_log, groups=()).select(*RESOLVED_COLUMNS)
+    return resolve_with_fields(fetch_log, fields=()).select(*RESOLVED_COLUMNS)
 
 
 def outcome_counts(resolved: DataFrame) -> DataFrame:

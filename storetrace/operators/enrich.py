@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetrace.functions.text import blank_to_empty
-from storetrace.operators.extract import LOOKUP_FIELDS
+from storetrace.operators.extract import LOOKUP_FIELDS, PAGE_FIELDS
 from storetrace.stores import FETCHED_STORES
 
 PAGE_OUT = {"appstore_store_id": "store_id", "appstore_bundle_id": "bundle_id_tag",
@@ -21,7 +21,7 @@ PAGE_OUT = {"appstore_store_id": "store_id", "appstore_bundle_id": "bundle_id_ta
 LINK_OUT = {"developerWebsite": "developer_website", "appSupportUrl": "app_support",
             "privacyPolicyUrl": "privacy_policy"}
 
-# Output columns of each page store, in order: (output name, page field or None).
+# Output columns of each page store, in order.
 PAGE_STORE_COLUMNS: dict[str, list[str]] = {
     "android": ["appstore_store_id", "appstore_bundle_id", "appstore_developer_url"],
     "zeasn": ["appstore_store_id", "appstore_bundle_id", "appstore_developer_url"],
@@ -32,9 +32,18 @@ PAGE_STORE_COLUMNS: dict[str, list[str]] = {
 }
 
 
+_FIELD_OF = {"app_store_id": "store_id", **PAGE_OUT, **LINK_OUT}
+
+
+def fields_of(store: str) -> tuple[str, ...]:
+    """The fields to read from the store's captures, for its result and its failures."""
+    if store == "galaxy":
+        return ("lookup", "seller")
+    return (*(PAGE_FIELDS if store == "apple" else [_FIELD_OF[c] for c in PAGE_STORE_COLUMNS[store]]), "lookup")
+
+
 def _page_value(name: str) -> Column:
-    field = {"app_store_id": "store_id", **PAGE_OUT, **LINK_OUT}[name]
-    return blank_to_empty(F.col("fields.page")[field]).alias(name)
+    return blank_to_empty(F.col("fields.page")[_FIELD_OF[name]]).alias(name)
 
 
 def _ok(resolved: DataFrame, store: str, kind: str, routed: DataFrame) -> DataFrame:
@@ -94,26 +103,33 @@ def enrich(resolved: DataFrame, routes: DataFrame, store: str) -> DataFrame:
     return enrich_page_store(resolved, routed, store)
 
 
+def primary_kind() -> Column:
+    """The kind of request that decides whether a store has an ID."""
+    return F.when(F.col("store").isin("apple", "galaxy"), F.lit("lookup")).otherwise(F.lit("page"))
+
+
+def has_row() -> Column:
+    """Whether a successful answer gives a result row: all do but apple lookups that found nothing."""
+    return (F.col("store") != "apple") | F.col("fields.lookup.found")
+
+
+def url_field() -> Column:
+    """The developer URL among an answer's fields, '' if there is none."""
+    fields = F.col("fields")
+    return blank_to_empty(F.when(F.col("store") == "apple", fields["lookup"]["sellerUrl"])
+                          .when(F.col("store") == "galaxy", fields["seller"]["site"])
+                          .otherwise(fields["page"]["developer_url"]))
+
+
 def developer_urls(resolved: DataFrame) -> DataFrame:
     """(bundle_id, developer_url, source_store) of every request that gives a result row.
 
     One pass over the resolved requests of all fetched stores; each store has
     its own field for the URL.
     """
-    fields = F.col("fields")
-    answered = resolved.where(F.col("store").isin(*FETCHED_STORES) & (F.col("kind") == _primary_kind())
-                              & (F.col("outcome") == "ok")
-                              & ((F.col("store") != "apple") | fields["lookup"]["found"]))
-    url = (F.when(F.col("store") == "apple", fields["lookup"]["sellerUrl"])
-           .when(F.col("store") == "galaxy", fields["seller"]["site"])
-           .otherwise(fields["page"]["developer_url"]))
-    return answered.select("bundle_id", blank_to_empty(url).alias("developer_url"),
-                           F.col("store").alias("source_store"))
-
-
-def _primary_kind() -> Column:
-    """The kind of request that decides whether a store has an ID."""
-    return F.when(F.col("store").isin("apple", "galaxy"), F.lit("lookup")).otherwise(F.lit("page"))
+    answered = resolved.where(F.col("store").isin(*FETCHED_STORES) & (F.col("kind") == primary_kind())
+                              & (F.col("outcome") == "ok") & has_row())
+    return answered.select("bundle_id", url_field().alias("developer_url"), F.col("store").alias("source_store"))
 
 
 def fetch_failures(resolved: DataFrame, routes: DataFrame) -> DataFrame:
@@ -121,7 +137,7 @@ def fetch_failures(resolved: DataFrame, routes: DataFrame) -> DataFrame:
 
     Columns match :func:`store_failures`; ``checked_columns`` is null here.
     """
-    mine = resolved.where(F.col("store").isin(*FETCHED_STORES) & (F.col("kind") == _primary_kind()))
+    mine = resolved.where(F.col("store").isin(*FETCHED_STORES) & (F.col("kind") == primary_kind()))
     mine = mine.join(routes.select("bundle_id", "store").distinct(), ["bundle_id", "store"],
                      "left_semi")
     not_found = ((F.col("store") == "apple") & (F.col("outcome") == "ok")

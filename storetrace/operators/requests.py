@@ -28,9 +28,9 @@ def build_requests(routes: DataFrame) -> DataFrame:
 def build_apple_page_requests(lookups: DataFrame) -> DataFrame:
     """Second-stage apple requests: one store page per found lookup track.
 
-    ``lookups`` holds (bundle_id, trackId) of resolved, non-empty lookups.
+    ``lookups`` holds (bundle_id, trackId) of resolved, non-empty lookups. One whose
+    track ID is missing or no whole number has no page to ask for and gives no row.
     """
     prefix, _, suffix = APPLE_PAGE_TEMPLATE.partition("{id}")
-    return lookups.select("bundle_id", F.col("trackId").cast("bigint").alias("track_id"),
-                          F.concat(F.lit(prefix), F.col("trackId").cast("string"),
-                                   F.lit(suffix)).alias("url"))
+    tracks = lookups.select("bundle_id", F.col("trackId").try_cast("bigint").alias("track_id")).where("track_id is not null")
+    return tracks.select("*", F.concat(F.lit(prefix), F.col("track_id").cast("string"), F.lit(suffix)).alias("url"))

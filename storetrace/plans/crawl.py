@@ -76,8 +76,8 @@ def _fetched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The meta values of each fetched channel page, from its first successful capture."""
     won = crawl_status(spark, tables_dir).where(F.col("outcome") == "ok").select("url", "status_code", "capture_id")
     captures = read_table(spark, tables_dir, "channel_pages").join(won.select("capture_id"), "capture_id", "left_semi")
-    fields = extract.page_fields(F.col("body"))
-    read = captures.select("capture_id", *[fields[k].alias(k) for k in extract.META_FIELDS]).dropDuplicates(["capture_id"])
+    read = extract.with_page_fields(captures.select("capture_id", "body"), tuple(extract.META_FIELDS)).select(
+        "capture_id", "page.*").dropDuplicates(["capture_id"])
     return won.join(read, "capture_id")
 
 

@@ -28,7 +28,7 @@ def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retry_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending requests to hand back to the fetcher."""
     return attempts.retry_requests(
-        attempts.resolve_with_fields(read_table(spark, tables_dir, "fetch_log"), groups=()))
+        attempts.resolve_with_fields(read_table(spark, tables_dir, "fetch_log"), fields=()))
 
 
 def enrich_store(spark: SparkSession, tables_dir: str, store: str,
@@ -43,7 +43,7 @@ def enrich_store(spark: SparkSession, tables_dir: str, store: str,
     """
     out_dir = out_dir or run_dir(spark, f"enrich-{store}")
     log = read_captures(spark, tables_dir, store)
-    attempts.resolve_with_fields(log).write.mode("overwrite").parquet(f"{out_dir}/resolved")
+    attempts.resolve_with_fields(log, enrich.fields_of(store)).write.mode("overwrite").parquet(f"{out_dir}/resolved")
     resolved = spark.read.parquet(f"{out_dir}/resolved")
     routes = routed_ids(spark, tables_dir).where(F.col("store") == store)
     sinks.write_routes(spark, routes, f"{out_dir}/routes")
@@ -101,18 +101,16 @@ def extract_store_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three appstore meta values of every captured HTML page."""
     log = read_table(spark, tables_dir, "fetch_log")
     pages = log.where((F.col("kind") == "page") & F.col("body").isNotNull())
-    fields = extract.page_fields(F.col("body"))
-    return _distinct_fetches(pages.select("fetch_id", *[fields[k].alias(k)
-                                                        for k in extract.META_FIELDS]))
+    read = extract.with_page_fields(pages.select("fetch_id", "body"), tuple(extract.META_FIELDS))
+    return _distinct_fetches(read.select("fetch_id", "page.*"))
 
 
 def extract_labeled_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Developer, support and privacy links of every captured HTML page."""
     log = read_table(spark, tables_dir, "fetch_log")
     pages = log.where((F.col("kind") == "page") & F.col("body").isNotNull())
-    fields = extract.page_fields(F.col("body"))
-    return _distinct_fetches(pages.select("fetch_id", *[fields[k].alias(k)
-                                                        for k in extract.LINK_FIELDS]))
+    read = extract.with_page_fields(pages.select("fetch_id", "body"), tuple(extract.LINK_FIELDS))
+    return _distinct_fetches(read.select("fetch_id", "page.*"))
 
 
 def extract_lookup_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,15 +130,17 @@ def extract_lookup_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_seller_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seller fields and body validity of every captured galaxy body."""
     log = read_table(spark, tables_dir, "fetch_log")
-    f = extract.seller_fields(F.col("body"))
-    return _distinct_fetches(log.where(F.col("store") == "galaxy").select(
-        "fetch_id", f["valid"].alias("valid"), *[f[k].alias(k) for k in extract.SELLER_FIELDS]))
+    read = log.where(F.col("store") == "galaxy").select("fetch_id", "body", extract.json_value(F.col("body")).alias("value"))
+    # Only an object has fields, so the text of a JSON string that holds one gives none.
+    value = F.when(F.col("body").rlike(r"^\s*\{"), F.col("value"))
+    return _distinct_fetches(read.select("fetch_id", extract.seller_is_valid(F.col("value"), F.col("body")).alias("valid"),
+                                         extract.seller_fields(value).alias("seller"))).select("fetch_id", "valid", "seller.*")
 
 
 def build_apple_page_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second-stage apple store page requests, one per found lookup."""
     lookups_only = read_captures(spark, tables_dir, "apple").where(F.col("kind") == "lookup")
-    found = attempts.resolve_with_fields(lookups_only, groups=["lookup"]).where(
+    found = attempts.resolve_with_fields(lookups_only, fields=["lookup"]).where(
         (F.col("outcome") == "ok") & F.col("fields.lookup.found"))
     return requests.build_apple_page_requests(
         found.select("bundle_id", F.col("fields.lookup.trackId").alias("trackId")))
@@ -156,7 +156,7 @@ def fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     apple = first.where(F.col("store") == "apple").select("bundle_id")
     pages = build_apple_page_requests(spark, tables_dir).join(apple, "bundle_id", "left_semi").select(
         F.lit("apple").alias("store"), "bundle_id", F.lit("page").alias("kind"), "url")
-    tried = attempts.resolve_with_fields(read_captures(spark, tables_dir), groups=()).select(
+    tried = attempts.resolve_with_fields(read_captures(spark, tables_dir), fields=()).select(
         *attempts.KEYS, "outcome", "next_attempt")
     stores = first.unionByName(pages).distinct().join(tried, attempts.KEYS, "left").where(
         F.coalesce("outcome", F.lit("pending")) == "pending")
@@ -180,7 +180,7 @@ def failure_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     routes = routed_ids(spark, tables_dir)
     cats = {name: read_table(spark, tables_dir, f"{name}_catalog") for name in lookups.LOOKUPS}
     misses = lookups.catalog_misses(routes, cats).withColumn("reason", F.lit("not found in catalog"))
-    resolved = attempts.resolve_with_fields(read_captures(spark, tables_dir), groups=["lookup"])
+    resolved = attempts.resolve_with_fields(read_captures(spark, tables_dir), fields=["lookup"])
     return enrich.store_failures(enrich.fetch_failures(resolved, routes), misses)
 
 
@@ -203,7 +203,7 @@ def append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     routes = routed_ids(spark, tables_dir)
     rows = enrich.enrich_page_store(
-        attempts.resolve_with_fields(read_captures(spark, tables_dir, "android"), groups=["page"]),
+        attempts.resolve_with_fields(read_captures(spark, tables_dir, "android"), enrich.fields_of("android")),
         routes.where(F.col("store") == "android").select("bundle_id"), "android",
         keep=[F.date_trunc("week", "ok_fetched_at").alias("_week")])
     base = run_dir(spark, "android-batches")

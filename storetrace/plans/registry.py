@@ -52,7 +52,7 @@ def developer_urls(resolved: DataFrame, keyed: dict[str, DataFrame]) -> DataFram
 def answered_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`developer_urls` straight from the captures and catalogs, each read once."""
     return developer_urls(
-        attempts.resolve_with_fields(read_captures(spark, tables_dir)),
+        attempts.resolve_with_fields(read_captures(spark, tables_dir), attempts.URL_FIELDS),
         {name: lookups.KEYS[name](read_table(spark, tables_dir, f"{name}_catalog")) for name in CATALOG_STORES})
 
 

@@ -6,6 +6,9 @@ through a numeric type (``1.2345678E7``) on its way into the engine.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -65,5 +68,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema (no inference, IDs as text)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    """Read one input table with its declared schema (no inference, IDs as text).
+
+    A missing table reads as an empty one, so that a store without input does not stop the others. Only the
+    ID sheets must be there.
+    """
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    except AnalysisException as error:
+        if name == "app_ids" or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        logging.getLogger(__name__).warning("%s is missing in %s and counts as empty", name, base_dir)
+        return spark.createDataFrame([], SCHEMAS[name])

@@ -1,16 +1,15 @@
 """The registry kept up to date from a stream of weekly ID sheets.
 
-Each micro-batch of newly landed sheet files adds to two state tables kept in
-``state_dir``: ``routes`` (what each batch routed, which also serves as route
-cache) and ``registry`` (the rows of IDs not seen before). Batch *b* reads the
-initial tables and what the batches before it wrote, and writes only its own
-rows to ``batch=b``. A batch replayed after a failure replaces just those, and
-the stream's checkpoint makes the job restartable after a stop. The result
-equals one ``insert_only`` merge over all sheets.
-
-Each run reads the captures and catalogs anew and writes their answers once; a
-batch selects the pairs of ID and store routed so far with one keyed join, so an
-ID whose answer was captured after its own week enters with the next batch.
+The stream lets each ID through once, however often later sheets repeat it. A
+micro-batch routes its new IDs and adds those with an answer to the registry; it reads
+nothing that earlier batches wrote, and writes only its own rows. Three tables in
+``state_dir`` hold what the runs have found: ``routes``, ``registry``, and ``waiting``, the pairs of ID and
+store whose ID has no registry row yet.
+
+Each run reads the captures and catalogs anew. It first looks for answers to the waiting pairs, so an
+ID whose response was captured later enters without a new sheet. The result equals one
+``insert_only`` merge over all sheets. A batch replayed after a failure replaces its own
+rows, and the stream's checkpoint makes the job restartable after a stop.
 """
 
 from __future__ import annotations
@@ -19,37 +18,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storetrace.functions.text import blank_to_empty
+from storetrace.functions.text import blank_to_empty, py_strip
 from storetrace.operators import registry, routing
 from storetrace.plans.registry import answered_urls
-from storetrace.session import exists, run_dir
+from storetrace.session import exists, list_dirs, run_dir
+from storetrace.sources import sinks
 from storetrace.sources.tables import SCHEMAS, read_table
 
 
-def rows_before(spark: SparkSession, folder: str, batch_id: int | None, initial: DataFrame) -> DataFrame:
-    """The initial rows and those that batches before ``batch_id`` added (None: all batches)."""
+def added_rows(spark: SparkSession, folder: str, schema: T.StructType, first_batch: int | None = None) -> DataFrame:
+    """What the batches from ``first_batch`` on (None: all) have added to a state table."""
     if not exists(spark, folder):
-        return initial
-    added = spark.read.schema(T.StructType([*initial.schema, T.StructField("batch", T.IntegerType())])).parquet(folder)
-    if batch_id is not None:
-        added = added.where(F.col("batch") < batch_id)
-    return initial.unionByName(added.drop("batch"))
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema, T.StructField("batch", T.IntegerType())])).parquet(folder)
+    return (rows if first_batch is None else rows.where(F.col("batch") >= first_batch)).drop("batch")
 
 
 def fold_batch(spark: SparkSession, ids: DataFrame, batch_id: int, state_dir: str, answers: DataFrame,
                cache: DataFrame, history: DataFrame) -> None:
-    """Route one batch of raw input rows, then add the IDs that are new to the registry.
+    """Route one batch of new IDs, then add those with an answer to the registry.
 
     ``cache`` and ``history`` are the tables that the stream started from.
     """
-    routes_dir, registry_dir = f"{state_dir}/routes", f"{state_dir}/registry"
-    routes = routing.route_with_cache(routing.clean_ids(ids), rows_before(spark, routes_dir, batch_id, cache))
-    routes.write.mode("overwrite").parquet(f"{routes_dir}/batch={batch_id}")
-    # Pairs of earlier batches too, so that those without an answer so far can still get one.
-    routed = rows_before(spark, routes_dir, batch_id + 1, cache.limit(0))
-    known = rows_before(spark, registry_dir, batch_id, history)
-    new = registry.unseen_rows(known, registry.routed_rows(answers, routed))
-    new.write.mode("overwrite").parquet(f"{registry_dir}/batch={batch_id}")
+    path = f"{state_dir}/routes/batch={batch_id}"
+    routing.route_with_cache(ids, cache).write.mode("overwrite").parquet(path)
+    routes = spark.read.schema(SCHEMAS["route_cache"]).parquet(path)
+    new = registry.unseen_rows(history, registry.routed_rows(answers, routes))
+    new.write.mode("overwrite").parquet(f"{state_dir}/registry/batch={batch_id}")
+
+
+def waiting_pairs(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Pairs of ID and store that have been routed and whose ID was without a registry row when last looked up."""
+    done = sinks.versions(spark, f"{state_dir}/waiting")
+    newer = added_rows(spark, f"{state_dir}/routes", SCHEMAS["route_cache"], done[-1] if done else None)
+    last = sinks.latest_version(spark, f"{state_dir}/waiting", SCHEMAS["route_cache"])
+    return newer if last is None else last.unionByName(newer)
+
+
+def answer_waiting(spark: SparkSession, state_dir: str, answers: DataFrame, history: DataFrame) -> None:
+    """Add the waiting IDs that have an answer by now; their rows count as a batch below zero."""
+    folder = f"{state_dir}/registry"
+    known = history.unionByName(added_rows(spark, folder, SCHEMAS["registry_history"]))
+    late = registry.unseen_rows(known, registry.routed_rows(answers, waiting_pairs(spark, state_dir)))
+    late.write.parquet(f"{folder}/batch=-{len(list_dirs(spark, folder)) + 1}")
 
 
 def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str, state_dir: str,
@@ -59,7 +70,7 @@ def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str,
     ``source_dir`` holds Parquet files with the ID sheet schema. Runs with an
     ``availableNow`` trigger: everything landed so far is processed in
     batches of ``files_per_batch`` files, then the query stops. Calling it
-    again later picks up only the files that arrived since.
+    again later picks up the files that arrived since, and new answers to old IDs.
     """
     answers_dir = run_dir(spark, "answers")
     answered_urls(spark, tables_dir).write.parquet(answers_dir)
@@ -67,14 +78,23 @@ def incremental_registry(spark: SparkSession, source_dir: str, tables_dir: str,
     cache = read_table(spark, tables_dir, "route_cache")
     history = read_table(spark, tables_dir, "registry_history").withColumn(
         "developer_url", blank_to_empty("developer_url"))
+    if exists(spark, f"{state_dir}/routes"):
+        answer_waiting(spark, state_dir, answers, history)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         fold_batch(spark, batch, batch_id, state_dir, answers, cache, history)
 
     stream = (spark.readStream.schema(SCHEMAS["app_ids"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(fold)
+    new_ids = stream.where(F.col("bundle_id").isNotNull()).select(py_strip("bundle_id").alias("bundle_id")).dropDuplicates()
+    query = (new_ids.writeStream.foreachBatch(fold)
              .option("checkpointLocation", f"{state_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return rows_before(spark, f"{state_dir}/registry", None, history)
+
+    rows = history.unionByName(added_rows(spark, f"{state_dir}/registry", SCHEMAS["registry_history"]))
+    batches = [int(name.removeprefix("batch=")) for name in list_dirs(spark, f"{state_dir}/routes")]
+    if batches:
+        still = waiting_pairs(spark, state_dir).join(rows.select("bundle_id"), "bundle_id", "left_anti")
+        sinks.write_version(spark, still, f"{state_dir}/waiting", max(batches) + 1)
+    return rows

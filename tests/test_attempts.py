@@ -61,7 +61,7 @@ def test_outcomes(spark):
 
 
 def test_counts_and_retries(spark):
-    resolved = attempts.resolve_with_fields(log(spark, ROWS), groups=())
+    resolved = attempts.resolve_with_fields(log(spark, ROWS), fields=())
     counts = {(r.store, r.kind): (r.ok, r.failed, r.pending)
               for r in attempts.outcome_counts(resolved).collect()}
     assert counts[("android", "page")] == (2, 1, 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from table_checks import data_dir
 from html_tree_walk import LINK_LABELS, META_NAMES, read_page
-from storetrace.operators.extract import page_fields
+from storetrace.operators.extract import with_page_fields
 from storetrace.plans import enrichment
 
 FIELDS = list(META_NAMES) + list(LINK_LABELS)
@@ -75,7 +75,7 @@ def test_captured_pages_match_tree_walk(spark, folder):
 
 def test_hand_built_pages(spark):
     df = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(PAGES)], "i int, body string")
-    rows = df.select("i", page_fields(F.col("body")).alias("f")).orderBy("i").collect()
+    rows = with_page_fields(df).select("i", F.col("page").alias("f")).orderBy("i").collect()
     for (body, want), row in zip(PAGES, rows):
         expected = {k: want.get(k, "") for k in FIELDS}
         assert row["f"].asDict() == expected, body
@@ -84,5 +84,5 @@ def test_hand_built_pages(spark):
 
 def test_null_page_gives_blank_fields(spark):
     df = spark.createDataFrame([(None,)], "body string")
-    row = df.select(page_fields(F.col("body")).alias("f")).first()
+    row = with_page_fields(df).select(F.col("page").alias("f")).first()
     assert row["f"].asDict() == {k: "" for k in FIELDS}

@@ -154,3 +154,15 @@ def test_stream_takes_up_answers_captured_after_their_week(spark, tmp_path):
     added = spark.read.parquet(f"{state}/registry")
     assert added.where("batch = 0").count() == 0
     assert added.count() == len(final) - len(HISTORY)
+
+
+def test_waiting_ids_are_answered_without_a_new_sheet(spark, tmp_path):
+    early = write_tables(spark, tmp_path / "early", registry_history=HISTORY)
+    late = write_tables(spark, tmp_path / "late", registry_history=HISTORY, fetch_log=CAPTURES, **CATALOGS)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    spark.createDataFrame(sheet(IDS), SCHEMAS["app_ids"]).write.parquet(landing)
+    assert rows(incremental_registry(spark, landing, early, state)) == sorted(HISTORY, key=repr)
+    history, fresh = (spark.createDataFrame(r, SCHEMAS["registry_history"]) for r in (HISTORY, STORE_URLS))
+    final = rows(incremental_registry(spark, landing, late, state))
+    assert final == rows(merge_registry(fresh, history, "insert_only")) and len(final) > len(HISTORY)
+    assert rows(incremental_registry(spark, landing, late, state)) == final
