@@ -44,7 +44,7 @@ def with_fields(fetch_log: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> Dat
     columns = fetch_log.columns
     kind, store, body, ok = F.col("kind"), F.col("store"), F.col("body"), F.col("ok")
     base = (F.col("attempt") <= retry_limit(store)) & F.col("error").isNull()
-    rows = fetch_log.withColumn("_value", F.when((store == "galaxy") & base, json_value(body)))
+    rows = fetch_log.withColumn("_value", F.when(store.isin("galaxy", "apple") & (kind == "lookup") & base, json_value(body)))
     rows = rows.withColumn("ok", F.coalesce(
         F.when(store == "galaxy", base & seller_is_valid(F.col("_value"), body))
         .when(store == "android", base & (F.col("status_code") == 200) & (F.length(body) > 0))
@@ -54,7 +54,7 @@ def with_fields(fetch_log: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> Dat
         rows = with_page_fields(rows, names, ok & (kind == "page"))
         parts.append(F.col("page"))
     if "lookup" in fields:
-        parts.append(F.when(ok & (store == "apple") & (kind == "lookup"), lookup_fields(body)).alias("lookup"))
+        parts.append(F.when(ok & (store == "apple") & (kind == "lookup"), lookup_fields(F.col("_value"), body)).alias("lookup"))
     if "seller" in fields:
         parts.append(F.when(ok & (store == "galaxy"), seller_fields(F.col("_value"))).alias("seller"))
     return rows.select(*columns, "ok", (F.struct(*parts) if parts else F.lit(None)).alias("fields"))

@@ -59,18 +59,16 @@ def json_value(body: Column) -> Column:
     return F.when((F.size(items) == 2) & (F.get(items, 1) == "end of body"), F.coalesce(F.get(items, 0), F.lit("null")))
 
 
-def lookup_fields(body: Column) -> Column:
+def lookup_fields(value: Column, body: Column) -> Column:
     """First result of an apple lookup body, every field in its JSON text form.
 
-    ``found`` is false when ``results`` is empty or missing; ``is_json`` tells
-    whether the body is JSON at all.
+    ``value`` is the body's :func:`json_value`. ``found`` is false when ``results`` is empty or missing.
     """
-    is_json = json_value(body).isNotNull()
     # Quoted numbers keep the form they are written in: 4.00 stays 4.00, and 1e3 stays 1e3.
-    written = F.regexp_replace(F.when(is_json, body), _NUMBER, '$1"$2"')
+    written = F.regexp_replace(F.when(value.isNotNull(), body), _NUMBER, '$1"$2"')
     first = F.get(F.from_json(written, f"results array<struct<{', '.join(f'{c}: string' for c in LOOKUP_FIELDS)}>>")["results"], 0)
-    size = F.size(F.from_json(F.get_json_object(F.when(is_json, body), "$.results"), "array<string>"))
-    return F.struct(is_json.alias("is_json"), F.coalesce(size > 0, F.lit(False)).alias("found"), *[first[c].alias(c) for c in LOOKUP_FIELDS])
+    size = F.size(F.from_json(F.get_json_object(value, "$.results"), "array<string>"))
+    return F.struct(F.coalesce(size > 0, F.lit(False)).alias("found"), *[first[c].alias(c) for c in LOOKUP_FIELDS])
 
 
 def seller_is_valid(value: Column, body: Column) -> Column:

@@ -118,9 +118,9 @@ def extract_lookup_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_table(spark, tables_dir, "fetch_log")
     looks = log.where((F.col("store") == "apple") & (F.col("kind") == "lookup")
                       & (F.col("status_code") == 200))
-    f = extract.lookup_fields(F.col("body"))
+    read = looks.select("fetch_id", "body", extract.json_value(F.col("body")).alias("value")).where("value is not null")
     typed = {"trackId": "bigint", "averageUserRating": "double", "userRatingCount": "bigint"}
-    out = looks.select("fetch_id", f.alias("f")).where(F.col("f.is_json")).select(
+    out = read.select("fetch_id", extract.lookup_fields(F.col("value"), F.col("body")).alias("f")).select(
         "fetch_id", F.col("f.found").alias("found"),
         *[(F.col(f"f.{c}").try_cast(typed[c]) if c in typed else F.col(f"f.{c}")).alias(c)
           for c in extract.LOOKUP_FIELDS])

@@ -88,6 +88,8 @@ def incremental_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     The found URLs are written as a table too, ready for the next registry merge.
     """
     base = run_dir(spark, "answers")
-    answers = follow_answers(spark, table_path(tables_dir, "app_ids"), table_path(tables_dir, "fetch_log"), f"{base}/state")
+    # As patterns, the paths may name a folder or, which streams refuse otherwise, one file.
+    sheets, captures = (table_path(tables_dir, t).removesuffix(".parquet") + "[.]parquet" for t in ("app_ids", "fetch_log"))
+    answers = follow_answers(spark, sheets, captures, f"{base}/state")
     found_urls(answers).write.parquet(f"{base}/found")
     return answers

@@ -38,7 +38,7 @@ def test_order_repeats_and_stops_change_nothing(spark, tmp_path):
         if k % 2:
             answers = follow_answers(spark, sheets, captures, str(tmp_path / "state"), files_per_batch=1)
     found = {(r["bundle_id"], r["store"]): (r["state"], r["developer_url"]) for r in answers.collect()}
-    assert found == {pair: answer for pair, answer in EXPECTED.items() if pair in found} and found.keys() >= EXPECTED.keys() - {("id123456", "android")}
+    assert found == EXPECTED
     again = follow_answers(spark, sheets, captures, str(tmp_path / "state"))
     assert sorted(again.collect()) == sorted(answers.collect()) == sorted(latest_answers(spark, str(tmp_path / "state")).collect())
     assert found_urls(answers).count() == sum(state == "found" for state, _ in found.values())

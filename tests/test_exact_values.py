@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from storetrace.operators import catalog_build, extract, sitemaps
+from storetrace.operators import catalog_build, extract, requests, sitemaps
 from storetrace.plans import matching as matching_jobs
 from storetrace.sources import sinks
 
@@ -17,10 +17,28 @@ def test_csv_export_keeps_white_space(spark, tmp_path):
     assert sorted(map(tuple, sinks.read_csv_text(spark, str(tmp_path / "out")).collect())) == sorted(rows)
 
 
+def lookup(spark, body):
+    value = extract.json_value(F.col("body"))
+    return spark.createDataFrame([(body,)], "body string").select(extract.lookup_fields(value, F.col("body")).alias("f")).first()["f"]
+
+
 def test_lookup_numbers_keep_their_written_form(spark):
-    body = '{"resultCount": 1, "results": [{"trackId": 12, "averageUserRating": 4.0}]}'
-    row = spark.createDataFrame([(body,)], "body string").select(extract.lookup_fields(F.col("body")).alias("f")).first()["f"]
+    row = lookup(spark, '{"resultCount": 1, "results": [{"trackId": 12, "averageUserRating": 4.0}]}')
     assert (row["trackId"], row["averageUserRating"], row["found"]) == ("12", "4.0", True)
+    row = lookup(spark, r'''{"results": [{"trackName": "a \": 5, \\", "artistName": ":5", "trackId" : 1e3, "userRatingCount":-4.50, "sellerUrl": null}]}''')
+    assert tuple(row) == (True, "1e3", None, 'a ": 5, \\', ":5", None, "-4.50", None)
+
+
+def test_only_whole_bodies_are_json(spark):
+    good = ['{"a":1}', ' {"a":1}\n', '{"a":1,"a":2}', "[1]", "null"]
+    bad = ['{"a":1}<html>', '{"a":1}{"b":2}', '{"a":1}, 0]', "{'a':1}", '{"a":1,}', "", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "body string").select(extract.json_value(F.col("body"))).collect()
+    assert [r[0] is not None for r in rows] == [True] * len(good) + [False] * len(bad)
+
+
+def test_a_lookup_with_an_odd_track_gives_no_page_request(spark):
+    rows = spark.createDataFrame([("a", "id12"), ("b", None), ("c", "12")], "bundle_id string, trackId string")
+    assert [tuple(r) for r in requests.build_apple_page_requests(rows).collect()] == [("c", 12, "https://apps.catalog.example/app/id12")]
 
 
 def test_text_after_the_root_element_is_no_sitemap(spark):
