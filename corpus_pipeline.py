@@ -20,29 +20,47 @@ from storetrace.session import run_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the basic rules and are no outliers among their peers."""
-    rejected = judge_documents(docs).where("not kept").select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    """Documents that pass the basic rules and are no outliers among their peers.
+
+    Null, empty and very short texts fail the rules. A repeated row is judged like its
+    copy. Rows without a doc_id can't be told apart, so they stay.
+    """
+    rejected = judge_documents(docs).where("not kept").select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without the lines that ten or more documents share."""
+    """Texts without the lines that ten or more documents share.
+
+    Every row stays, with an empty text if the text was null or nothing is left of it. Repeated rows count each.
+    """
     return without_shared_lines(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest doc_id."""
-    copies = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    """One document of each group of near-duplicates: the one with the smallest doc_id.
+
+    Of rows that share that doc_id, one stays. Documents without words are no copies of each
+    other, and rows without a doc_id stay.
+    """
+    copies = near_duplicates(docs).where("not kept").select("doc_id")
+    # Only the few texts whose doc_id is repeated are compared by it, not all of them.
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 and doc_id is not null").select("doc_id")
+    several = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    single = docs.join(copies.unionByName(repeated.withColumn("doc_id", F.col("doc_id").cast("long"))), "doc_id", "left_anti")
+    return single.select(*docs.columns).unionByName(several.select(*docs.columns))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts with personal data replaced by its kind."""
+    """Texts with personal data replaced by its kind; every row stays, and a null text becomes an empty one."""
     return redact_documents(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of documents with their token ids and places in sequences of 2,048 tokens."""
+    """Pieces of documents with their token ids and places in sequences of 2,048 tokens.
+
+    A null or empty text gives one piece that holds the end sign alone; a repeated row is packed again.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

@@ -153,7 +153,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     Returns one row per input row: doc_id, n_shingles, component_id (the smallest
     doc_id reachable by links) and kept (doc_id is component_id). Repeated rows
-    of one doc_id get equal results; an empty table gives an empty one.
+    of one doc_id get equal results; an empty table gives an empty one. Rows without
+    a doc_id are linked with nothing and kept, with a null component_id.
 
     Pairs are never listed: a key or group yields at most one link per row it
     holds, and large ones are compared in blocks that different tasks take.
@@ -164,7 +165,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     texts.mapInArrow(_signatures(shingle_words), "doc_id long, n_shingles long, one long, two long, signature binary"
                      ).write.parquet(f"{base}/signatures")
     signed = spark.read.parquet(f"{base}/signatures")
-    classes = (signed.where("n_shingles > 0").groupBy("n_shingles", "one", "two")
+    classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "one", "two")
                .agg(F.min("doc_id").alias("doc"), F.min("signature").alias("signature")))
     classes.write.parquet(f"{base}/classes")
     classes = spark.read.parquet(f"{base}/classes")
@@ -188,8 +189,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     classed = classes.join(found, "doc", "left").select(
         "n_shingles", "one", "two", F.coalesce("component", "doc").alias("component_id"))
     return (signed.drop("signature").join(classed, ["n_shingles", "one", "two"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def _pack(path: str):
         encoding, ends = byte_encoding(path)
         sequence = TaskContext.get().partitionId() << 40
         # Pieces that are not packed yet: document, tokens before the piece, all its tokens, ids.
-        waiting: list[tuple[int, int, int, np.ndarray]] = []
+        waiting: list[tuple[int | None, int, int, np.ndarray]] = []
 
         def emit(last: bool) -> pa.RecordBatch:
             nonlocal waiting, sequence
@@ -114,11 +114,12 @@ def _pack(path: str):
             bounds = np.unique(np.concatenate([cuts, firsts[firsts <= cuts[-1]]]))
             owner = np.searchsorted(firsts, bounds[:-1], side="right") - 1
             window = np.searchsorted(cuts, bounds[:-1], side="right") - 1
-            docs, before, totals = (np.array([p[k] for p in waiting], np.int64) for k in range(3))
+            before, totals = (np.array([p[k] for p in waiting], np.int64) for k in (1, 2))
+            docs = pa.array([p[0] for p in waiting], pa.int64()).take(pa.array(owner))
             inside = bounds[:-1] - firsts[owner]
             raw = tokens.astype("<u4")
             out = pa.RecordBatch.from_arrays(
-                [pa.array(docs[owner]), pa.array(before[owner] + inside), pa.array(np.diff(bounds)),
+                [docs, pa.array(before[owner] + inside), pa.array(np.diff(bounds)),
                  pa.array([raw[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()), pa.array(totals[owner]),
                  pa.array(sequence + window), pa.array(bounds[:-1] - np.array(cuts)[window])],
                 ["doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"])
@@ -141,7 +142,7 @@ def _pack(path: str):
 def pack_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Pack all texts into sequences of at most 2,048 tokens.
 
-    ``documents`` needs doc_id (integer, not null) and text; other columns are ignored.
+    ``documents`` needs doc_id (integer or null) and text; other columns are ignored.
     ``tokenizer_file`` is a byte-level BPE file that every worker can open. A
     document is its ids and the id 1; null and empty texts are that id alone.
     Returns one row per piece of a document: doc_id, start (its ids before the

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storetrace.llm.batches import replace_texts, text_blocks, utf8, words
+from storetrace.llm.batches import Words, replace_texts, text_blocks, utf8, words
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 
@@ -40,6 +40,12 @@ token = [secret|"9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"]
 The key is [secret|a94a8fe5ccb19ba61c4c0873d391e987982fbbd3] for all.
 api_key = [secret|"sk4f9A7b2C8d1E6f3A9b5C2d8E1f"] here
 password = [secret|"e3b0c44298fc1c149afbf4c8996fb924"] is set
+password = [secret|"green apple table lamp"] was used
+Passphrase: [secret|"old river stone bridge"] and no other.
+secret = [secret|"openthedoor"]
+token: [secret|"thelastmountain"]
+Ring [phone|020 7946 0123] after nine.
+Dial [phone|030 9018 2045] and wait.
 In 2024 we sold 120 units for 3.50 each.
 Version 2.0 of 2004 came after 1.9 and 1.10.
 Licensed under version 3 of 29 June 2007, see section 7.
@@ -52,8 +58,21 @@ The value x = 42 and y = 7 are plain.
 No one came and nothing was said about it.
 Order 7731 has 3 parts (see 2.4).
 A ratio of 16:9 and 1/3 of 1000 rows.
+She said: "come home now" and left.
+The title = "a song of the sea" is fine.
+He asked: "where is the key" and sat down.
+Fixed in commit 77de68daecd823babbb58edb1c8e14d7106e83bb last week.
+The checksum is sha1 1b6453892473a467d07372d45eb05abc2031647a for this file.
+See ISBN 978-0-306-40615-7 for more.
+The book has ISBN 978-1-86197-271-2 on it.
+Send it to IBAN GB82 1234 5698 7654 3200 please.
+My account is DE12 5001 0517 0648 4898 00 there.
 """
 
+# What a secret, or a number that only looks like one, stands behind.
+SECRET_NAMES = ["password", "passwd", "passphrase", "pwd", "secret", "token", "key", "api_key", "apikey", "access_key"]
+DIGEST_NAMES = ["commit", "revision", "checksum", "md5", "sha1", "sha256", "digest", "hash"]
+
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -103,17 +122,41 @@ _CLASSES = np.stack([_flags("0123456789"), _flags("@"), _flags("."), _flags("+")
                      _flags("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"), _flags(",;/%$#")]).T
 
 
-def _shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> np.ndarray:
+@lru_cache
+def _name_hashes(signs: tuple[str, ...], *names: str) -> np.ndarray:
+    texts = [form + sign for n in names for form in (n, n.capitalize(), n.upper()) for sign in signs]
+    return words(*utf8(pa.array(texts, pa.large_string()))).hashes
+
+
+def _behind(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each word what holds for the one before it in its sentence."""
+    return np.concatenate([np.zeros(1, bool), flags[:-1]]) & ~first
+
+
+def _quoted_secrets(hashes: np.ndarray, quotes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Words in quotation marks that open behind the name of a secret and a colon or an equals sign."""
+    named = np.isin(hashes, _name_hashes(("",), *SECRET_NAMES))
+    sign = np.isin(hashes, _name_hashes(("",), "=", ":"))
+    opened = _behind(np.isin(hashes, _name_hashes(("=", ":"), *SECRET_NAMES)) | (sign & _behind(named, first)), first) & (quotes > 0)
+    before = np.cumsum(quotes) - quotes
+    at = np.arange(len(first))
+    start = np.maximum.accumulate(np.where(opened, at, 0))
+    same_sentence = np.maximum.accumulate(np.where(first, at, 0)) <= start
+    return opened | (opened[start] & same_sentence & ((before - before[start]) == 1)) if len(first) else opened
+
+
+def _shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Features of each word; ``first`` marks those that begin a sentence."""
     counts = np.concatenate([np.zeros((1, _CLASSES.shape[1]), np.int32), np.cumsum(_CLASSES[data], axis=0, dtype=np.int32)])
     digits, at, dots, plus, round_, dash, equals, quotes, letters, others = (counts[ends] - counts[starts]).T
-    own = [digits == 0, (digits > 0) & (digits < 5), (digits > 4) & (digits < 13), digits > 12, (at > 0) & (dots > 0), (at > 0) & (dots == 0),
+    zero = (data[starts] == 48) & (digits > 2) & (letters == 0)
+    own = [digits == 0, (digits > 0) & (digits < 5), (digits > 4) & (digits < 13), digits > 13, (at > 0) & (dots > 0), (at > 0) & (dots == 0),
            (dots > 2) & (letters == 0) & (digits > 3), plus > 0, (round_ > 0) & (digits == 3), (dash > 0) & (digits > 4), quotes > 1,
-           (digits > 4) & (letters > 4) & (ends - starts > 20) & (at == 0), (others > 0) & (digits > 0), (digits == 4) & (letters == 0)]
-    after = [equals > 0, plus > 0, (digits > 0) & (letters == 0), (digits == 4) & (letters == 0), (round_ > 0) & (digits == 3)]
-    previous = np.stack(after, axis=1)
-    previous = np.concatenate([np.zeros((1, len(after)), bool), previous[:-1]]) & ~first[:, None]
-    return np.concatenate([np.stack(own, axis=1), previous, np.ones((len(starts), 1), bool)], axis=1).astype(np.float32)
+           (digits > 4) & (letters > 4) & (ends - starts > 20) & (at == 0), (others > 0) & (digits > 0), (digits == 4) & (letters == 0),
+           _quoted_secrets(hashes, quotes, first), zero]
+    after = [equals > 0, plus > 0, (digits > 0) & (letters == 0), (digits == 4) & (letters == 0), (round_ > 0) & (digits == 3), zero,
+             (letters == 2) & (digits == 2), np.isin(hashes, _name_hashes(("", ":"), *DIGEST_NAMES))]
+    return np.stack([*own, *(_behind(a, first) for a in after), np.ones(len(starts), bool)], axis=1).astype(np.float32)
 
 
 class ShapeTagger:
@@ -176,8 +219,8 @@ class ShapeTagger:
         return labels
 
 
-def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, whether it begins a sentence, and the words' bounds by text."""
+def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words of the texts, and whether each begins a sentence."""
     found = words(data, offsets)
     feeds = np.concatenate([[0], np.cumsum(data == 10)])
     first = np.ones(len(found.starts), bool)
@@ -185,7 +228,7 @@ def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         closing = _flags(".!?")[data[found.ends[:-1] - 1]]
         first[1:] = closing | (feeds[found.starts[1:]] > feeds[found.ends[:-1]])
         first[found.bounds[:-1][np.diff(found.bounds) > 0]] = True
-    return found.starts, found.ends, first, found.bounds
+    return found, first
 
 
 @lru_cache(maxsize=1)
@@ -201,11 +244,11 @@ def default_tagger() -> ShapeTagger:
             if k % 3 != 1:
                 text += part
         data = np.frombuffer(text.encode(), np.uint8)
-        starts, ends, first, _ = _sentences(data, np.array([0, len(data)]))
-        labels = np.zeros(len(starts), np.int64)
+        found, first = _sentences(data, np.array([0, len(data)]))
+        labels = np.zeros(len(first), np.int64)
         for a, b, kind in marks:
-            labels[(starts < b) & (ends > a)] = kind
-        features = _shapes(data, starts, ends, first)
+            labels[(found.starts < b) & (found.ends > a)] = kind
+        features = _shapes(data, found.starts, found.ends, first, found.hashes)
         cuts = [*np.flatnonzero(first), len(first)]
         examples += [(features[a:b], labels[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
     return ShapeTagger.train(examples)
@@ -213,27 +256,18 @@ def default_tagger() -> ShapeTagger:
 
 def _tagged(data: np.ndarray, offsets: np.ndarray, tagger: ShapeTagger) -> dict[int, list[Span]]:
     """Spans that the tagger finds, by number of the text, in bytes from its start."""
-    starts, ends, first, bounds = _sentences(data, offsets)
+    found, first = _sentences(data, offsets)
+    starts, ends, bounds = found.starts, found.ends, found.bounds
     if not len(starts):
         return {}
-    # A sentence without a digit or @ holds nothing but plain words, and no kind is made of these.
-    cuts = np.append(np.flatnonzero(first), len(first))
-    telling = np.concatenate([[0], np.cumsum((_CLASSES[:, 0] | _CLASSES[:, 1])[data])])
-    some = np.flatnonzero(telling[ends[cuts[1:] - 1]] > telling[starts[cuts[:-1]]])
-    sizes = cuts[some + 1] - cuts[some]
-    own = np.concatenate([[0], np.cumsum(sizes)])
-    picked = np.repeat(cuts[some] - own[:-1], sizes) + np.arange(own[-1])
-    if not len(picked):
-        return {}
-    labels = np.zeros(len(starts), np.int64)
-    labels[picked] = tagger.decode(_shapes(data, starts[picked], ends[picked], first[picked]), own)
+    labels = tagger.decode(_shapes(data, starts, ends, first, found.hashes), np.append(np.flatnonzero(first), len(first)))
     joined = (labels[1:] == labels[:-1]) & ~first[1:]
     heads = np.flatnonzero((labels > 0) & ~np.concatenate([[False], joined]))
     tails = np.flatnonzero((labels > 0) & ~np.concatenate([joined, [False]]))
-    found: dict[int, list[Span]] = {}
+    spans: dict[int, list[Span]] = {}
     for text, a, b, kind in zip(np.searchsorted(bounds, heads, side="right") - 1, starts[heads], ends[tails], labels[heads]):
-        found.setdefault(int(text), []).append((int(kind) - 1, int(a - offsets[text]), int(b - offsets[text])))
-    return found
+        spans.setdefault(int(text), []).append((int(kind) - 1, int(a - offsets[text]), int(b - offsets[text])))
+    return spans
 
 
 _EDGE = " \t\n\x0b\x0c\r\"'.,;:!?()[]{}<>=*#$%&|"
@@ -248,12 +282,14 @@ def find_personal_data(block: pa.RecordBatch, tagger: ShapeTagger) -> Iterator[t
         spans = list(base)
         if k in tagged:
             raw = text.encode()
+            starts, ends = (np.array([s[i] for s in sorted(base, key=lambda s: s[1])], np.int64) for i in (1, 2))
+            reached = np.concatenate([[0], np.maximum.accumulate(ends)])
             for kind, a, b in tagged[k]:
                 start = len(raw[:a].decode())
                 found = raw[a:b].decode()
                 start += len(found) - len(found.lstrip(_EDGE.replace("(", "") if kind == 3 else _EDGE))
                 end = start + len(found.strip(_EDGE.replace("(", "") if kind == 3 else _EDGE))
-                if start < end and not any(start < e and s < end for _, s, e in spans):
+                if start < end and reached[np.searchsorted(starts, end)] <= start:
                     spans.append((kind, start, end))
         yield text, base, sorted(spans)
 

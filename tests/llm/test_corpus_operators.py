@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -221,6 +222,19 @@ def test_personal_data_spans(spark):
     assert secret not in redacted["text"] and redacted["n_chars"] == len(redacted["text"])
 
 
+def test_secrets_numbers_and_what_only_looks_like_them():
+    def spans(text: str) -> list[tuple[str, str]]:
+        block = pa.RecordBatch.from_arrays([pa.array([text], pa.large_string())], ["text"])
+        return [(pii.KINDS[k], text[a:b]) for _, _, found in pii.find_personal_data(block, pii.default_tagger()) for k, a, b in found]
+
+    assert spans('password = "correct horse battery staple"') == [("secret", "correct horse battery staple")]
+    assert spans("Please call 020 7946 0958 now.") == [("phone", "020 7946 0958")]
+    assert spans('api_key = "sk4f9A7b2C8d1E6f3A9b5C2d8E1f"') == [("secret", "sk4f9A7b2C8d1E6f3A9b5C2d8E1f")]
+    for plain in ("ISBN 978-3-16-148410-0 is a book.", "Pay to IBAN DE89 3704 0044 0532 0130 00 please.", 'She asked: "where do we go" and left.',
+                  "See commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b for this.", 'The title = "Old Song" stands.'):
+        assert spans(plain) == []
+
+
 def test_empty_tables_give_empty_results(documents, spark):
     none = documents.where("false")
     path = os.environ["TOKENIZER_DIR"]
