@@ -36,16 +36,20 @@ def sequence_ratio(a: str, b: str) -> float:
 
 
 def lcs_length(a: str, b: str) -> int:
-    """Length of the longest common subsequence (row-by-row dynamic programme)."""
-    if len(a) < len(b):
-        a, b = b, a
-    prev = [0] * (len(b) + 1)
-    for ch in a:
-        cur = [0]
-        for j, other in enumerate(b):
-            cur.append(prev[j] + 1 if ch == other else max(prev[j + 1], cur[j]))
-        prev = cur
-    return prev[-1]
+    """Length of the longest common subsequence.
+
+    A row of the usual table grows by 0 or 1 from each cell to the next. The steps are kept as bits of one
+    integer (0 where it grows), so a character of ``b`` takes a few operations for the whole row.
+    """
+    places: dict[str, int] = {}
+    for k, ch in enumerate(a):
+        places[ch] = places.get(ch, 0) | 1 << k
+    whole = (1 << len(a)) - 1
+    row = whole
+    for ch in b:
+        hits = row & places.get(ch, 0)
+        row = (row + hits | row - hits) & whole
+    return len(a) - row.bit_count()
 
 
 def indel_ratio(a: str, b: str) -> float:

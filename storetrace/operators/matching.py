@@ -144,14 +144,19 @@ def overlap_features(cands: DataFrame) -> DataFrame:
 
 
 def score_candidates(cands: DataFrame) -> DataFrame:
-    """Sequence and token-set similarity, overlap features and the weighted score per candidate."""
-    feats = overlap_features(cands)
+    """Sequence and token-set similarity, overlap features and the weighted score per candidate.
+
+    Everything but the URL's position depends on the name and the domain alone, so each such pair is
+    scored once, whatever the number of its URLs.
+    """
+    pairs = cands.groupBy("app_name", "domain").agg(F.collect_list(F.struct("href", "position")).alias("_urls"))
+    feats = overlap_features(pairs)
     scored = feats.withColumn("seq", sequence_ratio_udf(normalize_name("app_name"),
                                                         normalize_name("domain"))) \
         .withColumn("token", token_set_ratio_udf(F.col("app_name"), F.col("domain")))
     score = (F.lit(0.2) * F.col("seq") + F.lit(0.4) * F.col("token")
              + F.lit(0.3) * F.col("partial") + F.lit(0.1) * F.col("acronym"))
-    return scored.withColumn("score", score).select(*SCORE_COLUMNS)
+    return scored.withColumn("score", score).select("*", F.inline("_urls")).select(*SCORE_COLUMNS)
 
 
 def accept_candidates(scored: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ read alike, as the sitemap protocol intends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENTRY = "struct<loc:string,lastmod:string,changefreq:string,priority:string>"
@@ -20,10 +20,13 @@ _DOCUMENT = (r"(?s)^\x{feff}?(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*+>)*+<([
              r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z")
 
 
-def _parsed(body):
+def _parsed(body: Column) -> Column:
     unprefixed = F.regexp_replace(body, r"<(/?)[A-Za-z_][\w.-]*:", "<$1")
-    return F.from_xml(F.when(unprefixed.rlike(_DOCUMENT), unprefixed), SITEMAP_SCHEMA, {"ignoreSurroundingSpaces": "false",
-                                                   "mode": "PERMISSIVE"})
+    # The element that opens first must not close before the end, or a second root follows it.
+    markup = F.regexp_replace(unprefixed, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>", "")
+    closing = F.concat(F.lit("</"), F.regexp_extract(markup, r"<([\w.-]+)", 1), F.lit(r"\s*>"))
+    whole = unprefixed.rlike(_DOCUMENT) & (F.regexp_count(markup, closing) == 1)
+    return F.from_xml(F.when(whole, unprefixed), SITEMAP_SCHEMA, {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"})
 
 
 def explode_sitemaps(docs: DataFrame) -> DataFrame:

@@ -47,6 +47,12 @@ def test_text_after_the_root_element_is_no_sitemap(spark):
     assert {r["sitemap_url"]: r["kind"] for r in sitemaps.explode_sitemaps(docs).collect()} == {"good": "url", "bad": "error"}
 
 
+def test_a_second_root_element_is_no_sitemap(spark):
+    one = "<urlset><url><loc>https://a.example/x</loc></url><!-- </urlset> --></urlset>"
+    docs = spark.createDataFrame([("one", one), ("two", one + one), ("odd", one + "<urlset/>" + one)], "url string, body string")
+    assert {r["sitemap_url"]: r["kind"] for r in sitemaps.explode_sitemaps(docs).collect()} == {"one": "url", "two": "error", "odd": "error"}
+
+
 def test_names_whose_hits_all_rank_low_keep_a_row(spark, tmp_path):
     hits = [("quiz", "quiz.com", 1, 7, "https://quiz.example"), ("chess", "chess.com", 1, 1, "https://chess.example")]
     spark.createDataFrame(hits, "app_name string, query string, query_ord int, hit_rank int, href string"

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from storetrace.operators.registry import merge_registry
 from storetrace.session import run_dir
 from storetrace.sources import sinks
 from storetrace.sources.catalogs import read_catalog
 from storetrace.sources.ids import read_ids
+from storetrace.sources.state import read_state, state_versions, write_state
+from storetrace.sources.store_outputs import damaged_files, scan_store_outputs
+from storetrace.sources.tables import SCHEMAS
 
 
 def test_read_ids_rejects_missing_column_and_keeps_text(spark):
@@ -82,3 +86,49 @@ def test_read_catalog_stacks_in_order_and_skips(spark):
                                    f"{base}/second.csv"], "appstore_bundle_id")
     rows = [(r.file_rank, r.appstore_bundle_id) for r in stacked.orderBy("file_rank", "row_ord").collect()]
     assert rows == [(0, "10.0"), (0, "11"), (3, "10")]
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_files_of_a_catalog_folder_keep_their_order(spark, tmp_path, fmt):
+    # The second file is the larger one, which Spark reads first.
+    for name, rows in (("a one", [("7", "first"), ("8", "x")]), ("b two", [("7", "second" * 50)] * 500)):
+        made = spark.createDataFrame(rows, "appId string, url string").coalesce(1).write.option("header", True)
+        getattr(made, fmt)(str(tmp_path / name))
+        part = next(p for p in (tmp_path / name).iterdir() if p.name.startswith("part-"))
+        (tmp_path / "catalog").mkdir(exist_ok=True)
+        (tmp_path / "catalog" / f"{name}.{fmt}").write_bytes(part.read_bytes())
+    stacked = read_catalog(spark, [str(tmp_path / "catalog")], "appId", fmt)
+    assert [r["url"] for r in stacked.orderBy("row_ord").limit(3).collect()] == ["first", "x", "second" * 50]
+    assert stacked.select("row_ord").distinct().count() == 502
+
+
+def test_damaged_files_are_named(spark, tmp_path, caplog):
+    for name, url in (("good", "https://a.example"), ("bad", "https://b.example")):
+        spark.createDataFrame([(f"{name}{k}", url) for k in range(1000)], "bundle_id string, appstore_developer_url string").coalesce(1) \
+            .write.mode("append").parquet(str(tmp_path / "stores" / "android"))
+    damaged = sorted((tmp_path / "stores" / "android").glob("part-*"))[0]
+    data = bytearray(damaged.read_bytes())
+    data[4:200] = bytes(196)  # deliberately damaged pages; the footer stays
+    (tmp_path / "stores" / "android" / "part-damaged.parquet").write_bytes(data)
+    found = scan_store_outputs(spark, str(tmp_path / "stores"))
+    assert found.where("source_store = 'android'").count() >= 2000
+    assert "part-damaged.parquet" in caplog.text
+    assert [f.rsplit("/", 1)[-1] for f in damaged_files(spark, str(tmp_path / "stores" / "android"))] == ["part-damaged.parquet"]
+
+
+def test_state_is_merged_without_moving_its_rows(spark):
+    folder = run_dir(spark, "state")
+    schema = SCHEMAS["registry_history"]
+    assert read_state(spark, folder, schema) is None
+    first = write_state(spark, spark.createDataFrame([(str(k), "", "lg") for k in range(1000)], schema), folder)
+    fresh = spark.createDataFrame([("5", "https://five.example", "roku"), ("new", "", "vizio")], schema)
+    merged = merge_registry(fresh, read_state(spark, folder, schema), "last")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    stored = plan[plan.rindex("Join"):].split("\n")
+    scan = next(k for k, line in enumerate(stored) if "Bucketed: true" in line)
+    branch = max(k for k, line in enumerate(stored[:scan + 1]) if line.lstrip(" :").startswith("+-") and line.index("+-") <= 6)
+    assert not any("Exchange" in line for line in stored[branch:scan + 1])
+    second = write_state(spark, merged, folder)
+    assert first.count() == 1000 and second.count() == 1001
+    assert [v for v, _ in state_versions(spark, folder)] == [1, 2]
+    assert read_state(spark, folder, schema).where("bundle_id = '5'").first()["developer_url"] == "https://five.example"
