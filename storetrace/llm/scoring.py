@@ -4,71 +4,139 @@ Both models are interpolated two-word models with one vocabulary, all words of t
 corpus. The background model counts every document, the target model those that are
 marked. Texts that resemble the target more than the corpus at large get a negative
 difference.
+
+Texts are handled in blocks. Each block sends its distinct words and word pairs, packed in
+arrays, to the shards that add them up, and gets the counts of all other blocks back in the
+same order. So the shuffle carries a few bytes for each distinct pair of a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
-from storetrace.llm.batches import mix, text_blocks, utf8, words
+from storetrace.llm.batches import mix, utf8, words
 from storetrace.session import run_dir
 
 MODELS = ("background", "target")
+# Bytes of text in a block, and bytes of text whose words and pairs make one shard, on average.
+BLOCK_BYTES = 4 << 20
+SHARD_BYTES = 32 << 20
+# Weight of a word's frequency anywhere against what follows the word before it, in occurrences of that word.
+PRIOR = 20.0
 # Characters that are words by themselves: marks and symbols, and letters of scripts without spaces.
 _ALONE = regex.compile(r"[^\p{L}\p{M}\p{N}\x20\t-\r]|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 
 
-def _word_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different pairs of neighbouring words of each text, as hashes; 0 stands before the first word.
-
-    With each pair come its number in the text, that of either word, and the text's length.
-    """
-    for block in text_blocks(batches):
-        spaced = [_ALONE.sub(r" \g<0> ", t.lower()) for t in block.column("text").to_pylist()]
-        found = words(*utf8(pa.array(spaced, pa.large_string())))
-        sizes = np.diff(found.bounds)
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        before = np.concatenate([np.zeros(1, np.uint64), found.hashes])[:len(row)]
-        before[found.bounds[:-1][sizes > 0]] = 0
-        salt = mix(row.astype(np.uint64) + np.uint64(1))
-        _, at, n = np.unique(mix(mix(before ^ salt) + found.hashes), return_index=True, return_counts=True)
-        own = [n]
-        for side in (before, found.hashes):
-            _, ids, counts = np.unique(side ^ salt, return_inverse=True, return_counts=True)
-            own.append(counts[ids][at])
-        rows = pa.array(row[at])
-        yield pa.RecordBatch.from_arrays(
-            [block.column("text_id").take(rows), block.column("marked").take(rows), pa.array(before[at].view(np.int64)),
-             pa.array(found.hashes[at].view(np.int64)), *(pa.array(c.astype(np.int64)) for c in (*own, sizes[row[at]]))],
-            ["text_id", "marked", "before", "word", "n", "n_before", "n_word", "n_text"])
-
-
-def _with_word_counts(pairs: DataFrame) -> tuple[DataFrame, Row]:
-    """The pairs with the counts of both words in either model, and the totals of the models."""
-    single = pairs.groupBy("word").agg(*(F.sum(s).alias(f"{s}_word") for s in MODELS))
-    first = pairs.groupBy("before").agg(*(F.sum(s).alias(f"{s}_before") for s in MODELS),
-                                        *(F.greatest(F.lit(1), F.count_if(F.col(s) > 0)).alias(f"{s}_kinds") for s in MODELS))
-    totals = single.agg(F.greatest(F.lit(1), F.count("*")).alias("vocabulary"),
-                        *(F.coalesce(F.sum(f"{s}_word"), F.lit(0)).alias(s) for s in MODELS),
-                        *(F.greatest(F.lit(1), F.count_if(F.col(f"{s}_word") > 0)).alias(f"{s}_kinds") for s in MODELS)).first()
-    return pairs.join(single, "word").join(first, "before").withColumn("pair", F.xxhash64("before", "word")).drop("before", "word"), totals
-
-
-def _loss(model: str, totals: Row) -> Column:
-    """Negative log probability of a pair's second word, given the first, in all texts but its own.
-
-    The more different words follow a word, the more weight has their frequency
-    anywhere; likewise for the vocabulary at large (Witten and Bell's method).
-    """
-    own = "int(marked)" if model == "target" else "1"
-    kinds = totals[f"{model}_kinds"]
-    anywhere = f"({model}_word - {own} * n_word + {kinds / totals['vocabulary']!r}D) / ({totals[model]} - {own} * n_text + {kinds})"
-    return F.expr(f"-ln(({model} - {own} * n + {model}_kinds * {anywhere}) / ({model}_before - {own} * n_before + {model}_kinds))")
+class _Grams(NamedTuple):
+    """Words and word pairs of a block of texts; words have even keys, pairs odd ones."""
+
+    keys: np.ndarray  # the distinct ones, ascending
+    at: np.ndarray  # place in keys of each word of the block, then of each pair
+    row: np.ndarray  # the text of each word, then of each pair
+    second: np.ndarray  # the words that end a pair: all but the first of each text
+
+
+def _grams(texts: pa.ChunkedArray) -> _Grams:
+    spaced = [_ALONE.sub(r" \g<0> ", (t or "").lower()) for t in texts.to_pylist()]
+    found = words(*utf8(pa.array(spaced, pa.large_string())))
+    sizes = np.diff(found.bounds)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    second = np.flatnonzero(row[1:] == row[:-1]) + 1
+    pairs = mix(mix(found.hashes[second - 1]) + found.hashes[second])
+    keys, at = np.unique(np.concatenate([found.hashes & ~np.uint64(1), pairs | np.uint64(1)]), return_inverse=True)
+    return _Grams(keys, at, np.concatenate([row, row[second]]), second)
+
+
+def _counts(grams: _Grams, marked: np.ndarray) -> dict[str, np.ndarray]:
+    """How often each key stands in the block, and in its marked texts."""
+    n = len(grams.keys)
+    return {"background": np.bincount(grams.at, minlength=n),
+            "target": np.bincount(grams.at[marked[grams.row]], minlength=n)}
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit integers as compressed bytes, the lowest byte of all first: small numbers take little space."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True) if len(values) else b""
+
+
+def _unpacked(data: bytes, n: int, dtype: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd", asbytes=True) if n else b"", np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(dtype).ravel()
+
+
+def _marked(block: pa.Table) -> np.ndarray:
+    return np.array(block.column("marked").to_pylist(), bool)
+
+
+def _sent_counts(n_shards: int):
+    """A function from a block of texts to one row for each shard that has some of its words and pairs."""
+    def run(block: pa.Table) -> pa.Table:
+        grams = _grams(block.column("text"))
+        counts = _counts(grams, _marked(block))
+        # Shards are ranges of keys, so their parts lie one after the other.
+        shard = (grams.keys >> np.uint64(40)) * np.uint64(n_shards) >> np.uint64(24)
+        shards, starts = np.unique(shard, return_index=True)
+        ends = [*starts[1:], len(shard)]
+        parts = [slice(a, b) for a, b in zip(starts, ends)]
+        return pa.table({
+            "block": pa.array([block.column("block")[0].as_py()] * len(parts), pa.int64()),
+            "shard": pa.array(shards.astype(np.int64)),
+            "n": pa.array([p.stop - p.start for p in parts], pa.int64()),
+            "keys": pa.array([_packed(np.diff(grams.keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+            **{s: pa.array([_packed(counts[s][p]) for p in parts], pa.binary()) for s in MODELS}})
+
+    return run
+
+
+def _other_counts(sent: pa.Table) -> pa.Table:
+    """For each block that sent keys to a shard, their counts in all other blocks, and the shard's totals of words."""
+    sizes = sent.column("n").to_pylist()
+    keys, at = np.unique(np.concatenate([np.cumsum(_unpacked(k, n, np.uint64), dtype=np.uint64) for k, n in
+                                         zip(sent.column("keys").to_pylist(), sizes)]), return_inverse=True)
+    is_word = keys & np.uint64(1) == 0
+    columns = {c: sent.column(c) for c in ("block", "shard", "n")}
+    for model in MODELS:
+        own = np.concatenate([_unpacked(c, n) for c, n in zip(sent.column(model).to_pylist(), sizes)])
+        total = np.zeros(len(keys), np.int64)
+        np.add.at(total, at, own)
+        columns[model] = pa.array([_packed(c) for c in np.split(total[at] - own, np.cumsum(sizes)[:-1])], pa.binary())
+        columns[f"{model}_words"] = pa.array(np.full(len(sizes), total[is_word].sum()))
+        columns[f"{model}_kinds"] = pa.array(np.full(len(sizes), np.count_nonzero(total[is_word])))
+    return pa.table(columns)
+
+
+def _losses(totals: Row):
+    """A function from a block of texts and the counts of all others to the mean loss of each text."""
+    def run(block: pa.Table, others: pa.Table) -> pa.Table:
+        grams, marked = _grams(block.column("text")), _marked(block)
+        counts = _counts(grams, marked)
+        # A text's own words are no evidence for it: ``own`` has how often each word or pair stands in its text.
+        _, ids, times = np.unique(mix(grams.keys[grams.at] ^ mix(grams.row.astype(np.uint64) + np.uint64(1))),
+                                  return_inverse=True, return_counts=True)
+        own = times[ids]
+        n_words = len(grams.at) - len(grams.second)
+        row, second = grams.row[:n_words], grams.second
+        sizes = np.bincount(row, minlength=len(marked))
+        others = others.sort_by("shard")
+        out = {"doc_id": block.column("doc_id"), "n_tokens": pa.array(sizes)}
+        for model in reversed(MODELS):
+            elsewhere = [_unpacked(c, n) for c, n in zip(others.column(model).to_pylist(), others.column("n").to_pylist())]
+            counted = np.ones(len(marked), bool) if model == "background" else marked
+            n = (np.concatenate([np.zeros(0, np.int64), *elsewhere]) + counts[model])[grams.at] - own * counted[grams.row]
+            kinds = max(1, totals[f"{model}_kinds"])
+            chance = (n[:n_words] + kinds / max(1, totals["background_kinds"])) / (
+                totals[f"{model}_words"] - (sizes * counted)[row] + kinds)
+            chance[second] = (n[n_words:] + PRIOR * chance[second]) / (n[second - 1] + PRIOR)
+            loss = np.bincount(row, -np.log(chance), minlength=len(marked)) / np.maximum(sizes, 1)
+            out[f"{model}_loss"] = pa.array(loss, mask=sizes == 0)
+        return pa.table(out)
+
+    return run
 
 
 def score_documents(documents: DataFrame, target: Column) -> DataFrame:
@@ -82,26 +150,28 @@ def score_documents(documents: DataFrame, target: Column) -> DataFrame:
 
     Words are compared in lower case. Marks, symbols and the letters of scripts
     that put no spaces between words count as words. All words and pairs of all
-    texts are counted in tables; the texts meet them in a join on the pair. A text's own
-    words are taken out of the counts it is scored with, so marked texts have no
-    advantage over others like them.
+    texts are counted. A text's own words are taken out of the counts it is scored with, so
+    marked texts have no advantage over others like them; a repeated row counts as another text.
+
+    The chance of a word after another blends how often it follows that one with how often it
+    stands anywhere, which weighs as much as ``PRIOR`` occurrences. The first word of a text has
+    only the latter.
     """
-    spark = documents.sparkSession
-    base = run_dir(spark, "scoring")
     given = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                             F.coalesce(target, F.lit(False)).alias("marked")).withColumn("text_id", F.xxhash64("doc_id", "text"))
-    found = given.select("text_id", "text", "marked").mapInArrow(
-        _word_pairs, "text_id long, marked boolean, before long, word long, n long, n_before long, n_word long, n_text long")
-    (found.groupBy("before", "word").agg(F.sum("n").alias("background"), F.sum(F.expr("if(marked, n, 0)")).alias("target"))
-     .write.parquet(f"{base}/pairs"))
-    pairs, totals = _with_word_counts(spark.read.parquet(f"{base}/pairs"))
-    # Equal rows share a text_id: each has its part of the words, and the same mean.
-    scores = (found.withColumn("pair", F.xxhash64("before", "word")).drop("before", "word").join(pairs, "pair")
-              .groupBy("text_id").agg(F.sum("n").alias("n"), *(F.sum(F.col("n") * _loss(s, totals)).alias(s) for s in MODELS)))
-    copies = given.groupBy("text_id", "doc_id").agg(F.count("*").alias("copies"))
-    return (copies.join(scores, "text_id", "left").withColumn("copy", F.explode(F.expr("sequence(1, copies)")))
-            .select("doc_id", F.expr("coalesce(n div copies, 0)").alias("n_tokens"), *(
-                (F.col(s) / F.col("n")).alias(f"{s}_loss") for s in reversed(MODELS)))
+                             F.coalesce(target, F.lit(False)).alias("marked"))
+    size = given.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")).first()["size"]
+    blocks = given.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)))
+    sent = blocks.groupBy("block").applyInArrow(
+        _sent_counts(size // SHARD_BYTES + 1), "block long, shard long, n long, keys binary, background binary, target binary")
+    path = f"{run_dir(documents.sparkSession, 'scoring')}/counts"
+    (sent.groupBy("shard").applyInArrow(_other_counts, "block long, shard long, n long, " + ", ".join(
+        f"{s} binary, {s}_words long, {s}_kinds long" for s in MODELS)).write.parquet(path))
+    others = documents.sparkSession.read.parquet(path)
+    names = [f"{s}_{what}" for s in MODELS for what in ("words", "kinds")]
+    totals = (others.groupBy("shard").agg(*(F.max(c).alias(c) for c in names))
+              .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names)).first())
+    return (blocks.groupBy("block").cogroup(others.select("block", "shard", "n", *MODELS).groupBy("block"))
+            .applyInArrow(_losses(totals), "doc_id long, n_tokens long, target_loss double, background_loss double")
             .withColumn("difference", F.col("target_loss") - F.col("background_loss")))
 
 
