@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
@@ -33,10 +34,9 @@ _ALONE = regex.compile(r"[^\p{L}\p{M}\p{N}\x20\t-\r]|[\p{Han}\p{Hiragana}\p{Kata
 
 
 class _Grams(NamedTuple):
-    """Words and word pairs of a block of texts; words have even keys, pairs odd ones."""
+    """Keys of the words and word pairs in a block of texts; words have even keys, pairs odd ones."""
 
-    keys: np.ndarray  # the distinct ones, ascending
-    at: np.ndarray  # place in keys of each word of the block, then of each pair
+    keys: np.ndarray  # of each word, then of each pair
     row: np.ndarray  # the text of each word, then of each pair
     second: np.ndarray  # the words that end a pair: all but the first of each text
 
@@ -48,15 +48,16 @@ def _grams(texts: pa.ChunkedArray) -> _Grams:
     row = np.repeat(np.arange(len(sizes)), sizes)
     second = np.flatnonzero(row[1:] == row[:-1]) + 1
     pairs = mix(mix(found.hashes[second - 1]) + found.hashes[second])
-    keys, at = np.unique(np.concatenate([found.hashes & ~np.uint64(1), pairs | np.uint64(1)]), return_inverse=True)
-    return _Grams(keys, at, np.concatenate([row, row[second]]), second)
+    return _Grams(np.concatenate([found.hashes & ~np.uint64(1), pairs | np.uint64(1)]), np.concatenate([row, row[second]]), second)
 
 
-def _counts(grams: _Grams, marked: np.ndarray) -> dict[str, np.ndarray]:
-    """How often each key stands in the block, and in its marked texts."""
-    n = len(grams.keys)
-    return {"background": np.bincount(grams.at, minlength=n),
-            "target": np.bincount(grams.at[marked[grams.row]], minlength=n)}
+def _counts(grams: _Grams, marked: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The distinct keys, ascending, and how often each stands in the block and in its marked texts."""
+    keys, background = np.unique(grams.keys, return_counts=True)
+    some, times = np.unique(grams.keys[marked[grams.row]], return_counts=True)
+    target = np.zeros(len(keys), np.int64)
+    target[np.searchsorted(keys, some)] = times
+    return keys, {"background": background, "target": target}
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -69,17 +70,21 @@ def _unpacked(data: bytes, n: int, dtype: type = np.int64) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, n).T).view(dtype).ravel()
 
 
-def _marked(block: pa.Table) -> np.ndarray:
-    return np.array(block.column("marked").to_pylist(), bool)
+def _marked_texts(block: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The texts of a block, and which of them are marked, be it by a row of their own that holds the doc_id alone."""
+    listed = block.filter(block.column("listed")).column("doc_id")
+    texts = block.filter(pc.invert(block.column("listed")))
+    marked = pc.or_(texts.column("marked"), pc.is_in(texts.column("doc_id"), pc.drop_null(listed)))
+    return texts, np.array(marked.to_pylist(), bool)
 
 
 def _sent_counts(n_shards: int):
     """A function from a block of texts to one row for each shard that has some of its words and pairs."""
     def run(block: pa.Table) -> pa.Table:
-        grams = _grams(block.column("text"))
-        counts = _counts(grams, _marked(block))
+        texts, marked = _marked_texts(block)
+        keys, counts = _counts(_grams(texts.column("text")), marked)
         # Shards are ranges of keys, so their parts lie one after the other.
-        shard = (grams.keys >> np.uint64(40)) * np.uint64(n_shards) >> np.uint64(24)
+        shard = (keys >> np.uint64(40)) * np.uint64(n_shards) >> np.uint64(24)
         shards, starts = np.unique(shard, return_index=True)
         ends = [*starts[1:], len(shard)]
         parts = [slice(a, b) for a, b in zip(starts, ends)]
@@ -87,7 +92,7 @@ def _sent_counts(n_shards: int):
             "block": pa.array([block.column("block")[0].as_py()] * len(parts), pa.int64()),
             "shard": pa.array(shards.astype(np.int64)),
             "n": pa.array([p.stop - p.start for p in parts], pa.int64()),
-            "keys": pa.array([_packed(np.diff(grams.keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+            "keys": pa.array([_packed(np.diff(keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
             **{s: pa.array([_packed(counts[s][p]) for p in parts], pa.binary()) for s in MODELS}})
 
     return run
@@ -113,21 +118,22 @@ def _other_counts(sent: pa.Table) -> pa.Table:
 def _losses(totals: Row):
     """A function from a block of texts and the counts of all others to the mean loss of each text."""
     def run(block: pa.Table, others: pa.Table) -> pa.Table:
-        grams, marked = _grams(block.column("text")), _marked(block)
-        counts = _counts(grams, marked)
+        texts, marked = _marked_texts(block)
+        grams = _grams(texts.column("text"))
+        keys, counts = _counts(grams, marked)
+        at = np.searchsorted(keys, grams.keys)
         # A text's own words are no evidence for it: ``own`` has how often each word or pair stands in its text.
-        _, ids, times = np.unique(mix(grams.keys[grams.at] ^ mix(grams.row.astype(np.uint64) + np.uint64(1))),
-                                  return_inverse=True, return_counts=True)
+        _, ids, times = np.unique(grams.row * len(keys) + at, return_inverse=True, return_counts=True)
         own = times[ids]
-        n_words = len(grams.at) - len(grams.second)
+        n_words = len(at) - len(grams.second)
         row, second = grams.row[:n_words], grams.second
         sizes = np.bincount(row, minlength=len(marked))
         others = others.sort_by("shard")
-        out = {"doc_id": block.column("doc_id"), "n_tokens": pa.array(sizes)}
+        out = {"doc_id": texts.column("doc_id"), "n_tokens": pa.array(sizes)}
         for model in reversed(MODELS):
             elsewhere = [_unpacked(c, n) for c, n in zip(others.column(model).to_pylist(), others.column("n").to_pylist())]
             counted = np.ones(len(marked), bool) if model == "background" else marked
-            n = (np.concatenate([np.zeros(0, np.int64), *elsewhere]) + counts[model])[grams.at] - own * counted[grams.row]
+            n = (np.concatenate([np.zeros(0, np.int64), *elsewhere]) + counts[model])[at] - own * counted[grams.row]
             kinds = max(1, totals[f"{model}_kinds"])
             chance = (n[:n_words] + kinds / max(1, totals["background_kinds"])) / (
                 totals[f"{model}_words"] - (sizes * counted)[row] + kinds)
@@ -139,14 +145,16 @@ def _losses(totals: Row):
     return run
 
 
-def score_documents(documents: DataFrame, target: Column) -> DataFrame:
+def score_documents(documents: DataFrame, target: Column | DataFrame) -> DataFrame:
     """Loss of each text under a target and a background model, for each word.
 
-    ``documents`` needs doc_id (integer) and text, and ``target`` is a condition on its
-    rows; null counts as false. Returns one row per input row: doc_id, n_tokens
-    (words), target_loss, background_loss and difference (target less
-    background, 0 or less where a text is at least as usual in the target). Null,
-    empty and blank texts have no tokens and null losses.
+    ``documents`` needs doc_id (integer) and text. ``target`` is a condition on its rows, where
+    null counts as false, or a table with the doc_id of each marked document. Such a table
+    travels with the texts, which saves a join that moves them all once more.
+
+    Returns one row per input row: doc_id, n_tokens (words), target_loss, background_loss and
+    difference (target less background, 0 or less where a text is at least as usual in the
+    target). Null, empty and blank texts have no tokens and null losses.
 
     Words are compared in lower case. Marks, symbols and the letters of scripts
     that put no spaces between words count as words. All words and pairs of all
@@ -157,10 +165,15 @@ def score_documents(documents: DataFrame, target: Column) -> DataFrame:
     stands anywhere, which weighs as much as ``PRIOR`` occurrences. The first word of a text has
     only the latter.
     """
+    condition = F.lit(False) if isinstance(target, DataFrame) else F.coalesce(target, F.lit(False))
     given = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                             F.coalesce(target, F.lit(False)).alias("marked"))
+                             condition.alias("marked"), F.lit(False).alias("listed"))
     size = given.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")).first()["size"]
-    blocks = given.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)))
+    if isinstance(target, DataFrame):
+        given = given.unionByName(target.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"),
+                                                F.lit(True).alias("marked"), F.lit(True).alias("listed")))
+    # Texts without a doc_id are spread by what they hold.
+    blocks = given.withColumn("block", F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(size // BLOCK_BYTES + 1)))
     sent = blocks.groupBy("block").applyInArrow(
         _sent_counts(size // SHARD_BYTES + 1), "block long, shard long, n long, keys binary, background binary, target binary")
     path = f"{run_dir(documents.sparkSession, 'scoring')}/counts"
@@ -177,7 +190,5 @@ def score_documents(documents: DataFrame, target: Column) -> DataFrame:
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the table documents; the target are those that the table labels calls good."""
-    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select(
-        F.col("doc_id").alias("good_id")).distinct()
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return score_documents(documents.join(good, F.col("doc_id") == F.col("good_id"), "left"), F.col("good_id").isNotNull())
+    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id")
+    return score_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), good)

@@ -53,3 +53,12 @@ def test_repeated_rows_stay_and_score_alike(spark):
     table = spark.createDataFrame([(1, "one two three"), (1, "one two three"), (2, "two three four")], "doc_id long, text string")
     found = sorted(scoring.score_documents(table, F.col("doc_id") == 2).collect())
     assert [r["doc_id"] for r in found] == [1, 1, 2] and found[0] == found[1]
+
+
+def test_listed_documents_are_the_target(spark):
+    rows = [(k, f"{'red' if k % 2 else 'blue'} sky over number {k}") for k in range(30)] + [(None, "no id"), (40, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    listed = spark.createDataFrame([(k,) for k in (1, 3, 5, 5, 40, 999, None)], "doc_id long")
+    by_list, by_condition = (sorted(scoring.score_documents(table, t).collect(), key=str)
+                             for t in (listed, F.col("doc_id").isin(1, 3, 5, 40)))
+    assert by_list == by_condition and len(by_list) == len(rows)
