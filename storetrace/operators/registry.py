@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetrace.functions.text import blank_to_empty
+from storetrace.functions.text import blank_to_empty, py_strip, url_domain
 from storetrace.operators.ordering import greatest_url
 from storetrace.stores import BY_NAME
 from storetrace.stores import store as store_spec
@@ -144,3 +144,20 @@ def registry_changes(history: DataFrame, merged: DataFrame) -> DataFrame:
               .when(F.col("old_store") != F.col("new_store"), F.lit("store_changed")))
     return joined.select("bundle_id", change.alias("change"), "old_url", "new_url", "old_store",
                          "new_store").where(F.col("change").isNotNull())
+
+
+def developer_sites(merged: DataFrame, fresh: DataFrame, input_rows: DataFrame) -> DataFrame:
+    """The developer sites behind a registry: how many apps each has, in which stores, and how often they are asked for.
+
+    ``fresh`` has the harmonised store rows that ``merged`` was made from, and ``input_rows`` the
+    stripped bundle_id of every sheet row. Scheme, ``www.``, path and letter case of a URL make no
+    difference to its site; IDs without a site are left out. A site that many apps share
+    is added up before the shuffle.
+    """
+    site = py_strip(url_domain(F.lower(py_strip("developer_url"))))
+    stores = fresh.groupBy("bundle_id").agg(F.array_sort(F.collect_set("source_store")).alias("stores"))
+    asked = input_rows.groupBy("bundle_id").agg(F.count("*").alias("input_rows"))
+    apps = merged.select("bundle_id", site.alias("site")).where("site != ''").join(stores, "bundle_id").join(asked, "bundle_id", "left")
+    return apps.groupBy("site").agg(
+        F.count("*").alias("apps"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("stores")))).alias("stores"),
+        F.coalesce(F.sum("input_rows"), F.lit(0)).alias("input_rows"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetrace.functions.text import blank_to_empty
+from storetrace.functions.text import blank_to_empty, py_strip
 from storetrace.operators import attempts, enrich, lookups, registry, routing
 from storetrace.plans import crawl
 from storetrace.plans.common import clean_input_ids, read_captures, routed_ids
@@ -112,3 +112,10 @@ def compare_merge_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = history.select("bundle_id", blank_to_empty("developer_url").alias("stored_url"))
     same = F.col("max_url").eqNullSafe(F.col("insert_only_url")) & F.col("insert_only_url").eqNullSafe(F.col("last_url"))
     return rows.where(~same).join(stored, "bundle_id", "left").select("bundle_id", *columns.values(), "stored_url")
+
+
+def developer_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The developer sites behind the submitted IDs, with their apps, stores and input rows, to see whom to ask first."""
+    fresh = _written(spark, harmonize_urls(spark, tables_dir), run_dir(spark, "portfolio"))
+    merged = registry.merge_registry(fresh, read_table(spark, tables_dir, "registry_history"), "max_url")
+    return registry.developer_sites(merged, fresh, read_table(spark, tables_dir, "app_ids").select(py_strip("bundle_id").alias("bundle_id")))

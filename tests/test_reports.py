@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 
 import pytest
 
+from storetrace.operators import registry as operators
 from storetrace.plans import crawl, enrichment, matching, registry, reruns
 from test_job_rows import APPLE, CAPTURES, CATALOGS, HISTORY, IDS, capture, row_of, rows, sheet, write_tables
 
@@ -81,3 +83,25 @@ def test_policies_are_compared(spark, tables):
     assert found["old"] == (None, "https://old.example", "https://old.example", "https://old.example")
     assert found["com.red.app"] == ("https://star.example", "", "https://star.example", "")
     assert "B00ABCDEFG" not in found
+
+
+def test_sites_of_developers(spark, tables):
+    found = {r["site"]: (r["apps"], r["stores"], r["input_rows"]) for r in reruns.developer_portfolio(spark, tables).collect()}
+    stores, apps = defaultdict(set), defaultdict(set)
+    urls = {r["bundle_id"]: r["developer_url"] for r in registry.merge_registry_max_url(spark, tables).collect() if r["developer_url"]}
+    for r in registry.harmonize_urls(spark, tables).collect():
+        if r["bundle_id"] in urls:
+            site = urls[r["bundle_id"]].split("//")[-1].split("/")[0]
+            apps[site].add(r["bundle_id"])
+            stores[site].add(r["source_store"])
+    asked = [(i or "").strip() for i in [*IDS, "7777777"]]
+    assert found and found == {s: (len(apps[s]), sorted(stores[s]), sum(i in apps[s] for i in asked)) for s in apps}
+
+
+def test_spellings_of_a_site_are_one(spark):
+    urls = ["https://www.Star.example/a", " HTTP://star.example", "star.example/b?c", "https://WWW.star.example:80/", "", "https://", None]
+    merged = spark.createDataFrame([(f"id{k}", url, "lg") for k, url in enumerate(urls)] + [("ID0", urls[0], "roku")],
+                                   "bundle_id string, developer_url string, source_store string")
+    asked = spark.createDataFrame([("id0",), ("id0",), ("id1",), ("id2",), ("id3",), ("ID0",), ("other",), (None,)], "bundle_id string")
+    assert rows(operators.developer_sites(merged, merged, asked)) == [
+        ("star.example", 4, ["lg", "roku"], 5), ("star.example:80", 1, ["lg"], 1)]
