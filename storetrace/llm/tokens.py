@@ -12,13 +12,12 @@ import gc
 import json
 import os
 import re
-import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from storetrace.llm.batches import text_blocks
 
@@ -30,7 +29,10 @@ LONG_WORD = 64  # letters; the states of all prefixes of longer words are found
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACE = re.compile(f"[{_SPACES}]+")
 _EXTRA = re.compile("[\x1c-\x1f]")
-_WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACES}\p{{L}}\p{{N}}]+")
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")  # the same for ASCII without white space
+_NORMAL = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+_SPLIT = pre_tokenizers.Split(Regex(_PATTERN), "removed", invert=True)
 
 
 def byte_letters() -> dict[int, str]:
@@ -137,9 +139,12 @@ class WordEncoder:
 
     def words_of(self, piece: str) -> list[str]:
         """A piece of text without white space as words in byte letters; special tokens stay whole."""
-        # Letter by letter, as the tokenizer does: no special form for a sigma at the end.
-        plain = piece.lower() if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-        words = [plain] if plain.isalpha() else _WORD.findall(plain)
+        if piece.isascii():
+            plain = piece.lower()
+            words = [plain] if plain.isalpha() else _WORD.findall(plain)
+        else:  # the tokenizers library has Unicode tables of its own
+            plain = _NORMAL.normalize_str(piece)
+            words = [w for w, _ in _SPLIT.pre_tokenize_str(plain)]
         return words if plain.isascii() and plain.isprintable() else [w.encode().decode("latin-1").translate(self.letters) for w in words]
 
     def parts_of(self, piece: str) -> list[str]:

@@ -46,6 +46,17 @@ def test_encoding_equals_the_tokenizers_library(documents):
     assert sorted(map(tuple, tokens.encode_documents(documents, path).collect())) == sorted(expected)
 
 
+def test_characters_that_unicode_versions_treat_differently():
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    library, encoder = Tokenizer.from_file(path), tokens.WordEncoder(path)
+    library.no_padding(), library.no_truncation()
+    odd = [chr(c) for c in (0x558, 0x58B, 0xC5C, 0x1DF6, 0x1C89, 0xA7CE, 0x10940, 0x10EC5, 0x11DB0, 0x130, 0x3A3, 0x2126)]
+    pieces = {piece for c in odd for piece in (f"a{c}b", f"{c}\u0301x", f"1{c}", f"{c}'s")}
+    encoder.learn(pieces)
+    for piece in pieces:
+        assert encoder.pieces[piece][0].split() == [str(i) for i in library.encode(piece, add_special_tokens=False).ids]
+
+
 def test_licence_phrases_and_notices(spark):
     rows = [(1, "Released under the MIT License. Under the MIT-license!"), (2, "under the mit of license"), (3, None),
             (4, "Licensed under the GNU General Public License, version 3. CC BY-NC 4.0")]
