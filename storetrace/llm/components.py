@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
@@ -67,6 +67,53 @@ def reach(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     return roots
 
 
+def grouped_components(members: DataFrame, size: int, values: Callable[[DataFrame], DataFrame],
+                       compare: Callable[[Iterable], Iterator]) -> DataFrame:
+    """Components of all links within groups, as comparing every pair of a group would give them.
+
+    ``members`` has the columns key, doc and n (how many rows the key has).
+    ``values`` takes a table with the column doc and returns what is compared of
+    these documents. ``compare`` gets rows sorted by key, i and j through
+    mapInArrow; among the rows of each (key, i, j) it links (a, b) so that all
+    that reach each other by links do so by those it returns.
+
+    A key with more than ``size`` rows is cut into blocks. At first each block only
+    meets itself and the key's first block, which takes twice the rows of the key.
+    Mostly that joins a large group. Rows of one component need no further
+    comparison, so only those outside their key's largest one then meet the
+    others: r such rows among n take about 2 r n / size rows.
+    """
+    spark = members.sparkSession
+    own = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / size)).cast("int")
+    last = F.ceil(F.col("n") / size).cast("int") - 1
+    first = members.withColumn("i", F.lit(0)).withColumn(
+        "j", F.explode(F.when(own == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array(own))))
+    columns = "a long, b long"
+
+    def meet(rows: DataFrame) -> DataFrame:
+        return (rows.select("key", "doc", "i", "j").join(values(rows.select("doc")), "doc")
+                .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "doc").mapInArrow(compare, columns))
+
+    found = connected_components(meet(first))
+    labelled = (members.where(F.col("n") > 2 * size).join(found.withColumnRenamed("node", "doc"), "doc", "left")
+                .withColumn("component", F.coalesce("component", "doc")))
+    counted = labelled.groupBy("key", "component").agg(F.count("*").alias("rows"))
+    largest = (counted.groupBy("key").agg(F.max_by("component", F.struct("rows", "component")).alias("main"),
+                                          (F.sum("rows") - F.max("rows")).alias("others")).where("others > 0"))
+    path = f"{run_dir(spark, 'apart')}/rows"
+    labelled.join(largest, "key").select("key", "doc", "n", "others", (F.col("component") != F.col("main")).alias("apart")
+                                         ).write.parquet(path)
+    left = spark.read.parquet(path)
+    if left.isEmpty():
+        return found
+    last_apart = F.ceil(F.col("others") / size).cast("int") - 1
+    everyone = left.withColumn("i", own).withColumn("j", F.explode(F.sequence(F.lit(0), last_apart)))
+    apart = left.where("apart").withColumn("i", F.explode(F.sequence(F.lit(0), last))).withColumn(
+        "j", F.pmod(F.xxhash64("doc"), last_apart + 1).cast("int"))
+    return connected_components(meet(everyone.unionByName(apart)).unionByName(
+        found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def block_pairs(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
     """Deal out the rows of each key (column n: how many it has) so that any two of them meet.
 

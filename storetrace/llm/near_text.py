@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storetrace.llm.batches import binary_rows, mix, runs, sorted_groups, text_blocks, utf8, words
-from storetrace.llm.components import block_pairs, connected_components, reach
+from storetrace.llm.components import grouped_components, reach
 from storetrace.session import run_dir
 
 VALUES, CHUNK = 64, 4
@@ -113,7 +113,7 @@ def _near_signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _similar_sets(percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in sorted_groups(batches, ["component", "i", "j"]):
+        for table, bounds in sorted_groups(batches, ["key", "i", "j"]):
             docs, found = table.column("doc").to_numpy(), []
             for start, stop in zip(bounds[:-1], bounds[1:]):
                 sets = binary_rows(table.column("shingles").slice(start, stop - start), np.uint64)
@@ -157,7 +157,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     a doc_id are linked with nothing and kept, with a null component_id.
 
     Pairs are never listed: a key or group yields at most one link per row it
-    holds, and large ones are compared in blocks that different tasks take.
+    holds. Large ones are compared in blocks that different tasks take, first with
+    one block of their own and then only where that has not joined them.
     """
     spark = documents.sparkSession
     base = run_dir(spark, "near-text")
@@ -172,19 +173,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     classes.select("doc", "signature").mapInArrow(_chunk_keys, "key long, doc long").write.parquet(f"{base}/keys")
     keys = spark.read.parquet(f"{base}/keys")
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    met = keys.join(shared, "key").join(classes.select("doc", "signature"), "doc")
-    candidates = connected_components(
-        block_pairs(met, ["key"], KEY_BLOCK).mapInArrow(_near_signatures, "a long, b long").distinct())
-
-    candidates.write.parquet(f"{base}/candidates")
-    candidates = spark.read.parquet(f"{base}/candidates").withColumnRenamed("node", "doc")
-    sizes = candidates.groupBy("component").agg(F.count("*").alias("n"))
-    sets = (texts.withColumnRenamed("doc_id", "doc").join(candidates.select("doc"), "doc", "left_semi")
-            .dropDuplicates(["doc"]).mapInArrow(_sets(shingle_words), "doc long, shingles binary"))
-    grouped = candidates.join(sizes, "component").join(sets, "doc")
-    links = block_pairs(grouped, ["component"], SET_BLOCK).mapInArrow(_similar_sets(percent), "a long, b long")
-    found = connected_components(links).select(F.col("node").alias("doc"), "component")
+    keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").write.parquet(f"{base}/shared")
+    candidates = grouped_components(keys.join(spark.read.parquet(f"{base}/shared"), "key"), KEY_BLOCK,
+                                    lambda _: classes.select("doc", "signature"), _near_signatures)
+    candidates.select(F.col("component").alias("key"), F.col("node").alias("doc")).write.parquet(f"{base}/candidates")
+    candidates = spark.read.parquet(f"{base}/candidates")
+
+    def sets(docs: DataFrame) -> DataFrame:
+        return (texts.withColumnRenamed("doc_id", "doc").join(docs, "doc", "left_semi")
+                .dropDuplicates(["doc"]).mapInArrow(_sets(shingle_words), "doc long, shingles binary"))
+
+    sizes = candidates.groupBy("key").agg(F.count("*").alias("n"))
+    found = grouped_components(candidates.join(sizes, "key"), SET_BLOCK, sets, _similar_sets(percent)).select(
+        F.col("node").alias("doc"), "component")
 
     classed = classes.join(found, "doc", "left").select(
         "n_shingles", "one", "two", F.coalesce("component", "doc").alias("component_id"))

@@ -21,7 +21,7 @@ from storetrace.llm.components import block_pairs, connected_components, reach
 from storetrace.session import run_dir
 
 PASSES, WINDOW, SIGNS = 32, 128, 62  # passes are made so many at a time
-GROUP_BLOCK = 64
+GROUP_BLOCK = 1024  # vectors of one group in a comparison, and as many others
 
 
 def _unit_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

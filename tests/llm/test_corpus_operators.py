@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storetrace.llm import language, licenses, lines, near_text, near_vectors, packing, pii, quality, scoring, tokens
+from storetrace.llm.batches import sorted_groups
+from storetrace.llm.components import grouped_components, reach
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -108,6 +112,41 @@ def test_near_duplicate_texts_equal_brute_force(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_large_groups_are_joined_whole_and_in_proportion(spark):
+    """Numbers are linked if they lie close; in each key, some lie apart from the rest."""
+    rng = random.Random(4)
+    rows = [(key, 10_000 * key + k) for key in range(3) for k in (*range(0, 900, 1 + key), *range(2000, 2040, 5), *range(2100, 2400, 3))]
+    rng.shuffle(rows)
+    met = spark.sparkContext.accumulator(0)
+
+    def compare(width, batches):
+        for table, bounds in sorted_groups(batches, ["key", "i", "j"]):
+            docs, links = table.column("doc").to_numpy(), []
+            met.add(len(docs))
+            for start, stop in zip(bounds[:-1], bounds[1:]):
+                own = docs[start:stop]
+                roots = reach(len(own), lambda i, others: abs(own[others] - own[i]) <= width)
+                links += zip(own.tolist(), own[roots].tolist())
+            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in links]), pa.array([y for _, y in links])], ["a", "b"])
+
+    def components_of(rows: list[tuple[int, int]], width: int) -> dict[int, int]:
+        table = spark.createDataFrame(rows, "key long, doc long")
+        members = table.join(table.groupBy("key").agg(F.count("*").alias("n")), "key")
+        found = grouped_components(members, 16, lambda docs: docs.distinct(), partial(compare, width)).collect()
+        return {r["node"]: r["component"] for r in found}
+
+    expected, before = {}, None
+    for _, doc in sorted(rows, key=lambda r: r[1]):
+        expected[doc] = expected[before] if before is not None and doc - before <= 3 else doc
+        before = doc
+    sizes = Counter(expected.values())
+    assert components_of(rows, 3) == {doc: root for doc, root in expected.items() if sizes[root] > 1}
+
+    met.value = 0
+    close = [(0, doc) for doc in range(4000)]
+    assert set(components_of(close, 4000).values()) == {0} and 4000 <= met.value <= 3 * 4000
+
+
 def test_near_duplicate_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((6, 32))
