@@ -100,18 +100,27 @@ def grouped_components(members: DataFrame, size: int, values: Callable[[DataFram
     counted = labelled.groupBy("key", "component").agg(F.count("*").alias("rows"))
     largest = (counted.groupBy("key").agg(F.max_by("component", F.struct("rows", "component")).alias("main"),
                                           (F.sum("rows") - F.max("rows")).alias("others")).where("others > 0"))
-    path = f"{run_dir(spark, 'apart')}/rows"
+    base = run_dir(spark, "apart")
     labelled.join(largest, "key").select("key", "doc", "n", "others", (F.col("component") != F.col("main")).alias("apart")
-                                         ).write.parquet(path)
-    left = spark.read.parquet(path)
+                                         ).write.parquet(f"{base}/rows")
+    left = spark.read.parquet(f"{base}/rows")
     if left.isEmpty():
         return found
     last_apart = F.ceil(F.col("others") / size).cast("int") - 1
     everyone = left.withColumn("i", own).withColumn("j", F.explode(F.sequence(F.lit(0), last_apart)))
     apart = left.where("apart").withColumn("i", F.explode(F.sequence(F.lit(0), last))).withColumn(
         "j", F.pmod(F.xxhash64("doc"), last_apart + 1).cast("int"))
-    return connected_components(meet(everyone.unionByName(apart)).unionByName(
-        found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    links = meet(everyone.unionByName(apart)).where("a <> b").distinct()
+    for end in ("a", "b"):  # only links between components are news
+        links = links.join(found.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    links.where("a <> b").distinct().write.parquet(f"{base}/links")
+    links = spark.read.parquet(f"{base}/links")
+    if links.isEmpty():
+        return found
+    united = connected_components(links)
+    return (found.join(united.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+            .select("node", F.coalesce("whole", "component").alias("component"))
+            .unionByName(united.join(found, "node", "left_anti")))
 
 
 def block_pairs(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
