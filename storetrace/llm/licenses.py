@@ -1,14 +1,14 @@
 """Licence notices in documents, found through a positional index of rare words.
 
 Every notice has key phrases that must stand in a text word for word, its version
-among them. Of the first key phrase's words, the two that fewest notices hold are indexed with their places. A
-document is searched for these rare words only; two of them at the right distance
+among them. Of the first key phrase's words, the two rarest are indexed with their places. A document is searched for these rare words only; two of them at the right distance
 from each other fix where the notice would stand, and only there is it verified.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -31,9 +31,18 @@ NOTICES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "redistribution and use in source and binary forms"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-     "hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-     "for any purpose with or without fee"),
+     "obtaining a copy of this software"),
+    ("ofl", "permission is hereby granted free of charge to any person obtaining a copy of the font software",
+     "obtaining a copy of the font software"),
+    ("unicode", "permission is hereby granted free of charge to any person obtaining a copy of the unicode data files",
+     "obtaining a copy of the unicode data files"),
+    ("unicode", "permission is hereby granted free of charge to any person obtaining a copy of data files",
+     "obtaining a copy of data files"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+            "provided that the above copyright notice and this permission notice appear in all copies",
+     "with or without fee is hereby granted provided that the above copyright notice"),
+    ("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+             "the software is provided as is", "with or without fee is hereby granted the software is provided as is"),
     ("cc-by-sa", "licensed under cc by sa", "cc by sa"),
     ("cc-by-nd", "licensed under cc by nd", "cc by nd"),
     ("cc0", "cc0 1 0 universal", "cc0 1 0"),
@@ -49,6 +58,27 @@ NOTICES += [
      f"gnu {name} public license as published by the free software foundation", f"{either}version {version}")
     for label, name, version in GNU for either in ("either ", "")
 ]
+# Names that stand for a licence wherever they are written.
+NAMES = {
+    "sil open font license": "ofl", "boost software license": "boost", "gnu free documentation license": "gfdl",
+    "eclipse public license v 1 0": "epl-1", "eclipse public license v1 0": "epl-1", "eclipse public license 1 0": "epl-1",
+    "eclipse public license v 2 0": "epl-2", "eclipse public license v2 0": "epl-2", "eclipse public license 2 0": "epl-2",
+    "cc by 3 0": "cc-by", "cc by 4 0": "cc-by", "cc by license": "cc-by", "cc by licence": "cc-by",
+    "creative commons attribution 3 0": "cc-by", "creative commons attribution 4 0": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa", "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc", "creative commons attribution non commercial": "cc-by-nc",
+}
+NAMES |= {f"{label.split('-')[0]}{v}{version}": label for label, _, version in GNU for v in ("v", " v", " version ")}
+# Identifiers after "SPDX-License-Identifier:".
+IDENTIFIERS = {
+    "0BSD": "0bsd", "AGPL-3.0": "agpl-3", "Apache-2.0": "apache-2", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "BSL-1.0": "boost",
+    "CC-BY-3.0": "cc-by", "CC-BY-4.0": "cc-by", "CC-BY-NC": "cc-by-nc", "CC-BY-ND": "cc-by-nd", "CC-BY-SA": "cc-by-sa", "CC0-1.0": "cc0",
+    "EPL-1.0": "epl-1", "EPL-2.0": "epl-2", "GFDL": "gfdl", "GPL-2.0": "gpl-2", "GPL-3.0": "gpl-3", "ISC": "isc", "LGPL-2.0": "lgpl-2",
+    "LGPL-2.1": "lgpl-2.1", "LGPL-3.0": "lgpl-3", "MIT": "mit", "MIT-0": "mit-0", "MPL-2.0": "mpl-2", "OFL-1.1": "ofl",
+    "Unicode-3.0": "unicode", "Unlicense": "unlicense",
+}
+NAMES |= {"spdx license identifier " + re.sub("[-.]", " ", name.lower()): label for name, label in IDENTIFIERS.items()}
+NOTICES += [(label, name, name) for name, label in NAMES.items()]
 LEAST_SHARE = 0.6  # of a notice's words that must stand in their places
 
 # ASCII letters and digits and all other characters beyond ASCII make words; A-Z become a-z.
@@ -74,14 +104,18 @@ def build_index() -> dict[bytes, list[Notice]]:
         for key in (p.encode().split() for p in phrases):
             keys.append((next(k for k in range(len(words)) if words[k:k + len(key)] == key), key))
         start, key_words = keys[0]
-        ranked = sorted((-math.log(len(texts) / holding[w]), k) for k, w in enumerate(key_words))
-        rare = [(key_words[k], start + k) for _, k in ranked[:2]]
+        # Short words and numbers are frequent in texts, however few notices hold them.
+        ranked = sorted((-math.log(len(texts) / holding[w]) * len(w), k) for k, w in enumerate(key_words))
+        rare = [(key_words[k], start + k) for _, k in (ranked[0], ranked[min(1, len(ranked) - 1)])]
         index[rare[0][0]].append(Notice(label, words, keys, rare, is_phrase))
     return dict(index)
 
 
 def find_notices(words: list[bytes], index: dict[bytes, list[Notice]]) -> list[tuple[int, Notice, float]]:
-    """(first word of the key phrase, notice, share of its words found) for every place of a notice."""
+    """(first word of the key phrase, notice, share of its words found) for every place of a notice.
+
+    Of several notices whose key phrases start at one word, the longest stays; PHRASES always do.
+    """
     if index.keys().isdisjoint(words):
         return []
     wanted = {w for notices in index.values() for n in notices for w, _ in n.rare}
@@ -99,7 +133,10 @@ def find_notices(words: list[bytes], index: dict[bytes, list[Notice]]) -> list[t
                     same = sum(0 <= at + k < len(words) and words[at + k] == w for k, w in enumerate(notice.words))
                     if same >= LEAST_SHARE * len(notice.words):
                         found.append((start, notice, same / len(notice.words)))
-    return found
+    longest: dict[int, int] = defaultdict(int)
+    for start, notice, _ in found:
+        longest[start] = max(longest[start], len(notice.words))
+    return [f for f in found if f[1].is_phrase or len(f[1].words) == longest[f[0]]]
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

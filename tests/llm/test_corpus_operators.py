@@ -85,6 +85,25 @@ def test_licence_file_headers():
     assert labels("Library General", "; either version 2") == {"lgpl-2"}
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated", {"mit"}),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software, to use", {"ofl"}),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Unicode data files and", {"unicode"}),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n\n"
+     "THE SOFTWARE IS PROVIDED \"AS IS\" AND", {"0bsd"}),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", {"isc"}),
+    ("// SPDX-License-Identifier: MIT", {"mit"}), ("SPDX-License-Identifier: MIT-0", {"mit-0"}),
+    ("SPDX-License-Identifier: LGPL-2.1-or-later", {"lgpl-2.1"}), ("released as GPLv3 code", {"gpl-3"}), ("LGPLv2.1 or later", {"lgpl-2.1"}),
+    ("Distributed under the Boost Software License, Version 1.0.", {"boost"}), ("the Eclipse Public License v2.0 which", {"epl-2"}),
+    ("under the terms of the GNU Free Documentation License, Version 1.3", {"gfdl"}), ("Text: CC BY 4.0", {"cc-by"}),
+    ("Text: CC BY-SA 4.0, licensed under CC BY-SA", {"cc-by-sa"}), ("a boost for the software, by permission, without fee", set()),
+])
+def test_similar_licences_are_told_apart(text, labels):
+    words = text.lower().encode().translate(licenses._WORDS).split()
+    assert {n.label for _, n, _ in licenses.find_notices(words, licenses.build_index())} == labels
+
+
 def components(sets: dict[int, set], percent: int) -> dict[int, int]:
     label = {i: i for i in sets}
     for _ in sets:
