@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from storetrace.llm.batches import binary_rows, mix, runs, sorted_groups, text_blocks, utf8, words
 from storetrace.llm.components import grouped_components, reach
@@ -27,6 +27,7 @@ VALUES, CHUNK = 64, 4
 # than 30 differ for fewer than one such pair in a million.
 DISTANCE = 30
 KEY_BLOCK, SET_BLOCK = 512, 64  # rows of one key, or documents of one group, in a comparison
+MARKS = 1 << 18  # most rows, of 64 bits each, in the table that marks wanted documents
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -143,6 +144,30 @@ def _sets(length: int):
     return run
 
 
+def _keys_in_common(classes: DataFrame) -> DataFrame:
+    """The documents of each key that several have: key, doc and n, the number of its documents.
+
+    Similar signatures share many keys, so keys with the same documents are made one.
+    """
+    same = Window.partitionBy("key")
+    return (classes.select("doc", "signature").mapInArrow(_chunk_keys, "key long, doc long")
+            .select("doc", *(f("doc").over(same).alias(name) for name, f in (
+                ("n", F.count), ("least", F.min), ("most", F.max), ("bits", F.bit_xor))))
+            .where("n > 1").select(F.xxhash64("n", "least", "most", "bits").alias("key"), "doc", "n").distinct())
+
+
+def _mostly(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc is in ``docs``, and a few others, found where the texts lie.
+
+    A small table marks one bit for each wanted document. Its size is bounded: the more
+    documents are wanted, the more others pass, but no wanted one is ever left out.
+    """
+    row, bit = F.pmod(F.xxhash64("doc"), F.lit(MARKS)), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc) div {MARKS}, 64) as int))")
+    marks = docs.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits"))
+    return (texts.withColumn("row", row).join(F.broadcast(marks), "row")
+            .where(F.col("bits").bitwiseAND(bit) != 0).select(*texts.columns))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose sets of ``shingle_words``-word shingles are similar.
 
@@ -171,16 +196,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     classes.write.parquet(f"{base}/classes")
     classes = spark.read.parquet(f"{base}/classes")
 
-    classes.select("doc", "signature").mapInArrow(_chunk_keys, "key long, doc long").write.parquet(f"{base}/keys")
-    keys = spark.read.parquet(f"{base}/keys")
-    keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").write.parquet(f"{base}/shared")
-    candidates = grouped_components(keys.join(spark.read.parquet(f"{base}/shared"), "key"), KEY_BLOCK,
+    _keys_in_common(classes).write.parquet(f"{base}/keys")
+    candidates = grouped_components(spark.read.parquet(f"{base}/keys"), KEY_BLOCK,
                                     lambda _: classes.select("doc", "signature"), _near_signatures)
     candidates.select(F.col("component").alias("key"), F.col("node").alias("doc")).write.parquet(f"{base}/candidates")
     candidates = spark.read.parquet(f"{base}/candidates")
 
     def sets(docs: DataFrame) -> DataFrame:
-        return (texts.withColumnRenamed("doc_id", "doc").join(docs, "doc", "left_semi")
+        return (_mostly(texts.withColumnRenamed("doc_id", "doc"), docs).join(docs.distinct(), "doc")
                 .dropDuplicates(["doc"]).mapInArrow(_sets(shingle_words), "doc long, shingles binary"))
 
     sizes = candidates.groupBy("key").agg(F.count("*").alias("n"))

@@ -8,8 +8,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import string
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -131,6 +133,37 @@ def test_near_duplicate_texts_equal_brute_force(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def shuffled_bytes(spark) -> dict[Path, int]:
+    """The size of each shuffle file of the session."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file: file.stat().st_size for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_texts_without_a_near_copy_are_not_shuffled(spark):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(2000)) for _ in range(300)]
+    rows = spark.createDataFrame([*enumerate(texts), (300, texts[7] + " end")], "doc_id long, text string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        before = shuffled_bytes(spark)
+        found = {r["doc_id"]: r["component_id"] for r in near_text.near_duplicates(rows).collect()}
+        moved = sum(size for file, size in shuffled_bytes(spark).items() if file not in before)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert found == {**{k: k for k in range(300)}, 300: 7}
+    assert 0 < moved < sum(map(len, texts)) / 3
+
+
+@pytest.mark.parametrize("marks, others", [(near_text.MARKS, 50), (1, 9900)])
+def test_texts_are_picked_without_losing_a_wanted_one(spark, monkeypatch, marks, others):
+    monkeypatch.setattr(near_text, "MARKS", marks)
+    docs = spark.range(10_000).withColumnRenamed("id", "doc")
+    found = {r["doc"] for r in near_text._mostly(docs, docs.where("doc % 100 = 0")).collect()}
+    wanted = set(range(0, 10_000, 100))
+    assert wanted <= found and len(found - wanted) <= others
+
+
 def test_large_groups_are_joined_whole_and_in_proportion(spark):
     """Numbers are linked if they lie close; in each key, some lie apart from the rest."""
     rng = random.Random(4)
