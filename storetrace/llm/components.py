@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from storetrace.session import run_dir
 
@@ -26,19 +26,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     base = run_dir(spark, "components")
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    seen, turn = None, 0
+    turn = 0
     while True:
         path = f"{base}/{turn}"
         edges.write.parquet(path)
         edges = spark.read.parquet(path)
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component")).unionByName(
+        if _stars(edges):
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
                 edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
-        seen, turn = state, turn + 1
+        turn += 1
         edges = _below(_above(edges)).distinct()
 
 
+def _stars(edges: DataFrame) -> bool:
+    """Whether every node either has one link, to a smaller node, or only links to larger ones."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))
+    others = ends.groupBy("node").agg((F.sum("below") + F.max("above")).alias("roles")).where("roles > 1")
+    return others.agg(F.count("*")).first()[0] == 0
+
+
 def _above(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -75,52 +82,82 @@ def grouped_components(members: DataFrame, size: int, values: Callable[[DataFram
     ``values`` takes a table with the column doc and returns what is compared of
     these documents. ``compare`` gets rows sorted by key, i and j through
     mapInArrow; among the rows of each (key, i, j) it links (a, b) so that all
-    that reach each other by links do so by those it returns.
-
-    A key with more than ``size`` rows is cut into blocks. At first each block only
-    meets itself and the key's first block, which takes twice the rows of the key.
-    Mostly that joins a large group. Rows of one component need no further
-    comparison, so only those outside their key's largest one then meet the
-    others: r such rows among n take about 2 r n / size rows.
+    that reach each other by links do so by those it returns. The column component
+    tells what is known to be joined: rows may be named by it, and links within
+    one component left out.
+
+    Similar documents share many keys. So each document is first compared once,
+    among those that share most keys with the same first document, which mostly
+    joins a large group. Only keys that still hold several components, and rows
+    that have not all met, are then compared by themselves: the rows outside the
+    key's largest component with one block of ``size`` rows, and those that this
+    leaves apart with all blocks. Then r such rows among n take about 2 r n / size rows.
     """
-    spark = members.sparkSession
-    own = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / size)).cast("int")
-    last = F.ceil(F.col("n") / size).cast("int") - 1
-    first = members.withColumn("i", F.lit(0)).withColumn(
-        "j", F.explode(F.when(own == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array(own))))
-    columns = "a long, b long"
+    base = run_dir(members.sparkSession, "groups")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{base}/{name}")
+        return members.sparkSession.read.parquet(f"{base}/{name}")
 
     def meet(rows: DataFrame) -> DataFrame:
-        return (rows.select("key", "doc", "i", "j").join(values(rows.select("doc")), "doc")
-                .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "doc").mapInArrow(compare, columns))
-
-    found = connected_components(meet(first))
-    labelled = (members.where(F.col("n") > 2 * size).join(found.withColumnRenamed("node", "doc"), "doc", "left")
-                .withColumn("component", F.coalesce("component", "doc")))
-    counted = labelled.groupBy("key", "component").agg(F.count("*").alias("rows"))
-    largest = (counted.groupBy("key").agg(F.max_by("component", F.struct("rows", "component")).alias("main"),
-                                          (F.sum("rows") - F.max("rows")).alias("others")).where("others > 0"))
-    base = run_dir(spark, "apart")
-    labelled.join(largest, "key").select("key", "doc", "n", "others", (F.col("component") != F.col("main")).alias("apart")
-                                         ).write.parquet(f"{base}/rows")
-    left = spark.read.parquet(f"{base}/rows")
-    if left.isEmpty():
-        return found
-    last_apart = F.ceil(F.col("others") / size).cast("int") - 1
-    everyone = left.withColumn("i", own).withColumn("j", F.explode(F.sequence(F.lit(0), last_apart)))
-    apart = left.where("apart").withColumn("i", F.explode(F.sequence(F.lit(0), last))).withColumn(
+        return (rows.select("key", "doc", "component", "i", "j").join(values(rows.select("doc")), "doc")
+                .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "doc").mapInArrow(compare, "a long, b long"))
+
+    homes = written(_homes(members, 2 * size), "homes")
+    found = connected_components(meet(_home_blocks(homes)))
+    for turn, blocks in enumerate((F.lit(1), F.ceil(F.col("n") / size))):
+        rows = members if turn == 0 else members.where(F.col("n") > size)
+        left = written(_unsettled(rows.join(homes, "doc"), found), f"left-{turn}")
+        if left.isEmpty():
+            break
+        links = meet(_apart_blocks(left, size, blocks))
+        for end in ("a", "b"):  # only links between components are news
+            links = links.join(found.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+        links = written(links.where("a <> b").distinct(), f"links-{turn}")
+        if not links.isEmpty():
+            united = connected_components(links)
+            found = written(
+                found.join(united.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+                .select("node", F.coalesce("whole", "component").alias("component"))
+                .unionByName(united.join(found, "node", "left_anti")), f"found-{turn}")
+    return found
+
+
+def _homes(members: DataFrame, size: int) -> DataFrame:
+    """For each doc its head, the first document of most of its keys, and its block of about ``size`` such docs."""
+    first = members.groupBy("key").agg(F.min("doc").alias("head"))
+    homes = members.join(first, "key").groupBy("doc").agg(F.mode("head", deterministic=True).alias("head"))
+    blocks = homes.groupBy("head").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    return homes.join(blocks, "head").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
+
+
+def _home_blocks(homes: DataFrame) -> DataFrame:
+    """The documents of each block together with their head."""
+    others = homes.where("doc <> head").select(F.col("head").alias("key"), "doc", F.col("block").alias("j"), "blocks")
+    heads = others.select("key", F.col("key").alias("doc"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j")).distinct()
+    return others.drop("blocks").unionByName(heads).withColumn("i", F.lit(0)).withColumn("component", F.col("doc"))
+
+
+def _unsettled(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of keys with several components, unless all of the key were in one block; apart: outside the largest one."""
+    labelled = rows.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    counted = labelled.groupBy("key", "component").agg(
+        F.count("*").alias("rows"), F.min("head").alias("least"), F.max("head").alias("most"), F.min("block").alias("low"), F.max("block").alias("high"))
+    keys = (counted.groupBy("key").agg(
+        F.max_by("component", F.struct("rows", "component")).alias("main"), (F.sum("rows") - F.max("rows")).alias("others"),
+        ((F.min("least") == F.max("most")) & (F.min("low") == F.max("high"))).alias("met"))
+        .where("others > 0 and not met").drop("met"))
+    return labelled.join(keys, "key").select("key", "doc", "n", "component", "others", (F.col("component") != F.col("main")).alias("apart"))
+
+
+def _apart_blocks(left: DataFrame, size: int, blocks: Column) -> DataFrame:
+    """Let each block of a key's rows that are apart meet the first ``blocks`` blocks of all its rows."""
+    own = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / size)).cast("int")
+    last, last_apart = blocks.cast("int") - 1, F.ceil(F.col("others") / size).cast("int") - 1
+    everyone = left.withColumn("i", own).where(F.col("i") <= last).withColumn("j", F.explode(F.sequence(F.lit(0), last_apart)))
+    apart = left.where("apart").withColumn("i", F.explode(F.sequence(F.lit(0), last))).where(F.col("i") != own).withColumn(
         "j", F.pmod(F.xxhash64("doc"), last_apart + 1).cast("int"))
-    links = meet(everyone.unionByName(apart)).where("a <> b").distinct()
-    for end in ("a", "b"):  # only links between components are news
-        links = links.join(found.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
-    links.where("a <> b").distinct().write.parquet(f"{base}/links")
-    links = spark.read.parquet(f"{base}/links")
-    if links.isEmpty():
-        return found
-    united = connected_components(links)
-    return (found.join(united.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
-            .select("node", F.coalesce("whole", "component").alias("component"))
-            .unionByName(united.join(found, "node", "left_anti")))
+    return everyone.unionByName(apart)
 
 
 def block_pairs(rows: DataFrame, keys: list[str], size: int) -> DataFrame:

@@ -86,36 +86,32 @@ def _chunk_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(flat.ravel().view(np.int64)), pa.array(doc)], ["key", "doc"])
 
 
-def _edges(docs: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    moved = roots != np.arange(len(docs))
-    return docs[moved], docs[roots[moved]]
-
-
 def _links(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    a = np.concatenate([x[0] for x in found]) if found else np.zeros(0, np.int64)
-    b = np.concatenate([x[1] for x in found]) if found else np.zeros(0, np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    """The pairs of different components, each once."""
+    a, b = (np.concatenate(ends) for ends in zip(*found))
+    pairs = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
 def _near_signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, bounds in sorted_groups(batches, ["key", "i", "j"]):
-        docs = table.column("doc").to_numpy()
-        values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(len(docs), VALUES)
+        known = table.column("component").to_numpy()
+        values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(len(known), VALUES)
         sizes = np.diff(bounds)
         first = bounds[:-1][sizes == 2]
         near = (values[first] != values[first + 1]).sum(axis=1) <= DISTANCE
-        found = [(docs[first[near] + 1], docs[first[near]])]
+        found = [(known[first[near] + 1], known[first[near]])]
         for start, stop in zip(bounds[:-1][sizes > 2], bounds[1:][sizes > 2]):
             own = values[start:stop]
-            found.append(_edges(docs[start:stop], reach(
-                stop - start, lambda i, others: (own[others] != own[i]).sum(axis=1) <= DISTANCE)))
+            roots = reach(stop - start, lambda i, others: (own[others] != own[i]).sum(axis=1) <= DISTANCE)
+            found.append((known[start:stop], known[start:stop][roots]))
         yield _links(found)
 
 
 def _similar_sets(percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in sorted_groups(batches, ["key", "i", "j"]):
-            docs, found = table.column("doc").to_numpy(), []
+            known, found = table.column("component").to_numpy(), []
             for start, stop in zip(bounds[:-1], bounds[1:]):
                 sets = binary_rows(table.column("shingles").slice(start, stop - start), np.uint64)
                 sizes = np.array([len(s) for s in sets])
@@ -129,7 +125,7 @@ def _similar_sets(percent: int):
                     common = before[ends[others + 1]] - before[ends[others]]
                     return 100 * common >= percent * (sizes[others] + sizes[i] - common)
 
-                found.append(_edges(docs[start:stop], reach(stop - start, near)))
+                found.append((known[start:stop], known[start:stop][reach(stop - start, near)]))
             yield _links(found)
 
     return run

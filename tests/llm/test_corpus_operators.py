@@ -199,6 +199,26 @@ def test_large_groups_are_joined_whole_and_in_proportion(spark):
     assert set(components_of(close, 4000).values()) == {0} and 4000 <= met.value <= 3 * 4000
 
 
+def test_a_large_group_of_near_copies_gives_about_one_link_a_document(spark, monkeypatch):
+    original, rows = prose(3, 300).split(), []
+    for k in range(400):  # each copy with two words of its own
+        words = list(original)
+        for at in random.Random(k).sample(range(300), 2):
+            words[at] = f"own{k}x{at}"
+        rows.append((k, " ".join(words)))
+    compare, links = near_text._near_signatures, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in compare(batches):
+            links.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(near_text, "_near_signatures", counted)
+    found = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0} and len(found) == 400
+    assert 399 <= links.value <= 2 * 400
+
+
 def test_near_duplicate_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((6, 32))
