Personal data: decode plain sentences of one length once

Symptom: finding personal data (op10_personal_data) took 491 task seconds per GB of documents, nearly all of it Python CPU.
Evidence: a profile put most of the time into word features and decoding, for sentences of plain words that all have the same features, and into an IP address pattern tried at every character.
Fix: decode one plain sentence of each length for all of that length, count characters only for the words that are decoded, and let the address pattern skip to digits.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 537 -> 285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3554 -> 1353 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 93 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 260 -> 163 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -75,7 +75,7 @@ DIGEST_NAMES = ["commit", "revision", "checksum", "md5", "sha1", "sha256", "dige
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
+_IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*(?:\.[0-9]+){3}")  # starting with a plain digit lets the search skip to digits
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -118,8 +118,10 @@ def _flags(members: str) -> np.ndarray:
     return flags
 
 
-_CLASSES = np.stack([_flags("0123456789"), _flags("@"), _flags("."), _flags("+"), _flags("()"), _flags("-"), _flags("=:"), _flags('"'),
-                     _flags("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"), _flags(",;/%$#")]).T
+_CLASSES = [_flags("0123456789"), _flags("@"), _flags("."), _flags("+"), _flags("()"), _flags("-"), _flags("=:"), _flags('"'),
+            _flags("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"), _flags(",;/%$#")]
+# Without one of these, or the name of a digest, a word has the features of any plain word and gives the next one none.
+_TELLING = _flags('0123456789@+=:"')
 
 
 @lru_cache
@@ -145,17 +147,24 @@ def _quoted_secrets(hashes: np.ndarray, quotes: np.ndarray, first: np.ndarray) -
     return opened | (opened[start] & same_sentence & ((before - before[start]) == 1)) if len(first) else opened
 
 
+def _digest_names(hashes: np.ndarray) -> np.ndarray:
+    return np.isin(hashes, _name_hashes(("", ":"), *DIGEST_NAMES))
+
+
 def _shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Features of each word; ``first`` marks those that begin a sentence."""
-    counts = np.concatenate([np.zeros((1, _CLASSES.shape[1]), np.int32), np.cumsum(_CLASSES[data], axis=0, dtype=np.int32)])
-    digits, at, dots, plus, round_, dash, equals, quotes, letters, others = (counts[ends] - counts[starts]).T
+    def count(members: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(members[data])
+        return np.searchsorted(places, ends) - np.searchsorted(places, starts)
+
+    digits, at, dots, plus, round_, dash, equals, quotes, letters, others = map(count, _CLASSES)
     zero = (data[starts] == 48) & (digits > 2) & (letters == 0)
     own = [digits == 0, (digits > 0) & (digits < 5), (digits > 4) & (digits < 13), digits > 13, (at > 0) & (dots > 0), (at > 0) & (dots == 0),
            (dots > 2) & (letters == 0) & (digits > 3), plus > 0, (round_ > 0) & (digits == 3), (dash > 0) & (digits > 4), quotes > 1,
            (digits > 4) & (letters > 4) & (ends - starts > 20) & (at == 0), (others > 0) & (digits > 0), (digits == 4) & (letters == 0),
            _quoted_secrets(hashes, quotes, first), zero]
     after = [equals > 0, plus > 0, (digits > 0) & (letters == 0), (digits == 4) & (letters == 0), (round_ > 0) & (digits == 3), zero,
-             (letters == 2) & (digits == 2), np.isin(hashes, _name_hashes(("", ":"), *DIGEST_NAMES))]
+             (letters == 2) & (digits == 2), _digest_names(hashes)]
     return np.stack([*own, *(_behind(a, first) for a in after), np.ones(len(starts), bool)], axis=1).astype(np.float32)
 
 
@@ -254,13 +263,36 @@ def default_tagger() -> ShapeTagger:
     return ShapeTagger.train(examples)
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each start the numbers from it on, as many as its length."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])
+
+
+def _labels(data: np.ndarray, found: Words, first: np.ndarray, tagger: ShapeTagger) -> np.ndarray:
+    """The tagger's label of each word.
+
+    Sentences of plain words only differ in their length for the tagger, so one of each length is decoded for all.
+    """
+    heads = np.flatnonzero(first)
+    lengths = np.diff(heads, append=len(first))
+    telling = np.zeros(len(heads), bool)
+    telling[np.searchsorted(found.starts[heads], np.flatnonzero(_TELLING[data]), side="right") - 1] = True
+    telling[np.searchsorted(heads, np.flatnonzero(_digest_names(found.hashes)), side="right") - 1] = True
+    _, chosen, like = np.unique(np.where(telling, np.arange(len(heads)), -lengths), return_index=True, return_inverse=True)
+    rows = _ranges(heads[chosen], lengths[chosen])
+    bounds = np.concatenate([[0], np.cumsum(lengths[chosen])])
+    labels = tagger.decode(_shapes(data, found.starts[rows], found.ends[rows], first[rows], found.hashes[rows]), bounds)
+    return labels[_ranges(bounds[like], lengths)]
+
+
 def _tagged(data: np.ndarray, offsets: np.ndarray, tagger: ShapeTagger) -> dict[int, list[Span]]:
     """Spans that the tagger finds, by number of the text, in bytes from its start."""
     found, first = _sentences(data, offsets)
     starts, ends, bounds = found.starts, found.ends, found.bounds
     if not len(starts):
         return {}
-    labels = tagger.decode(_shapes(data, starts, ends, first, found.hashes), np.append(np.flatnonzero(first), len(first)))
+    labels = _labels(data, found, first, tagger)
     joined = (labels[1:] == labels[:-1]) & ~first[1:]
     heads = np.flatnonzero((labels > 0) & ~np.concatenate([[False], joined]))
     tails = np.flatnonzero((labels > 0) & ~np.concatenate([joined, [False]]))

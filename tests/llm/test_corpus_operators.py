@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storetrace.llm import language, licenses, lines, near_text, near_vectors, packing, pii, quality, scoring, tokens
-from storetrace.llm.batches import sorted_groups
+from storetrace.llm.batches import sorted_groups, utf8
 from storetrace.llm.components import grouped_components, reach
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -357,6 +357,43 @@ def test_secrets_numbers_and_what_only_looks_like_them():
         assert spans(plain) == []
 
 
+def test_plain_sentences_of_one_length_are_decoded_once():
+    class Counting(pii.ShapeTagger):
+        words = 0
+
+        def decode(self, features, bounds):
+            self.words += len(features)
+            return super().decode(features, bounds)
+
+    def labels(texts: list[str], tagger: pii.ShapeTagger) -> tuple[list[int], list[int]]:
+        """The labels, and those that come from decoding every sentence."""
+        data, offsets = utf8(pa.array(texts, pa.large_string()))
+        found, first = pii._sentences(data, offsets)
+        features = pii._shapes(data, found.starts, found.ends, first, found.hashes)
+        every = pii.ShapeTagger.decode(tagger, features, np.append(np.flatnonzero(first), len(first)))
+        return pii._labels(data, found, first, tagger).tolist(), every.tolist()
+
+    trained = pii.default_tagger()
+    tagger = Counting(trained.weights, trained.moves)
+    shared, every = labels(["One two three. Four (five) six!\nThe-end, or not"] * 500, tagger)
+    assert shared == every
+    assert tagger.words < 20
+    # Invented words, put together at random.
+    some = ["commit", "md5:", "a1b2", "password", "=", '"green', 'lamp"', "020", "7946", "+1", "(212)", "555-0147", "@home", "x.", "café", "end.", "\n", "and", "so", ""]
+    rng = np.random.default_rng(3)
+    # Weights for which a plain word is no certain "none" show whether its label reaches all sentences.
+    other = pii.ShapeTagger(rng.normal(size=trained.weights.shape).astype(np.float32), rng.normal(size=trained.moves.shape).astype(np.float32))
+    texts = [" ".join(rng.choice(some, rng.integers(0, 25))) for _ in range(2000)]
+    for tagger in (trained, other):
+        shared, every = labels(texts, tagger)
+        assert shared == every and any(every)
+
+
+def test_addresses_are_found_between_other_digits():
+    text = "1.2.3.4 x10.0.0.1. 300.1.1.1 1.2.3.4.5.6.7.8 12.3.4 0001.2.3.4"
+    assert [text[a:b] for kind, a, b in pii.find_patterns(text) if pii.KINDS[kind] == "ip"] == ["1.2.3.4", "10.0.0.1", "1.2.3.4", "5.6.7.8", "0001.2.3.4"]
+
+
 def test_empty_tables_give_empty_results(documents, spark):
     none = documents.where("false")
     path = os.environ["TOKENIZER_DIR"]
