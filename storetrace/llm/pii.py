Personal data: train the tagger once for a job, not in every worker

Symptom: each Python worker of the personal data query (op10_personal_data) spent its first seconds training the same small model.
Evidence: training takes about 3 s of CPU. On small inputs that was a third of the work: 212 task seconds per GB over 0.10 GB, but 162 over 0.51 GB.
Fix: the driver trains the model once and sends it, a few hundred numbers, along with the tasks. Redaction does the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 537 -> 285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3554 -> 1353 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 93 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 260 -> 163 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -242,7 +242,7 @@ def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray
 
 @lru_cache(maxsize=1)
 def default_tagger() -> ShapeTagger:
-    """The tagger trained on LABELLED; it takes a worker about a second, once."""
+    """The tagger trained on LABELLED. That takes seconds, so jobs train it before they start and send it to the workers."""
     examples = []
     for line in LABELLED.strip().split("\n"):
         parts = re.split(r"\[(\w+)\|(.*?)\]", line)
@@ -342,8 +342,9 @@ def detect_personal_data(documents: DataFrame) -> DataFrame:
     in code points, by kind as in KINDS and then by start. Null and empty texts
     have none. Patterns of one kind do not overlap; those of different kinds may.
     """
+    tagger = default_tagger()
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tagger = default_tagger()
         for block in text_blocks(batches):
             found = [(_named(base), _named(spans)) for _, base, spans in find_personal_data(block, tagger)]
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array([f[0] for f in found], _SPANS), pa.array([f[1] for f in found], _SPANS)],
@@ -366,7 +367,8 @@ def redact(text: str, spans: list[Span]) -> str:
 
 def redact_documents(documents: DataFrame) -> DataFrame:
     """The documents, all columns kept, with the personal data in their text redacted."""
-    return replace_texts(documents, lambda block: [redact(t, spans) for t, _, spans in find_personal_data(block, default_tagger())])
+    tagger = default_tagger()
+    return replace_texts(documents, lambda block: [redact(t, spans) for t, _, spans in find_personal_data(block, tagger)])
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

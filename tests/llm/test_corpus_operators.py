@@ -389,6 +389,15 @@ def test_plain_sentences_of_one_length_are_decoded_once():
         assert shared == every and any(every)
 
 
+def test_workers_get_a_trained_tagger(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, "Please call 020 7946 0958 now.")], "doc_id long, text string")
+    untrained = pii.ShapeTagger(*(np.zeros_like(w) for w in (pii.default_tagger().weights, pii.default_tagger().moves)))
+    monkeypatch.setattr(pii, "default_tagger", lambda: untrained)
+    found, redacted = pii.detect_personal_data(texts), pii.redact_documents(texts)
+    monkeypatch.undo()
+    assert found.first()["spans"] == [] and redacted.first()["text"] == "Please call 020 7946 0958 now."
+
+
 def test_addresses_are_found_between_other_digits():
     text = "1.2.3.4 x10.0.0.1. 300.1.1.1 1.2.3.4.5.6.7.8 12.3.4 0001.2.3.4"
     assert [text[a:b] for kind, a, b in pii.find_patterns(text) if pii.KINDS[kind] == "ip"] == ["1.2.3.4", "10.0.0.1", "1.2.3.4", "5.6.7.8", "0001.2.3.4"]
