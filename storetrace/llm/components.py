@@ -78,7 +78,8 @@ def grouped_components(members: DataFrame, size: int, values: Callable[[DataFram
                        compare: Callable[[Iterable], Iterator]) -> DataFrame:
     """Components of all links within groups, as comparing every pair of a group would give them.
 
-    ``members`` has the columns key, doc and n (how many rows the key has).
+    ``members`` has the columns key, doc and n (how many rows the key has). If it also
+    has head, the first doc of the key, this need not be looked up.
     ``values`` takes a table with the column doc and returns what is compared of
     these documents. ``compare`` gets rows sorted by key, i and j through
     mapInArrow; among the rows of each (key, i, j) it links (a, b) so that all
@@ -104,10 +105,11 @@ def grouped_components(members: DataFrame, size: int, values: Callable[[DataFram
                 .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "doc").mapInArrow(compare, "a long, b long"))
 
     homes = written(_homes(members, 2 * size), "homes")
+    members = members.select("key", "doc", "n")
     found = connected_components(meet(_home_blocks(homes)))
     for turn, blocks in enumerate((F.lit(1), F.ceil(F.col("n") / size))):
         rows = members if turn == 0 else members.where(F.col("n") > size)
-        left = written(_unsettled(rows.join(homes, "doc"), found), f"left-{turn}")
+        left = written(_unsettled(rows.join(homes, "doc"), found, size), f"left-{turn}")
         if left.isEmpty():
             break
         links = meet(_apart_blocks(left, size, blocks))
@@ -125,8 +127,9 @@ def grouped_components(members: DataFrame, size: int, values: Callable[[DataFram
 
 def _homes(members: DataFrame, size: int) -> DataFrame:
     """For each doc its head, the first document of most of its keys, and its block of about ``size`` such docs."""
-    first = members.groupBy("key").agg(F.min("doc").alias("head"))
-    homes = members.join(first, "key").groupBy("doc").agg(F.mode("head", deterministic=True).alias("head"))
+    if "head" not in members.columns:
+        members = members.join(members.groupBy("key").agg(F.min("doc").alias("head")), "key")
+    homes = members.groupBy("doc").agg(F.mode("head", deterministic=True).alias("head"))
     blocks = homes.groupBy("head").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
     return homes.join(blocks, "head").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
 
@@ -138,24 +141,28 @@ def _home_blocks(homes: DataFrame) -> DataFrame:
     return others.drop("blocks").unionByName(heads).withColumn("i", F.lit(0)).withColumn("component", F.col("doc"))
 
 
-def _unsettled(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of keys with several components, unless all of the key were in one block; apart: outside the largest one."""
-    labelled = rows.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    counted = labelled.groupBy("key", "component").agg(
+def _unsettled(rows: DataFrame, found: DataFrame, size: int) -> DataFrame:
+    """The rows of keys with several components, unless all of the key were in one block; apart: outside the largest one.
+
+    Each key's rows are cut into blocks of about ``size`` (own), which different tasks can take.
+    """
+    blocks = F.ceil(F.col("n") / size).cast("int")
+    labelled = (rows.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+                .withColumn("own", F.pmod(F.xxhash64("doc"), blocks).cast("int")))
+    counted = labelled.groupBy("key", "n", "component").agg(
         F.count("*").alias("rows"), F.min("head").alias("least"), F.max("head").alias("most"), F.min("block").alias("low"), F.max("block").alias("high"))
-    keys = (counted.groupBy("key").agg(
+    keys = (counted.groupBy("key", "n").agg(
         F.max_by("component", F.struct("rows", "component")).alias("main"), (F.sum("rows") - F.max("rows")).alias("others"),
         ((F.min("least") == F.max("most")) & (F.min("low") == F.max("high"))).alias("met"))
-        .where("others > 0 and not met").drop("met"))
-    return labelled.join(keys, "key").select("key", "doc", "n", "component", "others", (F.col("component") != F.col("main")).alias("apart"))
+        .where("others > 0 and not met").drop("met").withColumn("own", F.explode(F.sequence(F.lit(0), blocks - 1))))
+    return labelled.join(keys, ["key", "n", "own"]).select("key", "doc", "n", "own", "component", "others", (F.col("component") != F.col("main")).alias("apart"))
 
 
 def _apart_blocks(left: DataFrame, size: int, blocks: Column) -> DataFrame:
     """Let each block of a key's rows that are apart meet the first ``blocks`` blocks of all its rows."""
-    own = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / size)).cast("int")
     last, last_apart = blocks.cast("int") - 1, F.ceil(F.col("others") / size).cast("int") - 1
-    everyone = left.withColumn("i", own).where(F.col("i") <= last).withColumn("j", F.explode(F.sequence(F.lit(0), last_apart)))
-    apart = left.where("apart").withColumn("i", F.explode(F.sequence(F.lit(0), last))).where(F.col("i") != own).withColumn(
+    everyone = left.withColumn("i", F.col("own")).where(F.col("i") <= last).withColumn("j", F.explode(F.sequence(F.lit(0), last_apart)))
+    apart = left.where("apart").withColumn("i", F.explode(F.sequence(F.lit(0), last))).where("i <> own").withColumn(
         "j", F.pmod(F.xxhash64("doc"), last_apart + 1).cast("int"))
     return everyone.unionByName(apart)
 

@@ -141,7 +141,7 @@ def _sets(length: int):
 
 
 def _keys_in_common(classes: DataFrame) -> DataFrame:
-    """The documents of each key that several have: key, doc and n, the number of its documents.
+    """The documents of each key that several have: key, doc, n, the number of its documents, and head, the first of them.
 
     Similar signatures share many keys, so keys with the same documents are made one.
     """
@@ -149,7 +149,7 @@ def _keys_in_common(classes: DataFrame) -> DataFrame:
     return (classes.select("doc", "signature").mapInArrow(_chunk_keys, "key long, doc long")
             .select("doc", *(f("doc").over(same).alias(name) for name, f in (
                 ("n", F.count), ("least", F.min), ("most", F.max), ("bits", F.bit_xor))))
-            .where("n > 1").select(F.xxhash64("n", "least", "most", "bits").alias("key"), "doc", "n").distinct())
+            .where("n > 1").select(F.xxhash64("n", "least", "most", "bits").alias("key"), "doc", "n", F.col("least").alias("head")).distinct())
 
 
 def _mostly(texts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -203,7 +203,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                 .dropDuplicates(["doc"]).mapInArrow(_sets(shingle_words), "doc long, shingles binary"))
 
     sizes = candidates.groupBy("key").agg(F.count("*").alias("n"))
-    found = grouped_components(candidates.join(sizes, "key"), SET_BLOCK, sets, _similar_sets(percent)).select(
+    members = candidates.join(sizes, "key").withColumn("head", F.col("key"))  # a component is named by its first document
+    found = grouped_components(members, SET_BLOCK, sets, _similar_sets(percent)).select(
         F.col("node").alias("doc"), "component")
 
     classed = classes.join(found, "doc", "left").select(

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from storetrace.llm import language, licenses, lines, near_text, near_vectors, packing, pii, quality, scoring, tokens
 from storetrace.llm.batches import sorted_groups, utf8
-from storetrace.llm.components import grouped_components, reach
+from storetrace.llm.components import _homes, _unsettled, grouped_components, reach
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -199,6 +199,27 @@ def test_large_groups_are_joined_whole_and_in_proportion(spark):
     assert set(components_of(close, 4000).values()) == {0} and 4000 <= met.value <= 3 * 4000
 
 
+def test_tasks_share_the_rows_of_a_large_key(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        # One key of 4,000 documents, of which every fourth is joined to the first one, and two small keys.
+        members = spark.range(4000).selectExpr("7L as key", "id as doc", "4000L as n", "0L as head").union(
+            spark.range(4000, 4004).selectExpr("id div 2 as key", "id as doc", "2L as n", "id div 2 * 2 as head"))
+        homes = _homes(members, 128)
+        found = spark.range(0, 4000, 4).selectExpr("id as node", "0L as component")
+        left = _unsettled(members.drop("head").join(homes, "doc"), found, 64)
+        rows = left.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert sum(r["count"] for r in rows) == 4000 and max(r["count"] for r in rows) < 1000
+        assert left.where("apart").count() == 3000
+        assert "hashpartitioning(key" not in homes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_a_large_group_of_near_copies_gives_about_one_link_a_document(spark, monkeypatch):
     original, rows = prose(3, 300).split(), []
     for k in range(400):  # each copy with two words of its own
